@@ -362,3 +362,219 @@ def snapshot_category_inventory(spark: SparkSession, root: str,
     snaps = spark.read.parquet(path)
     return reports.category_totals(snaps, products, read_categories(spark, root)
                                    ).drop("inventory_date")
+
+
+def full_reload(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rebuild all four tables from the sources, parents first.
+
+    Targets start empty; a table is written only when its rules pass,
+    including the rule that every new key equals its source key. Children
+    are checked against the parent's candidate rows even when the parent
+    is refused. Bad count records go to a quarantine table instead of
+    blocking the load. Each table is replaced whole, so rerunning after a
+    stop gives the same tables.
+    """
+    from stocktake import schemas
+    from stocktake.plans import loads
+    from stocktake.sources.sinks import create_empty
+    out = _target(spark, target, "reload")
+    src = sources(spark, root)
+    paths = {t: f"{out}/{t}" for t in ("categories", "products", "employees",
+                                        "inventories")}
+    for table, schema in (("categories", schemas.CATEGORIES),
+                          ("products", schemas.PRODUCTS),
+                          ("employees", schemas.EMPLOYEES),
+                          ("inventories", schemas.INVENTORIES)):
+        create_empty(spark, paths[table], schema)
+    cat = loads.load_categories(src.categories, paths["categories"],
+                                require_source_keys=True)
+    prod = loads.load_products(src.products, cat.rows.select("category_id"),
+                               paths["products"], require_source_keys=True)
+    emp = loads.load_employees(src.employees, paths["employees"],
+                               require_source_keys=True)
+    inv = loads.ingest_counts(src.counts, prod.rows, emp.rows,
+                              paths["inventories"], f"{out}/quarantine")
+    summary = []
+    for result, source in ((cat, src.categories), (prod, src.products),
+                           (emp, src.employees), (inv, src.counts)):
+        loaded = spark.read.parquet(paths[result.table_name]).count()
+        summary.append((result.table_name, source.count(), loaded,
+                        result.broken_rules))
+    return spark.createDataFrame(
+        summary, "table_name string, source_rows bigint, loaded_rows bigint, "
+                 "broken_rules bigint")
+
+
+def validated_append(spark: SparkSession, root: str, target: str | None = None,
+                     batches_per_wave: int = 400) -> DataFrame:
+    """Apply every count batch all-or-nothing; one decision row per batch."""
+    from stocktake.plans import batches
+    out = _target(spark, target, "batches")
+    counts = read_counts(spark, root)
+    batches.apply_batches(counts, read_products(spark, root),
+                          read_employees(spark, root), f"{out}/inventories",
+                          f"{out}/ledger", batches_per_wave)
+    return batches.read_ledger(spark, f"{out}/ledger").select(
+        "batch_id", "batch_rows", "accepted", "violating_rows")
+
+
+def resume_count_batches(spark: SparkSession, root: str, target: str | None = None,
+                         batches_per_wave: int = 400,
+                         max_waves: int | None = None) -> DataFrame:
+    """Apply (or resume applying) count batches; returns the final table.
+
+    Rerunning with the same ``target`` after a stop skips committed waves
+    and redoes an interrupted one without appending anything twice.
+    """
+    from stocktake.plans import batches
+    out = _target(spark, target, "resume")
+    counts = read_counts(spark, root)
+    batches.apply_batches(counts, read_products(spark, root),
+                          read_employees(spark, root), f"{out}/inventories",
+                          f"{out}/ledger", batches_per_wave, max_waves)
+    return batches.read_target(spark, f"{out}/inventories").select(
+        "inventory_id", "record_id", "batch_id", "inventory_date", "employee_id",
+        "product_id", "reorder_level", "inventory_count")
+
+
+def publish_catalog(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the loaded tables, four report views, two scalar SQL functions
+    and the indicator table function; returns what was published."""
+    from stocktake.plans import catalog, loads
+    out = _target(spark, target, "catalog")
+    src = sources(spark, root)
+    cat = loads.load_categories(src.categories)
+    prod = loads.load_products(src.products, src.categories)
+    emp = loads.load_employees(src.employees)
+    inv = loads.ingest_counts(src.counts, src.products, src.employees,
+                              f"{out}/inventories")
+    views = {
+        "vCategories": cat.rows.drop("source_key"),
+        "vProducts": prod.rows.drop("source_key"),
+        "vEmployees": emp.rows.drop("source_key"),
+        "vInventories": spark.read.parquet(inv.path),
+        "vProductInventories": reports.product_inventory(
+            src.counts, src.products, limit=PRODUCT_VIEW_CAP),
+        "vCategoryByInventories": reports.category_inventory(
+            src.counts, src.products, src.categories, limit=PRODUCT_VIEW_CAP),
+        "vProductInventoriesWithPreviousMonthCounts": indicators.inventory_indicators(
+            src.counts, src.products).drop("count_kpi"),
+        catalog.KPI_VIEW: indicators.inventory_indicators(src.counts, src.products),
+    }
+    return catalog.publish(spark, views)
+
+
+def kpi_table_function(spark: SparkSession, root: str) -> DataFrame:
+    """The indicator table function called from SQL for 1, 0 and -1."""
+    from stocktake.plans import catalog
+    report = indicators.inventory_indicators(read_counts(spark, root),
+                                             read_products(spark, root))
+    report.createOrReplaceTempView(catalog.KPI_VIEW)
+    fn = catalog.register_kpi_table_function(spark)
+    return spark.sql(f"SELECT * FROM {fn}(1) UNION ALL SELECT * FROM {fn}(0) "
+                     f"UNION ALL SELECT * FROM {fn}(-1)")
+
+
+# ---------------------------------------------------------------- analytics
+
+def latest_inventory(spark: SparkSession, root: str) -> DataFrame:
+    from stocktake.plans import analytics
+    return analytics.latest_inventory(read_counts(spark, root), read_products(spark, root))
+
+
+def reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from stocktake.plans import analytics
+    return analytics.reorder_alerts(
+        analytics.latest_inventory(read_counts(spark, root), read_products(spark, root)))
+
+
+def inventory_gaps(spark: SparkSession, root: str) -> DataFrame:
+    from stocktake.plans import analytics
+    return analytics.inventory_gaps(read_counts(spark, root), read_products(spark, root))
+
+
+def employee_count_activity(spark: SparkSession, root: str) -> DataFrame:
+    from stocktake.plans import analytics
+    return analytics.employee_count_activity(read_counts(spark, root),
+                                             read_employees(spark, root))
+
+
+def late_counts(spark: SparkSession, root: str) -> DataFrame:
+    from stocktake.plans import analytics
+    return analytics.late_counts(read_counts(spark, root))
+
+
+def approx_products_counted(spark: SparkSession, root: str) -> DataFrame:
+    from stocktake.plans import analytics
+    return analytics.approx_products_counted(read_counts(spark, root),
+                                             read_products(spark, root),
+                                             read_categories(spark, root))
+
+
+def approx_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from stocktake.plans import analytics
+    return analytics.approx_count_quantiles(read_counts(spark, root),
+                                            read_products(spark, root),
+                                            read_categories(spark, root))
+
+
+def manager_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Top of every employee's management chain, its depth and status."""
+    from stocktake.operators.hierarchy import chain_tops
+    tops = chain_tops(read_employees(spark, root), "employee_id", "reports_to")
+    return tops.select(F.col("id").alias("employee_id"), "status",
+                       F.col("top").alias("top_manager_id"), "depth")
+
+
+def stock_count_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-month count forecast per product from its monthly history."""
+    from stocktake.plans import forecast
+    return forecast.stock_count_forecast(read_counts(spark, root),
+                                         read_products(spark, root))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_source(root: str) -> str:
+    from stocktake.sources.tables import table_path
+    return table_path(root, "inventory_counts")
+
+
+def stream_ingest_counts(spark: SparkSession, root: str,
+                         target: str | None = None) -> DataFrame:
+    """Stream the count feed into the inventories table and a quarantine;
+    returns the accepted records once the available feed is processed."""
+    from stocktake.streaming import counts as streams
+    out = _target(spark, target, "stream-ingest")
+    query = streams.ingest_stream(
+        streams.count_stream(spark, _stream_source(root)), read_products(spark, root),
+        read_employees(spark, root), f"{out}/inventories", f"{out}/quarantine",
+        f"{out}/_checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/inventories").select(*streams.ACCEPTED_COLUMNS)
+
+
+def stream_inventory_kpi(spark: SparkSession, root: str,
+                         target: str | None = None) -> DataFrame:
+    """Stream the feed and keep per-product indicators current."""
+    from stocktake.streaming import counts as streams
+    out = _target(spark, target, "stream-kpi")
+    query = streams.indicator_stream(
+        streams.count_stream(spark, _stream_source(root)), read_products(spark, root),
+        f"{out}/facts", f"{out}/indicators", f"{out}/_checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/indicators").select(
+        "record_id", "product_id", "product_name", "month_label", "inventory_count",
+        "previous_month_count", "count_kpi")
+
+
+def stream_category_inventory(spark: SparkSession, root: str,
+                              target: str | None = None) -> DataFrame:
+    """Stream the feed and keep totals by category and date current."""
+    from stocktake.streaming import counts as streams
+    out = _target(spark, target, "stream-category")
+    query = streams.category_totals_stream(
+        streams.count_stream(spark, _stream_source(root)), read_products(spark, root),
+        read_categories(spark, root), f"{out}/totals", f"{out}/_checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/totals")
