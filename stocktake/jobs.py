@@ -169,15 +169,29 @@ def inventory_kpi_per_product(spark: SparkSession, root: str) -> DataFrame:
     return _indicators(spark, root, indicators.PER_PRODUCT)
 
 
-def inventory_by_kpi(spark: SparkSession, root: str, kpi: int | None = 1) -> DataFrame:
-    """Indicator rows whose value equals ``kpi`` (1 up, 0 same, -1 down)."""
-    return indicators.indicator_filter(_indicators(spark, root, indicators.GLOBAL), kpi)
+CHECKED_KPIS = (1, 0, -1)
+
+
+def _by_kpi(report: DataFrame, kpis) -> DataFrame:
+    if isinstance(kpis, int) or kpis is None:
+        kpis = (kpis,)
+    parts = [indicators.indicator_filter(report, k) for k in kpis]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def inventory_by_kpi(spark: SparkSession, root: str, kpis=CHECKED_KPIS) -> DataFrame:
+    """Indicator rows whose value equals a requested value (1 up, 0 same,
+    -1 down), previous counts taken over all rows before the filter; with
+    several values, the calls' rows together."""
+    return _by_kpi(_indicators(spark, root, indicators.GLOBAL), kpis)
 
 
 def inventory_by_kpi_per_product(spark: SparkSession, root: str,
-                                 kpi: int | None = 1) -> DataFrame:
-    return indicators.indicator_filter(
-        _indicators(spark, root, indicators.PER_PRODUCT), kpi)
+                                 kpis=CHECKED_KPIS) -> DataFrame:
+    return _by_kpi(_indicators(spark, root, indicators.PER_PRODUCT), kpis)
 
 
 def inventory_kpi_capped(spark: SparkSession, root: str,
@@ -406,7 +420,7 @@ def full_reload(spark: SparkSession, root: str, target: str | None = None) -> Da
 
 
 def validated_append(spark: SparkSession, root: str, target: str | None = None,
-                     batches_per_wave: int = 400) -> DataFrame:
+                     batches_per_wave: int = 100_000) -> DataFrame:
     """Apply every count batch all-or-nothing; one decision row per batch."""
     from stocktake.plans import batches
     out = _target(spark, target, "batches")
