@@ -174,8 +174,24 @@ def scan_in_order(df: DataFrame, order_by: OrderKey, *,
 
 def sequence_rows(df: DataFrame, order_by: OrderKey, name: str = "row_number",
                   buckets: int | None = None) -> DataFrame:
-    """Number rows 1..n in ``order_by`` order with no gaps (an identity key)."""
-    return scan_in_order(df, order_by, row_number=name, buckets=buckets)
+    """Number rows 1..n in ``order_by`` order with no gaps (an identity key).
+
+    Runs entirely in the JVM: a row's position inside its checkpointed
+    bucket comes from ``monotonically_increasing_id`` (partition index in
+    the high bits, position in the low bits), and the rows of all earlier
+    buckets come from a broadcast table with one row per bucket.
+    """
+    ranged = range_sorted(df, order_by, buckets)
+    summaries = _bucket_summaries(ranged, [])
+    spark = df.sparkSession
+    offsets = spark.createDataFrame(
+        [(b, off) for b, (off, _) in summaries.items()],
+        f"{BUCKET} int, _order_offset long")
+    with_pos = ranged.withColumn(_POS, F.monotonically_increasing_id())
+    position = F.col(_POS) - F.shiftleft(F.col(BUCKET).cast("long"), 33)
+    numbered = with_pos.join(F.broadcast(offsets), BUCKET, "inner").withColumn(
+        name, F.col("_order_offset") + position + F.lit(1))
+    return numbered.drop(BUCKET, _POS, "_order_offset")
 
 
 def previous_value(df: DataFrame, order_by: OrderKey, value: str, name: str,

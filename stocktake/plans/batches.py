@@ -14,9 +14,9 @@ are independent except through record_ids shared across batches, which are
 resolved in batch order. Each wave:
 
 1. decides every batch of the wave against the committed target,
-2. writes the accepted records into the target, one partition folder per
-   batch, replacing only those partitions (so a wave redone after a stop
-   writes identical folders and never appends twice),
+2. writes the accepted records into the target as one partition folder
+   per wave, replacing only that folder (so a wave redone after a stop
+   writes an identical folder and never appends twice),
 3. commits a ledger entry: the wave's per-batch decisions and the largest
    inventory id so far, in its own folder whose ``_SUCCESS`` marker makes
    it durable.
@@ -88,7 +88,7 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
     root, fs = _fs(spark, target)
     if not fs.exists(root):
         return spark.createDataFrame([], TARGET_SCHEMA)
-    return spark.read.schema(TARGET_SCHEMA).parquet(target)
+    return spark.read.parquet(target).select(*TARGET_SCHEMA.names)
 
 
 def _resolve_shared_records(decided: list, conflicts: list) -> dict:
@@ -160,8 +160,9 @@ def apply_wave(counts: DataFrame, products: DataFrame, employees: DataFrame,
         "inventory_id", F.col("_rank") + F.lit(offset)).drop("_rank")
     keyed = keyed.select(*TARGET_SCHEMA.names).checkpoint(eager=True)
     n_new = keyed.count()
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(target))
+    (keyed.withColumn("wave", F.lit(lo)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("wave").parquet(target))
     if not commit:
         return
     sizes = {r["batch_id"]: r["batch_rows"] for r in decided_rows}

@@ -29,11 +29,28 @@ def distinct_records(counts: DataFrame) -> DataFrame:
     return counts.dropDuplicates(["record_id"])
 
 
-def product_facts(counts: DataFrame, products: DataFrame) -> DataFrame:
+def product_name_ranks(products: DataFrame) -> DataFrame:
+    """(product_id, name_rank): dense rank of each product's name.
+
+    Names equal ignoring case and trailing spaces share a rank. Ranking the
+    distinct names of the product table once lets the much larger fact
+    table sort on a 64-bit integer instead of comparing collated strings
+    row against row, which keeps fact sorts on Spark's fast prefix sort.
+    """
+    from stocktake.operators.ordering import sequence_rows
+    keyed = products.select("product_id", name_key("product_name").alias("_name"))
+    names = keyed.select("_name").distinct()
+    ranked = sequence_rows(names, [F.col("_name")], "name_rank")
+    return keyed.join(ranked, "_name", "inner").select("product_id", "name_rank")
+
+
+def product_facts(counts: DataFrame, products: DataFrame,
+                  name_rank: bool = False) -> DataFrame:
     """Dated count records joined to their product.
 
     Columns: record_id, product_id, product_name, category_id,
-    inventory_date, inventory_count, reorder_level, employee_id.
+    inventory_date, inventory_count, reorder_level, employee_id, and with
+    ``name_rank`` the product's rank in name order.
     Records of unknown products are left out. The join is left to Spark:
     broadcast when statistics show the product side is small, otherwise a
     shuffle join whose hot product keys AQE splits.
@@ -42,6 +59,8 @@ def product_facts(counts: DataFrame, products: DataFrame) -> DataFrame:
         "record_id", "product_id", "inventory_date", "inventory_count",
         "reorder_level", "employee_id")
     prods = products.select("product_id", "product_name", "category_id")
+    if name_rank:
+        prods = prods.join(product_name_ranks(products), "product_id", "inner")
     return dated.join(prods, "product_id", "inner")
 
 

@@ -17,7 +17,8 @@ from stocktake.operators.ordering import sequence_rows
 from stocktake.plans.facts import categorised, dated_counts, product_facts
 
 def report_order():
-    return [name_key("product_name"), F.col("inventory_date"), F.col("record_id")]
+    """Report order on fact rows carrying name_rank (see product_facts)."""
+    return [F.col("name_rank"), F.col("inventory_date"), F.col("record_id")]
 
 
 def product_prices(products: DataFrame) -> DataFrame:
@@ -41,14 +42,14 @@ def category_product_prices(categories: DataFrame, products: DataFrame) -> DataF
 
 def product_inventory_dates(counts: DataFrame, products: DataFrame) -> DataFrame:
     """Product name, count date and count for every matched count record."""
-    facts = product_facts(counts, products)
+    facts = product_facts(counts, products, name_rank=True)
     return (facts.orderBy(*report_order())
             .select("product_name", "inventory_date", "inventory_count"))
 
 
 def product_inventory_date_parts(counts: DataFrame, products: DataFrame) -> DataFrame:
     """As product_inventory_dates with the date as month name and year."""
-    facts = product_facts(counts, products)
+    facts = product_facts(counts, products, name_rank=True)
     return (facts.orderBy(*report_order())
             .select("product_name",
                     month_name("inventory_date").alias("month_name"),
@@ -64,8 +65,9 @@ def product_inventory(counts: DataFrame, products: DataFrame,
     the cut is made by dense report row numbers, so no single task ever
     gathers the kept rows.
     """
-    facts = product_facts(counts, products).select(
-        "product_name", "inventory_date", "record_id", "inventory_count")
+    facts = product_facts(counts, products, name_rank=True).select(
+        "product_name", "name_rank", "inventory_date", "record_id",
+        "inventory_count")
     if limit is None:
         ordered = facts.orderBy(*report_order())
     else:
