@@ -592,3 +592,19 @@ def stream_category_inventory(spark: SparkSession, root: str,
         read_categories(spark, root), f"{out}/totals", f"{out}/_checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{out}/totals")
+
+
+def stock_count_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out check of the forecast: each product's last counted month is
+    predicted from the months before it, by the trend and by the last value;
+    one row with the number of products and both mean absolute errors."""
+    from stocktake.plans import forecast
+    series = forecast.monthly_series(read_counts(spark, root), read_products(spark, root))
+    return forecast.holdout_error(series)
+
+
+def product_name_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's dense rank in name order (case and trailing spaces
+    ignored), the sort key the stock reports use."""
+    from stocktake.plans.facts import product_name_ranks as ranks
+    return ranks(read_products(spark, root))
