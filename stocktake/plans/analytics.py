@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.dates import month_start
-from stocktake.plans.facts import dated_counts, distinct_records
+from stocktake.plans.facts import dated_counts, distinct_dated_counts
 
 
 def distinct_dated(counts: DataFrame) -> DataFrame:
-    """Re-sent copies kept once, then only records with a valid date."""
-    return dated_counts(distinct_records(counts))
+    """Records with a valid date, re-sent copies kept once."""
+    return distinct_dated_counts(counts)
 
 
 def latest_inventory(counts: DataFrame, products: DataFrame) -> DataFrame:

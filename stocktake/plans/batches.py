@@ -124,8 +124,9 @@ def apply_wave(counts: DataFrame, products: DataFrame, employees: DataFrame,
     offset = prior.agg(F.max("max_inventory_id")).first()[0] or 0
 
     records = (counts.filter(F.col("batch_id").between(lo, hi))
-               .dropDuplicates(["batch_id", "record_id"])
-               .withColumn("valid_date", compact_to_date("inventory_date")))
+               .withColumn("valid_date", compact_to_date("inventory_date"))
+               .drop("inventory_date")
+               .dropDuplicates(["batch_id", "record_id"]))
     # Only committed batches count as existing: all of them precede this
     # wave. Folders a stopped attempt of this same wave left behind are
     # ignored here and replaced below.

@@ -24,11 +24,22 @@ def distinct_records(counts: DataFrame) -> DataFrame:
     """Drop re-sent copies: rows that share a record_id are identical.
 
     Shuffles on record_id only, which no key dominates, with map-side
-    de-duplication first.
+    de-duplication first. When every column is fixed-width (dates already
+    parsed, as in :func:`distinct_dated_counts`) Spark can use its hash
+    aggregate; string columns force a sort-based one.
     """
     return counts.dropDuplicates(["record_id"])
 
 
+def distinct_dated_counts(counts: DataFrame) -> DataFrame:
+    """Count records with a valid date, re-sent copies kept once.
+
+    The date is parsed before de-duplicating (copies share it), so the
+    de-duplication aggregates fixed-width columns only.
+    """
+    return distinct_records(dated_counts(counts))
+
+
 def product_name_ranks(products: DataFrame) -> DataFrame:
     """(product_id, name_rank): dense rank of each product's name.
 
@@ -41,7 +52,10 @@ def product_name_ranks(products: DataFrame) -> DataFrame:
     keyed = products.select("product_id", name_key("product_name").alias("_name"))
     names = keyed.select("_name").distinct()
     ranked = sequence_rows(names, [F.col("_name")], "name_rank")
-    return keyed.join(ranked, "_name", "inner").select("product_id", "name_rank")
+    # Checkpointed so that joins see its true size: an estimate multiplied
+    # through the join above would make the fact side look the smaller one.
+    return (keyed.join(ranked, "_name", "inner").select("product_id", "name_rank")
+            .checkpoint(eager=True))
 
 
 def product_facts(counts: DataFrame, products: DataFrame,

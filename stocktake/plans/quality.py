@@ -186,9 +186,9 @@ def flag_records(counts: DataFrame, products: DataFrame,
     a small side and otherwise AQE splits hot keys such as a product that
     holds a large share of all records.
     """
-    records = distinct_records(counts).withColumn(
-        "valid_date", compact_to_date("inventory_date"))
-    return flag_parsed_records(records, products, employees)
+    parsed = (counts.withColumn("valid_date", compact_to_date("inventory_date"))
+              .drop("inventory_date"))
+    return flag_parsed_records(distinct_records(parsed), products, employees)
 
 
 def flag_parsed_records(records: DataFrame, products: DataFrame,
