@@ -23,9 +23,10 @@ def latest_inventory(counts: DataFrame, products: DataFrame) -> DataFrame:
 
     ``max_by`` over a (date, record_id) key is a mergeable aggregate, so
     each task keeps one candidate per product and the hot product costs no
-    more than any other.
+    more than any other. Re-sent copies are identical, so they cannot change
+    the winner and need no de-duplication shuffle.
     """
-    facts = distinct_dated(counts)
+    facts = dated_counts(counts)
     latest = facts.groupBy("product_id").agg(F.max_by(
         F.struct("inventory_date", "inventory_count", "reorder_level"),
         F.struct("inventory_date", "record_id")).alias("last"))
@@ -49,8 +50,9 @@ def inventory_gaps(counts: DataFrame, products: DataFrame) -> DataFrame:
 
     Counted months are reduced to distinct (product, month) pairs first, so
     the month grid per product is bounded by its span, not by its rows.
+    Copies add no month, so records are not de-duplicated first.
     """
-    facts = distinct_dated(counts).join(
+    facts = dated_counts(counts).join(
         products.select("product_id"), "product_id", "left_semi")
     months = facts.select("product_id",
                           month_start("inventory_date").alias("month")).distinct()
@@ -68,23 +70,19 @@ def inventory_gaps(counts: DataFrame, products: DataFrame) -> DataFrame:
 def employee_count_activity(counts: DataFrame, employees: DataFrame) -> DataFrame:
     """Records and distinct products per employee and month.
 
-    Records are already unique per record_id, so ``records`` is a plain
-    count. Distinct products are counted in two steps (distinct
-    employee-month-product, then count), which shuffles on all three keys
-    and spreads a busy employee over many tasks.
+    After copies are dropped, records are counted per employee, month and
+    product first -- a shuffle on all three keys that spreads a busy
+    employee over many tasks -- and those rows are then summed (records)
+    and counted (products) per employee and month.
     """
     facts = distinct_dated(counts).join(
         employees.select("employee_id"), "employee_id", "left_semi")
-    keyed = facts.select("employee_id",
-                         month_start("inventory_date").alias("month_start"),
-                         "product_id")
-    records = keyed.groupBy("employee_id", "month_start").agg(
-        F.count(F.lit(1)).alias("records"))
-    products = (keyed.distinct().groupBy("employee_id", "month_start")
-                .agg(F.count(F.lit(1)).alias("products")))
-    return records.join(products, ["employee_id", "month_start"], "inner").select(
-        "employee_id", "month_start", F.col("records").cast("bigint"),
-        F.col("products").cast("bigint"))
+    per_product = facts.groupBy(
+        "employee_id", month_start("inventory_date").alias("month_start"),
+        "product_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_product.groupBy("employee_id", "month_start").agg(
+        F.sum("n").cast("bigint").alias("records"),
+        F.count(F.lit(1)).cast("bigint").alias("products"))
 
 
 def late_counts(counts: DataFrame) -> DataFrame:

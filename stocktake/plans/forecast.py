@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.dates import month_start
-from stocktake.plans.analytics import distinct_dated
+from stocktake.plans.facts import dated_counts
 
 
 def monthly_series(counts: DataFrame, products: DataFrame) -> DataFrame:
-    """(product_id, month, month_index, month_count) per counted month."""
-    facts = (distinct_dated(counts)
+    """(product_id, month, month_index, month_count) per counted month.
+
+    Re-sent copies are identical and cannot change a month's latest count,
+    so they are not removed first.
+    """
+    facts = (dated_counts(counts)
              .filter(F.col("inventory_count").isNotNull())
              .join(products.select("product_id"), "product_id", "left_semi"))
     month = month_start("inventory_date")

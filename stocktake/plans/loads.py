@@ -200,7 +200,8 @@ def ingest_counts(counts: DataFrame, products: DataFrame, employees: DataFrame,
     dense inventory ids by date, employee, product and record. Both tables
     are replaced on every run, so a rerun gives identical outputs.
     """
-    flagged = quality.flag_records(counts, products, employees)
+    # Checkpointed once: the table and the quarantine both read it.
+    flagged = quality.flag_records(counts, products, employees).checkpoint(eager=True)
     accepted = (flagged.filter(F.size("failed_rules") == 0)
                 .withColumn("inventory_date", F.col("valid_date")))
     keyed = sequence_rows(accepted.select(

@@ -126,46 +126,102 @@ _SOURCE_OF = {"categories": "src_categories", "products": "src_products",
               "employees": "src_employees", "inventories": "inventory_counts"}
 
 
-def validate_load(src: Sources) -> DataFrame:
+def _known(parent: DataFrame, key: str, child_key: str, flag: str) -> DataFrame:
+    """Distinct parent keys with a marker column, safe to left-join."""
+    return parent.select(F.col(key).alias(child_key)).distinct().withColumn(
+        flag, F.lit(True))
+
+
+def _row_rules(df: DataFrame, table: str, rules: dict) -> DataFrame:
+    """(table_name, rule_name, violations) from one aggregate over one scan.
+
+    ``rules`` maps a rule to an integer column: the violations a row adds.
+    """
+    aggs = [F.sum(expr).cast("bigint").alias(name) for name, expr in rules.items()]
+    entries = [F.struct(F.lit(table).alias("table_name"), F.lit(n).alias("rule_name"),
+                        F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("violations"))
+               for n in rules]
+    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+
+
+def _flag(cond):
+    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+
+def _nulls(*cols):
+    out = None
+    for c in cols:
+        term = _flag(F.col(c).isNull()) if isinstance(c, str) else _flag(c)
+        out = term if out is None else out + term
+    return out
+
+
+def validate_load(src: Sources, limit: int = MAX_NAME_LENGTH) -> DataFrame:
     """(table_name, rule_name, violations, ok) for every listed rule.
 
-    All checks run as one query; the result has one row per table and rule,
-    zeros included. A load may be written only when every row is ok.
+    Each count equals the number of rows the matching check job returns
+    for that table's source. Row rules of one table (missing values,
+    lengths, signs, references) are counted in a single aggregate over a
+    single scan, with references looked up through left joins on distinct
+    parent keys; key and name rules need their own grouping. Everything
+    runs as one query with one row per table and rule, zeros included. A
+    load may be written only when every row is ok.
     """
-    table_of = {v: k for k, v in _SOURCE_OF.items()}
-
-    counted = []
-    nn = not_null_report(src)
-    counted.append(nn.select(F.col("table_name"), F.lit("not_null").alias("rule_name"),
-                             F.col("null_rows").alias("violations")))
-    for df, rule in ((primary_key_report(src), "primary_key"),
-                     (unique_name_report(src.categories, src.products), "unique_name"),
-                     (max_length_report(src), "max_length"),
-                     (nonnegative_report(src.products, src.counts), "nonnegative")):
-        counted.append(df.select("table_name", F.lit(rule).alias("rule_name"),
-                                 F.lit(1).cast("bigint").alias("violations")))
-    fk = foreign_key_report(src).select(
-        F.when(F.col("relation") == "product_category", F.lit("src_products"))
-        .otherwise(F.lit("inventory_counts")).alias("table_name"),
-        F.lit("foreign_key").alias("rule_name"),
-        F.lit(1).cast("bigint").alias("violations"))
-    counted.append(fk)
-    mgr = manager_reference_report(src.employees).select(
-        F.lit("src_employees").alias("table_name"),
-        F.lit("manager_reference").alias("rule_name"),
-        F.lit(1).cast("bigint").alias("violations"))
-    counted.append(mgr)
-    totals = (_union(counted).groupBy("table_name", "rule_name")
-              .agg(F.sum("violations").alias("violations")))
-    mapping = F.create_map(*[x for k, v in table_of.items()
-                             for x in (F.lit(k), F.lit(v))])
-    totals = totals.select(mapping[F.col("table_name")].alias("table_name"),
-                           "rule_name", "violations")
+    long_ = lambda c: _flag(F.char_length(F.col(c)) > limit)
+    cats = _row_rules(src.categories, "categories", {
+        "not_null": _nulls("category_id", "category_name"),
+        "max_length": long_("category_name"),
+    })
+    prods = src.products.join(_known(src.categories, "category_id", "category_id",
+                                     "_known"), "category_id", "left")
+    products = _row_rules(prods, "products", {
+        "not_null": _nulls("product_id", "product_name", "unit_price"),
+        "max_length": long_("product_name"),
+        "nonnegative": _flag(F.col("unit_price") < 0),
+        "foreign_key": _flag(F.col("category_id").isNotNull() & F.col("_known").isNull()),
+    })
+    emps = src.employees.join(_known(src.employees, "employee_id", "reports_to",
+                                     "_known"), "reports_to", "left")
+    employees = _row_rules(emps, "employees", {
+        "not_null": _nulls("employee_id", "first_name", "last_name"),
+        "max_length": long_("first_name") + long_("last_name"),
+        "manager_reference": _flag(F.col("reports_to").isNotNull()
+                                   & F.col("_known").isNull()),
+    })
+    counts = (src.counts
+              .join(_known(src.products, "product_id", "product_id", "_kp"),
+                    "product_id", "left")
+              .join(_known(src.employees, "employee_id", "employee_id", "_ke"),
+                    "employee_id", "left"))
+    inventories = _row_rules(counts, "inventories", {
+        "not_null": _nulls(compact_to_date("inventory_date").isNull(), "employee_id",
+                           "product_id", "reorder_level", "inventory_count"),
+        "nonnegative": _flag(F.col("inventory_count") < 0),
+        "foreign_key": (_flag(F.col("product_id").isNotNull() & F.col("_kp").isNull())
+                        + _flag(F.col("employee_id").isNotNull() & F.col("_ke").isNull())),
+    })
+
+    def keyed(df, table, rule):
+        return df.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+            F.lit(table).alias("table_name"), F.lit(rule).alias("rule_name"),
+            "violations")
+
+    key_rules = [
+        keyed(rules.repeated_keys(src.categories, "", "category_id"), "categories", "primary_key"),
+        keyed(rules.repeated_keys(src.products, "", "product_id"), "products", "primary_key"),
+        keyed(rules.repeated_keys(src.employees, "", "employee_id"), "employees", "primary_key"),
+        keyed(rules.repeated_keys(src.counts, "", "record_id"), "inventories", "primary_key"),
+        keyed(rules.repeated_names(src.categories, "", "category_name"), "categories", "unique_name"),
+        keyed(rules.repeated_names(src.products, "", "product_name"), "products", "unique_name"),
+    ]
+    totals = _union([cats, products, employees, inventories, *key_rules])
     spark = src.counts.sparkSession
     expected = spark.createDataFrame(
-        [(t, r) for t, rs in LOAD_RULES.items() for r in rs],
-        "table_name string, rule_name string")
-    return (expected.join(totals, ["table_name", "rule_name"], "left")
+        [(t, r, i) for i, (t, r) in enumerate(
+            (t, r) for t, rs in LOAD_RULES.items() for r in rs)],
+        "table_name string, rule_name string, _pos int")
+    return (expected.join(F.broadcast(totals), ["table_name", "rule_name"], "left")
+            .orderBy("_pos")
             .select("table_name", "rule_name",
                     F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
             .withColumn("ok", F.col("violations") == 0))
@@ -193,11 +249,13 @@ def flag_records(counts: DataFrame, products: DataFrame,
 
 def flag_parsed_records(records: DataFrame, products: DataFrame,
                         employees: DataFrame) -> DataFrame:
-    """As :func:`flag_records` for records already de-duplicated and parsed."""
-    known_products = products.select("product_id",
-                                     F.lit(True).alias("_known_product"))
-    known_employees = employees.select("employee_id",
-                                       F.lit(True).alias("_known_employee"))
+    """As :func:`flag_records` for records already de-duplicated and parsed.
+
+    Parent keys are made distinct first (on the small side), so a repeated
+    source key can never multiply count records.
+    """
+    known_products = _known(products, "product_id", "product_id", "_known_product")
+    known_employees = _known(employees, "employee_id", "employee_id", "_known_employee")
     flagged = (records.join(known_products, "product_id", "left")
                .join(known_employees, "employee_id", "left"))
     count = F.col("inventory_count")
