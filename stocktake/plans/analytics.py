@@ -48,23 +48,23 @@ def inventory_gaps(counts: DataFrame, products: DataFrame) -> DataFrame:
     """Calendar months with no count strictly between a product's first and
     last counted month.
 
-    Counted months are reduced to distinct (product, month) pairs first, so
-    the month grid per product is bounded by its span, not by its rows.
-    Copies add no month, so records are not de-duplicated first.
+    One aggregate per product collects its set of counted months; the set
+    is bounded by the calendar span of the feed, not by the product's rows,
+    and partial aggregation removes repeats before the shuffle. The missing
+    months are the span's months minus that set. Copies add no month, so
+    records are not de-duplicated first.
     """
     facts = dated_counts(counts).join(
         products.select("product_id"), "product_id", "left_semi")
-    months = facts.select("product_id",
-                          month_start("inventory_date").alias("month")).distinct()
-    spans = months.groupBy("product_id").agg(F.min("month").alias("first"),
-                                              F.max("month").alias("last"))
-    inner = spans.filter(F.add_months("first", 1) < F.col("last")).select(
-        "product_id", F.explode(F.sequence(F.add_months("first", 1),
-                                           F.add_months("last", -1),
-                                           F.expr("INTERVAL 1 MONTH")))
-        .alias("month"))
-    missing = inner.join(months, ["product_id", "month"], "left_anti")
-    return missing.select("product_id", F.col("month").alias("missing_month"))
+    counted = facts.groupBy("product_id").agg(
+        F.collect_set(month_start("inventory_date")).alias("months"))
+    first, last = F.array_min("months"), F.array_max("months")
+    inner = F.when(F.add_months(first, 1) < last,
+                   F.sequence(F.add_months(first, 1), F.add_months(last, -1),
+                              F.expr("INTERVAL 1 MONTH")))
+    missing = counted.select("product_id", F.explode(
+        F.array_except(inner, F.col("months"))).alias("missing_month"))
+    return missing
 
 
 def employee_count_activity(counts: DataFrame, employees: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ On restart, committed waves are skipped and keys continue from the ledger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,10 +123,16 @@ def apply_wave(counts: DataFrame, products: DataFrame, employees: DataFrame,
     prior = read_ledger(spark, ledger)
     offset = prior.agg(F.max("max_inventory_id")).first()[0] or 0
 
+    # One shuffle on record_id serves both the per-batch de-duplication and
+    # the search for record ids shared by batches (a partitioning on
+    # record_id satisfies both groupings).
     records = (counts.filter(F.col("batch_id").between(lo, hi))
                .withColumn("valid_date", compact_to_date("inventory_date"))
                .drop("inventory_date")
+               .repartition("record_id")
                .dropDuplicates(["batch_id", "record_id"]))
+    shared_by = F.size(F.collect_set("batch_id").over(Window.partitionBy("record_id")))
+    records = records.withColumn("_shared", shared_by > 1)
     # Only committed batches count as existing: all of them precede this
     # wave. Folders a stopped attempt of this same wave left behind are
     # ignored here and replaced below.
@@ -142,12 +148,9 @@ def apply_wave(counts: DataFrame, products: DataFrame, employees: DataFrame,
         F.count_if("_bad").alias("violating_rows"))
     # Record ids shared by batches: none when copies are exact (they share
     # their batch), so this list is empty for a well-formed feed.
-    shared = (flagged.groupBy("record_id")
-              .agg(F.countDistinct("batch_id").alias("nb")).filter("nb > 1")
-              .select("record_id"))
     conflicts = [(r["record_id"], r["batch_id"], r["_bad"]) for r in
-                 flagged.join(shared, "record_id", "left_semi")
-                 .select("record_id", "batch_id", "_bad").collect()]
+                 flagged.filter("_shared").select("record_id", "batch_id", "_bad")
+                 .collect()]
     decided_rows = per_batch.collect()  # one row per batch of the wave
     decisions = _resolve_shared_records(
         [(r["batch_id"], r["batch_rows"], r["violating_rows"]) for r in decided_rows],

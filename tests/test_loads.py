@@ -97,3 +97,20 @@ def test_wave_redone_after_crash_before_commit(spark, scratch):
     whole = sorted(tuple(r) for r in jobs.resume_count_batches(
         spark, root, target=scratch + "/d", batches_per_wave=2).collect())
     assert resumed == whole
+
+
+def test_record_id_reused_by_a_later_batch(spark, scratch):
+    # made-up feed: record 1 is sent again, with other values, in batch 2
+    t = dt.datetime(2017, 1, 1, tzinfo=dt.timezone.utc)
+    counts = [count_row(1, 1, "20170101", 5, 1, 10, received=t),
+              count_row(1, 2, "20170102", 5, 1, 11, received=t),
+              count_row(2, 2, "20170102", 5, 1, 12, received=t),
+              count_row(3, 3, "20170103", 5, 1, -1, received=t),
+              count_row(3, 4, "20170104", 5, 1, 13, received=t)]
+    products = [(1, "P1", None, Decimal("1"), 1, 5)]
+    root = write_sources(spark, scratch + "/src", [], products, [(5, "A", "B", None)], counts)
+    got = {r.batch_id: (r.batch_rows, r.accepted, r.violating_rows)
+           for r in jobs.validated_append(spark, root, target=scratch + "/t").collect()}
+    # batch 2 repeats a record of accepted batch 1; batch 4 repeats one of
+    # rejected batch 3, which never reached the table
+    assert got == {1: (1, True, 0), 2: (2, False, 1), 3: (1, False, 1), 4: (1, True, 0)}
