@@ -18,7 +18,7 @@ from stocktake.functions.dates import (
     compact_to_date, month_label as month_label_col, month_name,
     parse_month_label as parse_label_col,
 )
-from stocktake.functions.money import format_dollars as dollars_col, money_text
+from stocktake.functions.money import money_text
 from stocktake.functions.sql import register_sql_functions
 from stocktake.operators.ordering import sequence_rows
 from stocktake.plans import indicators, reports

@@ -167,7 +167,9 @@ def validate_load(src: Sources, limit: int = MAX_NAME_LENGTH) -> DataFrame:
     runs as one query with one row per table and rule, zeros included. A
     load may be written only when every row is ok.
     """
-    long_ = lambda c: _flag(F.char_length(F.col(c)) > limit)
+    def long_(column):
+        return _flag(F.char_length(F.col(column)) > limit)
+
     cats = _row_rules(src.categories, "categories", {
         "not_null": _nulls("category_id", "category_name"),
         "max_length": long_("category_name"),

@@ -4,10 +4,8 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from stocktake import jobs, schemas
-from stocktake.sources.tables import read_categories, read_employees, read_products
+from stocktake.sources.tables import read_employees, read_products
 from stocktake.streaming import counts as streams
 from tests.helpers import count_row, write_sources
 
