@@ -420,7 +420,7 @@ def full_reload(spark: SparkSession, root: str, target: str | None = None) -> Da
 
 
 def validated_append(spark: SparkSession, root: str, target: str | None = None,
-                     batches_per_wave: int = 100_000) -> DataFrame:
+                     batches_per_wave: int = 2_000) -> DataFrame:
     """Apply every count batch all-or-nothing; one decision row per batch."""
     from stocktake.plans import batches
     out = _target(spark, target, "batches")

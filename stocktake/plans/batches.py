@@ -91,27 +91,22 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*TARGET_SCHEMA.names)
 
 
-def _resolve_shared_records(decided: list, conflicts: list) -> dict:
-    """Accept batches in order when record_ids are shared across batches.
+def decide_batches(clean: dict[int, bool], edges: list[tuple[int, int]]) -> set[int]:
+    """Accepted batches, deciding in batch order.
 
-    ``decided``: (batch_id, batch_rows, violating_rows) per batch.
-    ``conflicts``: (record_id, batch_id, intrinsically_bad) for records that
-    appear in more than one batch of the wave. Returns batch_id ->
-    (accepted, violating_rows).
+    ``clean``: batch -> no record breaks a row rule. ``edges``: (batch,
+    earlier batch) pairs sharing a record id. A clean batch is accepted
+    unless it shares a record with an earlier accepted batch, whose records
+    are then already in the target.
     """
-    by_batch: dict[int, list] = {}
-    for rec, batch, bad in conflicts:
-        by_batch.setdefault(batch, []).append((rec, bad))
-    taken: set = set()
-    out = {}
-    for batch, rows, violating in sorted(decided):
-        extra = sum(1 for rec, bad in by_batch.get(batch, ())
-                    if not bad and rec in taken)
-        accepted = violating + extra == 0
-        if accepted:
-            taken.update(rec for rec, _ in by_batch.get(batch, ()))
-        out[batch] = (accepted, violating + extra)
-    return out
+    earlier: dict[int, set] = {}
+    for later, first in edges:
+        earlier.setdefault(later, set()).add(first)
+    accepted: set[int] = set()
+    for batch in sorted(clean):
+        if clean[batch] and not (earlier.get(batch, set()) & accepted):
+            accepted.add(batch)
+    return accepted
 
 
 def apply_wave(counts: DataFrame, products: DataFrame, employees: DataFrame,
@@ -131,8 +126,9 @@ def apply_wave(counts: DataFrame, products: DataFrame, employees: DataFrame,
                .drop("inventory_date")
                .repartition("record_id")
                .dropDuplicates(["batch_id", "record_id"]))
-    shared_by = F.size(F.collect_set("batch_id").over(Window.partitionBy("record_id")))
-    records = records.withColumn("_shared", shared_by > 1)
+    # Batches holding the same record id: bounded by the wave's batches.
+    records = records.withColumn(
+        "_batches", F.collect_set("batch_id").over(Window.partitionBy("record_id")))
     # Only committed batches count as existing: all of them precede this
     # wave. Folders a stopped attempt of this same wave left behind are
     # ignored here and replaced below.
@@ -143,19 +139,24 @@ def apply_wave(counts: DataFrame, products: DataFrame, employees: DataFrame,
     bad = (F.size("failed_rules") > 0) | F.col("_in_target").isNotNull()
     flagged = flagged.withColumn("_bad", bad).checkpoint(eager=True)
 
-    per_batch = flagged.groupBy("batch_id").agg(
+    # Everything brought to the driver below has at most one row per batch
+    # of the wave, or per pair of its batches.
+    clean = {r["batch_id"]: r["n_bad"] == 0 for r in flagged.groupBy("batch_id").agg(
+        F.count_if("_bad").alias("n_bad")).collect()}
+    edges = [(r[0], r[1]) for r in flagged.filter(F.size("_batches") > 1).select(
+        "batch_id", F.explode("_batches").alias("other")).filter(
+        F.col("other") < F.col("batch_id")).distinct().collect()]
+    accepted_ids = sorted(decide_batches(clean, edges))
+    accepted_lit = F.array(*[F.lit(b).cast("bigint") for b in accepted_ids]) \
+        if accepted_ids else F.array().cast("array<bigint>")
+    taken = F.exists("_batches", lambda x: (x < F.col("batch_id"))
+                     & F.array_contains(accepted_lit, x))
+    decided_rows = flagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("batch_rows"),
-        F.count_if("_bad").alias("violating_rows"))
-    # Record ids shared by batches: none when copies are exact (they share
-    # their batch), so this list is empty for a well-formed feed.
-    conflicts = [(r["record_id"], r["batch_id"], r["_bad"]) for r in
-                 flagged.filter("_shared").select("record_id", "batch_id", "_bad")
-                 .collect()]
-    decided_rows = per_batch.collect()  # one row per batch of the wave
-    decisions = _resolve_shared_records(
-        [(r["batch_id"], r["batch_rows"], r["violating_rows"]) for r in decided_rows],
-        conflicts)
-    accepted_ids = [b for b, (ok, _) in decisions.items() if ok]
+        F.count_if(F.col("_bad") | taken).alias("violating_rows")).collect()
+    accepted_set = set(accepted_ids)
+    decisions = {r["batch_id"]: (r["batch_id"] in accepted_set, r["violating_rows"])
+                 for r in decided_rows}
 
     rows = flagged.filter(F.col("batch_id").isin(accepted_ids)).select(
         "record_id", F.col("valid_date").alias("inventory_date"), "employee_id",
