@@ -241,15 +241,26 @@ def check_max_length(spark: SparkSession, root: str) -> DataFrame:
     return quality.max_length_report(sources(spark, root))
 
 
-def validate_load(spark: SparkSession, root: str) -> DataFrame:
-    return quality.validate_load(sources(spark, root))
+def validate_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Per table and rule, the violations a full load would cause; the full
+    load into ``target`` runs only when every rule is clean."""
+    report = quality.validate_load(sources(spark, root)).checkpoint(eager=True)
+    if report.filter(~F.col("ok")).limit(1).count() == 0:
+        full_reload(spark, root, _target(spark, target, "validated-load"))
+    return report
 
 
-def quarantine_inventory_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Count records that cannot be loaded, each with every rule it breaks."""
+def quarantine_inventory_counts(spark: SparkSession, root: str,
+                                target: str | None = None) -> DataFrame:
+    """Count records that cannot be loaded, each with every rule it breaks,
+    written to their own quarantine table."""
+    from stocktake.sources.sinks import write_table
     src = sources(spark, root)
-    return quality.quarantine(quality.flag_records(src.counts, src.products,
+    held = quality.quarantine(quality.flag_records(src.counts, src.products,
                                                    src.employees))
+    path = f"{_target(spark, target, 'quarantine')}/quarantine"
+    write_table(held, path)
+    return spark.read.parquet(path)
 
 
 # ----------------------------------------------------------------- feed ops

@@ -177,14 +177,17 @@ def apply_wave(counts: DataFrame, products: DataFrame, employees: DataFrame,
      .parquet(f"{ledger}/wave-{lo:020d}-{hi:020d}"))
 
 
-def plan_waves(counts: DataFrame, batches_per_wave: int) -> list[list[int]]:
-    """Consecutive batch ids grouped into waves.
+def next_wave(counts: DataFrame, after: int | None, batches_per_wave: int) -> list[int]:
+    """The next ``batches_per_wave`` batch ids above ``after``, ascending.
 
-    Batch ids are one per delivery day, so their list is small next to the
-    records; it is the only thing brought to the driver.
+    A top-k over the distinct batch ids: no more than the wave size ever
+    reaches the driver, however many batches the feed holds.
     """
-    ids = [r[0] for r in counts.select("batch_id").distinct().orderBy("batch_id").collect()]
-    return [ids[i:i + batches_per_wave] for i in range(0, len(ids), batches_per_wave)]
+    ids = counts.select("batch_id")
+    if after is not None:
+        ids = ids.filter(F.col("batch_id") > after)
+    return [r[0] for r in ids.distinct().orderBy("batch_id")
+            .limit(batches_per_wave).collect()]
 
 
 def apply_batches(counts: DataFrame, products: DataFrame, employees: DataFrame,
@@ -192,16 +195,19 @@ def apply_batches(counts: DataFrame, products: DataFrame, employees: DataFrame,
                   max_waves: int | None = None) -> int:
     """Apply every uncommitted wave in order; returns waves applied.
 
-    ``max_waves`` stops early, as a crash would, leaving a resumable state.
+    A wave is the next run of consecutive batch ids after the last
+    committed one, so a restart rebuilds exactly the wave that was cut
+    short. ``max_waves`` stops early, as a crash would, leaving a
+    resumable state.
     """
     spark = counts.sparkSession
-    done = {r[0] for r in read_ledger(spark, ledger).select("batch_id").collect()}
+    last = read_ledger(spark, ledger).agg(F.max("batch_id")).first()[0]
     applied = 0
-    for wave in plan_waves(counts, batches_per_wave):
-        if all(b in done for b in wave):
-            continue
-        if max_waves is not None and applied >= max_waves:
+    while max_waves is None or applied < max_waves:
+        wave = next_wave(counts, last, batches_per_wave)
+        if not wave:
             break
         apply_wave(counts, products, employees, target, ledger, wave)
+        last = wave[-1]
         applied += 1
     return applied

@@ -114,3 +114,16 @@ def test_record_id_reused_by_a_later_batch(spark, scratch):
     # batch 2 repeats a record of accepted batch 1; batch 4 repeats one of
     # rejected batch 3, which never reached the table
     assert got == {1: (1, True, 0), 2: (2, False, 1), 3: (1, False, 1), 4: (1, True, 0)}
+
+
+def test_validate_load_gates_the_full_load(spark, scratch):
+    clean = write_sources(spark, scratch + "/clean", GOLDEN_CATEGORIES, GOLDEN_PRODUCTS,
+                          GOLDEN_EMPLOYEES, [count_row(1, 1, "20170101", 5, 1, 3)])
+    report = jobs.validate_load(spark, clean, target=scratch + "/a").collect()
+    assert all(r.ok for r in report)
+    assert spark.read.parquet(scratch + "/a/products").count() == 5
+    dirty = write_sources(spark, scratch + "/dirty", GOLDEN_CATEGORIES + [(4, "fruit")],
+                          GOLDEN_PRODUCTS, GOLDEN_EMPLOYEES, [])
+    report = jobs.validate_load(spark, dirty, target=scratch + "/b").collect()
+    assert not all(r.ok for r in report)
+    assert not table_exists(spark, scratch + "/b")
