@@ -62,3 +62,14 @@ def test_output_rows_come_in_order(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "g int, v int")
     assert previous_value(df, ["g"], "v", "prev", row_number="k").count() == 0
+
+
+def test_hot_key_is_split_across_buckets(spark):
+    from stocktake.operators.ordering import BUCKET, range_sorted
+    # a third of all rows share one product
+    rows = [(1 if i % 3 == 0 else i, i) for i in range(30000)]
+    df = spark.createDataFrame(rows, "product long, rid long")
+    sizes = [r["count"] for r in range_sorted(df, ["product", "rid"], buckets=8)
+             .groupBy(BUCKET).count().collect()]
+    assert sum(sizes) == 30000
+    assert max(sizes) < 30000 / 4
