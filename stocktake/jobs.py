@@ -619,3 +619,10 @@ def product_name_ranks(spark: SparkSession, root: str) -> DataFrame:
     ignored), the sort key the stock reports use."""
     from stocktake.plans.facts import product_name_ranks as ranks
     return ranks(read_products(spark, root))
+
+
+def reorder_forecast_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Products expected to fall to or below their reorder level next month."""
+    from stocktake.plans import forecast
+    return forecast.reorder_forecast_alerts(read_counts(spark, root),
+                                            read_products(spark, root))

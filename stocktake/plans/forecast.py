@@ -94,3 +94,23 @@ def holdout_error(series: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("products"),
         F.avg(F.abs(pred - F.col("actual"))).alias("trend_mae"),
         F.avg(F.abs(F.col("last_count") - F.col("actual"))).alias("last_value_mae"))
+
+
+def reorder_forecast_alerts(counts: DataFrame, products: DataFrame) -> DataFrame:
+    """Products whose forecast next-month count is at or below the reorder
+    level of their latest count, with the expected shortfall.
+
+    Both sides are one row per product, so the join is between two
+    product-sized tables, never the count records.
+    """
+    from stocktake.plans.analytics import latest_inventory
+    latest = latest_inventory(counts, products).filter(
+        F.col("reorder_level").isNotNull())
+    ahead = forecast_next(monthly_series(counts, products))
+    joined = latest.join(ahead, "product_id", "inner")
+    due = joined.filter(F.col("forecast_count") <= F.col("reorder_level"))
+    return due.select(
+        "product_id", "product_name", "forecast_month", "forecast_count",
+        "reorder_level",
+        F.round(F.col("reorder_level") - F.col("forecast_count"), 2)
+        .alias("expected_shortfall"))

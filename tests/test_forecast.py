@@ -54,3 +54,14 @@ def test_holdout_error_is_reported(spark, scratch):
     series = monthly_series(read_counts(spark, root), read_products(spark, root))
     row = holdout_error(series).first()
     assert row.products >= 1 and row.trend_mae >= 0
+
+
+def test_reorder_forecast_alerts_follow_the_two_jobs(spark, small_dir):
+    latest = {r.product_id: r.reorder_level for r in
+              jobs.latest_inventory(spark, small_dir).collect()}
+    ahead = {r.product_id: r.forecast_count for r in
+             jobs.stock_count_forecast(spark, small_dir).collect()}
+    expected = {p for p in ahead if p in latest and latest[p] is not None
+                and ahead[p] <= latest[p]}
+    got = {r.product_id for r in jobs.reorder_forecast_alerts(spark, small_dir).collect()}
+    assert got == expected
