@@ -30,6 +30,7 @@ from stocktake.sources.tables import (
 
 
 def sources(spark: SparkSession, root: str) -> quality.Sources:
+    """The four source feeds of ``root``, read with declared schemas."""
     return quality.Sources(read_categories(spark, root), read_products(spark, root),
                            read_employees(spark, root), read_counts(spark, root))
 
@@ -86,25 +87,30 @@ def parse_month_label(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 def product_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Price list: every product with its price in US dollars, by product name."""
     return reports.product_prices(read_products(spark, root))
 
 
 def category_product_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Price list by category, then product; products without a known category drop out."""
     return reports.category_product_prices(read_categories(spark, root),
                                            read_products(spark, root))
 
 
 def product_inventory_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Product name, count date and count for every dated count of a known product, in report order."""
     return reports.product_inventory_dates(read_counts(spark, root),
                                            read_products(spark, root))
 
 
 def product_inventory_date_parts(spark: SparkSession, root: str) -> DataFrame:
+    """As product_inventory_dates with the date as English month name and year."""
     return reports.product_inventory_date_parts(read_counts(spark, root),
                                                 read_products(spark, root))
 
 
 def product_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly stock by product: name, 'January, 2017' label and count, in report order."""
     return reports.product_inventory(read_counts(spark, root),
                                      read_products(spark, root))
 
@@ -123,6 +129,7 @@ def product_inventory_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_inventory_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Unaggregated stock rows with their category name, date, label, count and product key."""
     return reports.category_inventory_detail(read_counts(spark, root),
                                              read_products(spark, root),
                                              read_categories(spark, root))
@@ -154,6 +161,7 @@ def inventory_previous_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_previous_count_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly stock by product with the same product's previous count (0 for its first row)."""
     return _indicators(spark, root, indicators.PER_PRODUCT).drop("count_kpi")
 
 
@@ -166,6 +174,7 @@ def inventory_kpi(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_kpi_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly stock by product with the same product's previous count and the up / same / down indicator."""
     return _indicators(spark, root, indicators.PER_PRODUCT)
 
 
@@ -191,6 +200,7 @@ def inventory_by_kpi(spark: SparkSession, root: str, kpis=CHECKED_KPIS) -> DataF
 
 def inventory_by_kpi_per_product(spark: SparkSession, root: str,
                                  kpis=CHECKED_KPIS) -> DataFrame:
+    """As inventory_by_kpi on the per-product reading of the previous count."""
     return _by_kpi(_indicators(spark, root, indicators.PER_PRODUCT), kpis)
 
 
@@ -212,32 +222,39 @@ def kpi_distribution(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------- checks
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values in every required source column; invalid count-date text counts as missing."""
     return quality.not_null_report(sources(spark, root))
 
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Source key values held by more than one row, or NULL; re-sent count copies show here."""
     return quality.primary_key_report(sources(spark, root))
 
 
 def check_unique_names(spark: SparkSession, root: str) -> DataFrame:
+    """Category and product names repeated when case and trailing spaces are ignored."""
     return quality.unique_name_report(read_categories(spark, root),
                                       read_products(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose reference (product to category, count to product, count to employee) has no parent."""
     return quality.foreign_key_report(sources(spark, root))
 
 
 def check_manager_reference(spark: SparkSession, root: str) -> DataFrame:
+    """Employees whose manager is not an employee."""
     return quality.manager_reference_report(read_employees(spark, root))
 
 
 def check_nonnegative(spark: SparkSession, root: str) -> DataFrame:
+    """Negative prices and negative counted quantities."""
     return quality.nonnegative_report(read_products(spark, root),
                                       read_counts(spark, root))
 
 
 def check_max_length(spark: SparkSession, root: str) -> DataFrame:
+    """Names longer than the 100 characters the tables allow."""
     return quality.max_length_report(sources(spark, root))
 
 
@@ -307,6 +324,7 @@ def load_categories(spark: SparkSession, root: str, target: str | None = None) -
 
 
 def load_products(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Products with dense keys, written only when names, prices and category references pass."""
     from stocktake.plans import loads
     out = _target(spark, target, "products")
     return loads.load_products(read_products(spark, root), read_categories(spark, root),
@@ -314,6 +332,7 @@ def load_products(spark: SparkSession, root: str, target: str | None = None) ->
 
 
 def load_employees(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Employees with dense keys (no manager: their own), written only when names and managers pass."""
     from stocktake.plans import loads
     out = _target(spark, target, "employees")
     return loads.load_employees(read_employees(spark, root), f"{out}/employees").rows.drop("source_key")
@@ -321,6 +340,7 @@ def load_employees(spark: SparkSession, root: str, target: str | None = None) ->
 
 def load_inventory_snapshots(spark: SparkSession, root: str,
                              target: str | None = None) -> DataFrame:
+    """The three-month snapshot table with dense inventory ids, written only when its rules pass."""
     from stocktake.plans import loads
     out = _target(spark, target, "snapshots")
     return loads.load_inventory_snapshots(read_products(spark, root),
@@ -503,33 +523,39 @@ def kpi_table_function(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 def latest_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Latest known count of every product (latest date, then largest record id)."""
     from stocktake.plans import analytics
     return analytics.latest_inventory(read_counts(spark, root), read_products(spark, root))
 
 
 def reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose latest count is at or below their reorder level, with the shortfall."""
     from stocktake.plans import analytics
     return analytics.reorder_alerts(
         analytics.latest_inventory(read_counts(spark, root), read_products(spark, root)))
 
 
 def inventory_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months without a count between each product's first and last counted month."""
     from stocktake.plans import analytics
     return analytics.inventory_gaps(read_counts(spark, root), read_products(spark, root))
 
 
 def employee_count_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Records and distinct products counted per employee and month."""
     from stocktake.plans import analytics
     return analytics.employee_count_activity(read_counts(spark, root),
                                              read_employees(spark, root))
 
 
 def late_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per count month, records and those that arrived after the month had ended."""
     from stocktake.plans import analytics
     return analytics.late_counts(read_counts(spark, root))
 
 
 def approx_products_counted(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct products counted per category and month (within 5%)."""
     from stocktake.plans import analytics
     return analytics.approx_products_counted(read_counts(spark, root),
                                              read_products(spark, root),
@@ -537,6 +563,7 @@ def approx_products_counted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of counts per category (1% rank error)."""
     from stocktake.plans import analytics
     return analytics.approx_count_quantiles(read_counts(spark, root),
                                             read_products(spark, root),
