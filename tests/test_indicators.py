@@ -103,3 +103,23 @@ def test_distribution_sums_to_fact_rows(spark, scratch):
     dist = jobs.kpi_distribution(spark, root).collect()
     for mode in ("global", "per_product"):
         assert sum(r.row_count for r in dist if r.lag_mode == mode) == 7
+
+
+def test_name_ranks_match_dense_rank(spark, small_dir):
+    products = read_products(spark, small_dir)
+    exp = products.select("product_id", F.dense_rank().over(
+        Window.orderBy(name_key("product_name"))).alias("name_rank"))
+    got = jobs.product_name_ranks(spark, small_dir)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, exp.collect()))
+
+
+def test_previous_count_and_distribution_on_odd_tables(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    brute = _brute_force(spark, root, False)
+    got = Counter(map(tuple, jobs.inventory_previous_count(spark, root).collect()))
+    assert got == Counter(map(tuple, brute.drop("count_kpi").collect()))
+    dist = {(r.lag_mode, r.count_kpi): r.row_count
+            for r in jobs.kpi_distribution(spark, root).collect()}
+    for mode, per_product in (("global", False), ("per_product", True)):
+        exp = Counter(r.count_kpi for r in _brute_force(spark, root, per_product).collect())
+        assert {k: v for (m, k), v in dist.items() if m == mode} == dict(exp)
