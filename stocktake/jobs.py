@@ -615,9 +615,7 @@ def stream_inventory_kpi(spark: SparkSession, root: str,
         streams.count_stream(spark, _stream_source(root)), read_products(spark, root),
         f"{out}/facts", f"{out}/indicators", f"{out}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/indicators").select(
-        "record_id", "product_id", "product_name", "month_label", "inventory_count",
-        "previous_month_count", "count_kpi")
+    return streams.read_indicators(spark, f"{out}/indicators")
 
 
 def stream_category_inventory(spark: SparkSession, root: str,

@@ -4,6 +4,9 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from stocktake import jobs, schemas
 from stocktake.sources.tables import read_employees, read_products
 from stocktake.streaming import counts as streams
@@ -64,7 +67,7 @@ def test_indicator_stream_updates_after_late_record(spark, scratch):
         streams.indicator_stream(streams.count_stream(spark, feed + "/*"), products,
                                  out + "/facts", out + "/kpi", out + "/_ckpt").awaitTermination()
     got = {r.record_id: (r.previous_month_count, r.count_kpi)
-           for r in spark.read.parquet(out + "/kpi").collect()}
+           for r in streams.read_indicators(spark, out + "/kpi").collect()}
     # record 3 (March) now follows the late February record 4
     assert got == {1: (0, 1), 4: (10, -1), 3: (5, 1), 2: (0, 1), 6: (20, -1)}
 
@@ -77,3 +80,25 @@ def test_category_stream_matches_batch(spark, scratch):
     assert Counter((a, c, d) for a, b, c, d in streamed) != Counter() and \
         Counter((a, c, d) for a, b, c, d in streamed) == Counter(
             (a, b, c - (20 if (a, b) == ("Fruit", "January, 2017") else 0)) for a, b, c in batch)
+
+
+def test_indicator_stream_in_many_micro_batches_matches_batch_job(spark, small_dir, scratch):
+    from stocktake.plans import indicators
+    from stocktake.sources.tables import read_counts
+    counts = read_counts(spark, small_dir)
+    feed = scratch + "/feed"
+    # arrival order: the feed cut into four files by delivery batch
+    cut = counts.withColumn("part", F.ntile(4).over(Window.orderBy("batch_id", "record_id")))
+    for i in range(1, 5):
+        cut.filter(F.col("part") == i).drop("part").write.parquet(f"{feed}/part-{i}")
+    products = read_products(spark, small_dir)
+    stream = streams.count_stream(spark, feed + "/*", max_files_per_trigger=1)
+    streams.indicator_stream(stream, products, scratch + "/facts", scratch + "/kpi",
+                             scratch + "/_ckpt").awaitTermination()
+    got = Counter(tuple(r) for r in streams.read_indicators(spark, scratch + "/kpi").select(
+        "product_name", "month_label", "inventory_count", "previous_month_count",
+        "count_kpi").collect())
+    unique = counts.dropDuplicates(["record_id"])
+    exp = Counter(tuple(r) for r in indicators.inventory_indicators(
+        unique, products, indicators.PER_PRODUCT).collect())
+    assert got == exp
