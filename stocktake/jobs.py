@@ -381,13 +381,16 @@ def snapshot_inventory_kpi(spark: SparkSession, root: str,
                            target: str | None = None) -> DataFrame:
     """Three monthly snapshots per product, written, then the indicator
     report over them (previous count across the whole report)."""
-    from stocktake.plans.snapshots import snapshot_rows
+    from stocktake.plans.snapshots import snapshot_inventories
+    from stocktake.sources.sinks import write_table
     products = read_products(spark, root)
     path = f"{_target(spark, target, 'snapshot-kpi')}/inventories"
-    from stocktake.sources.sinks import write_table
-    write_table(snapshot_rows(products), path)
+    write_table(snapshot_inventories(products), path)
+    from stocktake.plans.facts import product_name_ranks
     snaps = spark.read.parquet(path)
-    facts = snaps.join(products.select("product_id", "product_name"), "product_id")
+    named = products.select("product_id", "product_name").join(
+        product_name_ranks(products), "product_id")
+    facts = snaps.join(named, "product_id")
     rows = indicators.with_previous_counts(facts, indicators.GLOBAL,
                                            tiebreak="product_id")
     rows = rows.select(*indicators.INDICATOR_COLUMNS)
@@ -399,11 +402,11 @@ def snapshot_category_inventory(spark: SparkSession, root: str,
                                 target: str | None = None) -> DataFrame:
     """Three monthly snapshots per product, written, then totals by category
     name group and date."""
-    from stocktake.plans.snapshots import snapshot_rows
+    from stocktake.plans.snapshots import snapshot_inventories
     from stocktake.sources.sinks import write_table
     products = read_products(spark, root)
     path = f"{_target(spark, target, 'snapshot-category')}/inventories"
-    write_table(snapshot_rows(products), path)
+    write_table(snapshot_inventories(products), path)
     snaps = spark.read.parquet(path)
     return reports.category_totals(snaps, products, read_categories(spark, root)
                                    ).drop("inventory_date")
