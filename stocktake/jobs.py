@@ -182,13 +182,16 @@ CHECKED_KPIS = (1, 0, -1)
 
 
 def _by_kpi(report: DataFrame, kpis) -> DataFrame:
+    """Rows for each requested indicator value, in one pass over the report.
+
+    Equal to the union of one filter per distinct value; NULL matches none.
+    """
     if isinstance(kpis, int) or kpis is None:
         kpis = (kpis,)
-    parts = [indicators.indicator_filter(report, k) for k in kpis]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    wanted = sorted({int(k) for k in kpis if k is not None})
+    if len(wanted) == 1:
+        return indicators.indicator_filter(report, wanted[0])
+    return report.filter(F.col("count_kpi").isin(wanted))
 
 
 def inventory_by_kpi(spark: SparkSession, root: str, kpis=CHECKED_KPIS) -> DataFrame:
