@@ -14,19 +14,30 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from stocktake import schemas
 from stocktake.functions.dates import (
     compact_to_date, month_label as month_label_col, month_name,
     parse_month_label as parse_label_col,
 )
 from stocktake.functions.money import money_text
 from stocktake.functions.sql import register_sql_functions
+from stocktake.operators.hierarchy import chain_tops
 from stocktake.operators.ordering import sequence_rows
-from stocktake.plans import indicators, reports
-from stocktake.plans import quality
+from stocktake.plans import (
+    analytics, batches, catalog, forecast, indicators, loads, quality, reports,
+)
 from stocktake.plans.facts import dated_counts, distinct_records
+from stocktake.plans.facts import product_name_ranks as name_ranks
+from stocktake.plans.snapshots import snapshot_inventories
+from stocktake.session import fresh_dir
+from stocktake.sources.sinks import append_by_name as append_rows
+from stocktake.sources.sinks import create_empty, write_table
 from stocktake.sources.tables import (
-    read_categories, read_counts, read_employees, read_products,
+    read_categories, read_counts, read_employees, read_products, table_path,
 )
+from stocktake.streaming import counts as streams
 
 
 def sources(spark: SparkSession, root: str) -> quality.Sources:
@@ -274,7 +285,6 @@ def quarantine_inventory_counts(spark: SparkSession, root: str,
                                 target: str | None = None) -> DataFrame:
     """Count records that cannot be loaded, each with every rule it breaks,
     written to their own quarantine table."""
-    from stocktake.sources.sinks import write_table
     src = sources(spark, root)
     held = quality.quarantine(quality.flag_records(src.counts, src.products,
                                                    src.employees))
@@ -301,10 +311,9 @@ def fill_default_date(spark: SparkSession, root: str,
                       as_of: dt.date | None = None) -> DataFrame:
     """Count rows without a date column get ``as_of`` (default: run date);
     rows with the column keep their value, NULL included."""
-    from stocktake.plans.loads import fill_missing_date
     counts = read_counts(spark, root)
-    without = fill_missing_date(counts.drop("inventory_date"), "inventory_date", as_of)
-    with_col = fill_missing_date(
+    without = loads.fill_missing_date(counts.drop("inventory_date"), "inventory_date", as_of)
+    with_col = loads.fill_missing_date(
         counts.withColumn("inventory_date", compact_to_date("inventory_date")),
         "inventory_date", as_of)
     return (without.select(F.lit("A").alias("source"), "record_id", "inventory_date")
@@ -315,20 +324,17 @@ def fill_default_date(spark: SparkSession, root: str,
 # -------------------------------------------------------------------- loads
 
 def _target(spark: SparkSession, target: str | None, name: str) -> str:
-    from stocktake.session import fresh_dir
     return target if target is not None else fresh_dir(spark, name)
 
 
 def load_categories(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Categories with dense keys, written only when every rule passes."""
-    from stocktake.plans import loads
     out = _target(spark, target, "categories")
     return loads.load_categories(read_categories(spark, root), f"{out}/categories").rows.drop("source_key")
 
 
 def load_products(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Products with dense keys, written only when names, prices and category references pass."""
-    from stocktake.plans import loads
     out = _target(spark, target, "products")
     return loads.load_products(read_products(spark, root), read_categories(spark, root),
                                f"{out}/products").rows.drop("source_key")
@@ -336,7 +342,6 @@ def load_products(spark: SparkSession, root: str, target: str | None = None) ->
 
 def load_employees(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Employees with dense keys (no manager: their own), written only when names and managers pass."""
-    from stocktake.plans import loads
     out = _target(spark, target, "employees")
     return loads.load_employees(read_employees(spark, root), f"{out}/employees").rows.drop("source_key")
 
@@ -344,7 +349,6 @@ def load_employees(spark: SparkSession, root: str, target: str | None = None) ->
 def load_inventory_snapshots(spark: SparkSession, root: str,
                              target: str | None = None) -> DataFrame:
     """The three-month snapshot table with dense inventory ids, written only when its rules pass."""
-    from stocktake.plans import loads
     out = _target(spark, target, "snapshots")
     return loads.load_inventory_snapshots(read_products(spark, root),
                                           read_employees(spark, root),
@@ -354,7 +358,6 @@ def load_inventory_snapshots(spark: SparkSession, root: str,
 def ingest_inventory_counts(spark: SparkSession, root: str,
                             target: str | None = None) -> DataFrame:
     """Accepted count records with dense inventory ids, as written."""
-    from stocktake.plans import loads
     out = _target(spark, target, "ingest")
     result = loads.ingest_counts(read_counts(spark, root), read_products(spark, root),
                                  read_employees(spark, root), f"{out}/inventories",
@@ -364,8 +367,6 @@ def ingest_inventory_counts(spark: SparkSession, root: str,
 
 def append_by_name(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append the whole feed to a table whose column order differs, by name."""
-    from pyspark.sql import types as T
-    from stocktake.sources.sinks import append_by_name as append, create_empty
     schema = T.StructType([
         T.StructField("record_id", T.LongType()),
         T.StructField("inventory_date", T.StringType()),
@@ -376,7 +377,7 @@ def append_by_name(spark: SparkSession, root: str, target: str | None = None) ->
     ])
     path = f"{_target(spark, target, 'append')}/inventory_feed"
     create_empty(spark, path, schema)
-    append(read_counts(spark, root), path, schema)
+    append_rows(read_counts(spark, root), path, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -384,15 +385,12 @@ def snapshot_inventory_kpi(spark: SparkSession, root: str,
                            target: str | None = None) -> DataFrame:
     """Three monthly snapshots per product, written, then the indicator
     report over them (previous count across the whole report)."""
-    from stocktake.plans.snapshots import snapshot_inventories
-    from stocktake.sources.sinks import write_table
     products = read_products(spark, root)
     path = f"{_target(spark, target, 'snapshot-kpi')}/inventories"
     write_table(snapshot_inventories(products), path)
-    from stocktake.plans.facts import product_name_ranks
     snaps = spark.read.parquet(path)
     named = products.select("product_id", "product_name").join(
-        product_name_ranks(products), "product_id")
+        name_ranks(products), "product_id")
     facts = snaps.join(named, "product_id")
     rows = indicators.with_previous_counts(facts, indicators.GLOBAL,
                                            tiebreak="product_id")
@@ -405,8 +403,6 @@ def snapshot_category_inventory(spark: SparkSession, root: str,
                                 target: str | None = None) -> DataFrame:
     """Three monthly snapshots per product, written, then totals by category
     name group and date."""
-    from stocktake.plans.snapshots import snapshot_inventories
-    from stocktake.sources.sinks import write_table
     products = read_products(spark, root)
     path = f"{_target(spark, target, 'snapshot-category')}/inventories"
     write_table(snapshot_inventories(products), path)
@@ -425,9 +421,6 @@ def full_reload(spark: SparkSession, root: str, target: str | None = None) -> Da
     blocking the load. Each table is replaced whole, so rerunning after a
     stop gives the same tables.
     """
-    from stocktake import schemas
-    from stocktake.plans import loads
-    from stocktake.sources.sinks import create_empty
     out = _target(spark, target, "reload")
     src = sources(spark, root)
     paths = {t: f"{out}/{t}" for t in ("categories", "products", "employees",
@@ -459,7 +452,6 @@ def full_reload(spark: SparkSession, root: str, target: str | None = None) -> Da
 def validated_append(spark: SparkSession, root: str, target: str | None = None,
                      batches_per_wave: int = 2_000) -> DataFrame:
     """Apply every count batch all-or-nothing; one decision row per batch."""
-    from stocktake.plans import batches
     out = _target(spark, target, "batches")
     counts = read_counts(spark, root)
     batches.apply_batches(counts, read_products(spark, root),
@@ -477,7 +469,6 @@ def resume_count_batches(spark: SparkSession, root: str, target: str | None = No
     Rerunning with the same ``target`` after a stop skips committed waves
     and redoes an interrupted one without appending anything twice.
     """
-    from stocktake.plans import batches
     out = _target(spark, target, "resume")
     counts = read_counts(spark, root)
     batches.apply_batches(counts, read_products(spark, root),
@@ -491,7 +482,6 @@ def resume_count_batches(spark: SparkSession, root: str, target: str | None = No
 def publish_catalog(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the loaded tables, four report views, two scalar SQL functions
     and the indicator table function; returns what was published."""
-    from stocktake.plans import catalog, loads
     out = _target(spark, target, "catalog")
     src = sources(spark, root)
     cat = loads.load_categories(src.categories)
@@ -517,7 +507,6 @@ def publish_catalog(spark: SparkSession, root: str, target: str | None = None) -
 
 def kpi_table_function(spark: SparkSession, root: str) -> DataFrame:
     """The indicator table function called from SQL for 1, 0 and -1."""
-    from stocktake.plans import catalog
     report = indicators.inventory_indicators(read_counts(spark, root),
                                              read_products(spark, root))
     report.createOrReplaceTempView(catalog.KPI_VIEW)
@@ -530,39 +519,33 @@ def kpi_table_function(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Latest known count of every product (latest date, then largest record id)."""
-    from stocktake.plans import analytics
     return analytics.latest_inventory(read_counts(spark, root), read_products(spark, root))
 
 
 def reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Products whose latest count is at or below their reorder level, with the shortfall."""
-    from stocktake.plans import analytics
     return analytics.reorder_alerts(
         analytics.latest_inventory(read_counts(spark, root), read_products(spark, root)))
 
 
 def inventory_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Months without a count between each product's first and last counted month."""
-    from stocktake.plans import analytics
     return analytics.inventory_gaps(read_counts(spark, root), read_products(spark, root))
 
 
 def employee_count_activity(spark: SparkSession, root: str) -> DataFrame:
     """Records and distinct products counted per employee and month."""
-    from stocktake.plans import analytics
     return analytics.employee_count_activity(read_counts(spark, root),
                                              read_employees(spark, root))
 
 
 def late_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per count month, records and those that arrived after the month had ended."""
-    from stocktake.plans import analytics
     return analytics.late_counts(read_counts(spark, root))
 
 
 def approx_products_counted(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct products counted per category and month (within 5%)."""
-    from stocktake.plans import analytics
     return analytics.approx_products_counted(read_counts(spark, root),
                                              read_products(spark, root),
                                              read_categories(spark, root))
@@ -570,7 +553,6 @@ def approx_products_counted(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of counts per category (1% rank error)."""
-    from stocktake.plans import analytics
     return analytics.approx_count_quantiles(read_counts(spark, root),
                                             read_products(spark, root),
                                             read_categories(spark, root))
@@ -578,7 +560,6 @@ def approx_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     """Top of every employee's management chain, its depth and status."""
-    from stocktake.operators.hierarchy import chain_tops
     tops = chain_tops(read_employees(spark, root), "employee_id", "reports_to")
     return tops.select(F.col("id").alias("employee_id"), "status",
                        F.col("top").alias("top_manager_id"), "depth")
@@ -586,7 +567,6 @@ def manager_hierarchy(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_count_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-month count forecast per product from its monthly history."""
-    from stocktake.plans import forecast
     return forecast.stock_count_forecast(read_counts(spark, root),
                                          read_products(spark, root))
 
@@ -594,7 +574,6 @@ def stock_count_forecast(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def _stream_source(root: str) -> str:
-    from stocktake.sources.tables import table_path
     return table_path(root, "inventory_counts")
 
 
@@ -602,7 +581,6 @@ def stream_ingest_counts(spark: SparkSession, root: str,
                          target: str | None = None) -> DataFrame:
     """Stream the count feed into the inventories table and a quarantine;
     returns the accepted records once the available feed is processed."""
-    from stocktake.streaming import counts as streams
     out = _target(spark, target, "stream-ingest")
     query = streams.ingest_stream(
         streams.count_stream(spark, _stream_source(root)), read_products(spark, root),
@@ -615,7 +593,6 @@ def stream_ingest_counts(spark: SparkSession, root: str,
 def stream_inventory_kpi(spark: SparkSession, root: str,
                          target: str | None = None) -> DataFrame:
     """Stream the feed and keep per-product indicators current."""
-    from stocktake.streaming import counts as streams
     out = _target(spark, target, "stream-kpi")
     query = streams.indicator_stream(
         streams.count_stream(spark, _stream_source(root)), read_products(spark, root),
@@ -627,7 +604,6 @@ def stream_inventory_kpi(spark: SparkSession, root: str,
 def stream_category_inventory(spark: SparkSession, root: str,
                               target: str | None = None) -> DataFrame:
     """Stream the feed and keep totals by category and date current."""
-    from stocktake.streaming import counts as streams
     out = _target(spark, target, "stream-category")
     query = streams.category_totals_stream(
         streams.count_stream(spark, _stream_source(root)), read_products(spark, root),
@@ -640,7 +616,6 @@ def stock_count_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Held-out check of the forecast: each product's last counted month is
     predicted from the months before it, by the trend and by the last value;
     one row with the number of products and both mean absolute errors."""
-    from stocktake.plans import forecast
     series = forecast.monthly_series(read_counts(spark, root), read_products(spark, root))
     return forecast.holdout_error(series)
 
@@ -648,12 +623,10 @@ def stock_count_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def product_name_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Each product's dense rank in name order (case and trailing spaces
     ignored), the sort key the stock reports use."""
-    from stocktake.plans.facts import product_name_ranks as ranks
-    return ranks(read_products(spark, root))
+    return name_ranks(read_products(spark, root))
 
 
 def reorder_forecast_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Products expected to fall to or below their reorder level next month."""
-    from stocktake.plans import forecast
     return forecast.reorder_forecast_alerts(read_counts(spark, root),
                                             read_products(spark, root))
