@@ -17,7 +17,8 @@ from stocktake.session import build_session
 def job_names() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__ and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"])
+                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]
+                  and inspect.signature(fn).return_annotation == "DataFrame")
 
 
 def main(argv=None) -> None:
