@@ -163,8 +163,8 @@ def apply_wave(counts: DataFrame, products: DataFrame, employees: DataFrame,
         "product_id", "reorder_level", "inventory_count", "batch_id")
     keyed = sequence_rows(rows, APPEND_ORDER, "_rank").withColumn(
         "inventory_id", F.col("_rank") + F.lit(offset)).drop("_rank")
-    keyed = keyed.select(*TARGET_SCHEMA.names).checkpoint(eager=True)
-    n_new = keyed.count()
+    keyed = keyed.select(*TARGET_SCHEMA.names)
+    n_new = sum(r["batch_rows"] for r in decided_rows if r["batch_id"] in accepted_set)
     (keyed.withColumn("wave", F.lit(lo)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("wave").parquet(target))
