@@ -93,9 +93,10 @@ def _same_group(prev: pa.Array, cur: pa.Array) -> pa.Array:
     return pc.or_(both_null, equal)
 
 
-def _make_scanner(summaries, out_names, row_number, value, value_name,
+def _make_scanner(summaries_bc, out_names, row_number, value, value_name,
                   partition_by):
     def scan(batches):
+        summaries = summaries_bc.value
         started = False
         position = 0
         offset = 0
@@ -208,7 +209,10 @@ def scan_in_order(df: DataFrame, order_by: OrderKey, *,
         fields.append(T.StructField(previous_name,
                                     ranged.schema[previous].dataType, True))
     out_schema = T.StructType(fields)
-    scanner = _make_scanner(summaries, out_schema.names, row_number, previous,
+    # Shipped once per executor rather than with every task: one entry per
+    # bucket, and there may be tens of thousands of buckets.
+    summaries_bc = df.sparkSession.sparkContext.broadcast(summaries)
+    scanner = _make_scanner(summaries_bc, out_schema.names, row_number, previous,
                             previous_name, partition_by)
     return ranged.mapInArrow(scanner, out_schema).drop(BUCKET)
 
