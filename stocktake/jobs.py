@@ -462,7 +462,7 @@ def validated_append(spark: SparkSession, root: str, target: str | None = None,
 
 
 def resume_count_batches(spark: SparkSession, root: str, target: str | None = None,
-                         batches_per_wave: int = 400,
+                         batches_per_wave: int = 1_000,
                          max_waves: int | None = None) -> DataFrame:
     """Apply (or resume applying) count batches; returns the final table.
 
