@@ -37,6 +37,14 @@ def build_session(master: str | None = None, app_name: str = "stocktake",
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int,
+                           partition_bytes: int = 256 * 1024 * 1024) -> int:
+    """Shuffle partition count that keeps each partition near
+    ``partition_bytes`` of input, so sorts and aggregates fit in executor
+    memory. It also sets the number of range buckets of ordered scans."""
+    return max(1, -(-int(input_bytes) // int(partition_bytes)))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -38,3 +38,11 @@ def test_append_needs_every_target_column(spark, scratch):
     append_by_name(spark.createDataFrame([(5, 1)], "batch_id long, record_id long"),
                    scratch + "/t", target)
     assert [tuple(r) for r in spark.read.parquet(scratch + "/t").collect()] == [(1, 5)]
+
+
+def test_partition_count_follows_input_size():
+    from stocktake.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 1
+    assert shuffle_partitions_for(256 * 1024 * 1024) == 1
+    assert shuffle_partitions_for(256 * 1024 * 1024 + 1) == 2
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 409600
