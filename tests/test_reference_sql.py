@@ -48,3 +48,20 @@ def test_job_matches_reference(spark, duck, small_dir, name):
     assert [d[0] for d in res.description] == df.columns
     exp = Counter(tuple(_norm(x) for x in r) for r in res.fetchall())
     assert got == exp
+
+
+@pytest.mark.parametrize("name", ["late_counts", "parse_month_label", "product_inventory"])
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, duck, small_dir, name):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone",
+                                            "spark.sql.ansi.enabled")}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        got = Counter(tuple(_norm(x) for x in r)
+                      for r in getattr(jobs, name)(spark, small_dir).collect())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    exp = Counter(tuple(_norm(x) for x in r)
+                  for r in duck.execute(reference_sql.load(name)).fetchall())
+    assert got == exp
