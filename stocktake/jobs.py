@@ -500,16 +500,21 @@ def publish_catalog(spark: SparkSession, root: str, target: str | None = None) -
             src.counts, src.products, src.categories, limit=PRODUCT_VIEW_CAP),
         "vProductInventoriesWithPreviousMonthCounts": indicators.inventory_indicators(
             src.counts, src.products).drop("count_kpi"),
-        catalog.KPI_VIEW: indicators.inventory_indicators(src.counts, src.products),
+        catalog.KPI_VIEW: indicators.inventory_indicators(
+            src.counts, src.products).checkpoint(eager=True),
     }
     return catalog.publish(spark, views)
 
 
 def kpi_table_function(spark: SparkSession, root: str) -> DataFrame:
-    """The indicator table function called from SQL for 1, 0 and -1."""
+    """The indicator table function called from SQL for 1, 0 and -1.
+
+    The view behind the function is materialised once (checkpointed), so
+    each call reads stored rows instead of recomputing the report.
+    """
     report = indicators.inventory_indicators(read_counts(spark, root),
                                              read_products(spark, root))
-    report.createOrReplaceTempView(catalog.KPI_VIEW)
+    report.checkpoint(eager=True).createOrReplaceTempView(catalog.KPI_VIEW)
     fn = catalog.register_kpi_table_function(spark)
     return spark.sql(f"SELECT * FROM {fn}(1) UNION ALL SELECT * FROM {fn}(0) "
                      f"UNION ALL SELECT * FROM {fn}(-1)")
