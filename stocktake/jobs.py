@@ -28,7 +28,7 @@ from stocktake.operators.ordering import sequence_rows
 from stocktake.plans import (
     analytics, batches, catalog, forecast, indicators, loads, quality, reports,
 )
-from stocktake.plans.facts import dated_counts, distinct_records
+from stocktake.plans.facts import dated_counts
 from stocktake.plans.facts import product_name_ranks as name_ranks
 from stocktake.plans.snapshots import snapshot_inventories
 from stocktake.session import fresh_dir
@@ -303,8 +303,13 @@ def assign_identity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_count_records(spark: SparkSession, root: str) -> DataFrame:
-    """The count feed with re-sent copies kept once."""
-    return distinct_records(read_counts(spark, root))
+    """The count feed with re-sent copies kept once.
+
+    Copies are equal in every column, so this is a plain ``distinct``: all
+    columns are grouping keys, which Spark aggregates by hash (keeping the
+    text date as a value of ``first`` would force a sort-based aggregate).
+    """
+    return read_counts(spark, root).distinct()
 
 
 def fill_default_date(spark: SparkSession, root: str,
