@@ -102,3 +102,20 @@ def test_indicator_stream_in_many_micro_batches_matches_batch_job(spark, small_d
     exp = Counter(tuple(r) for r in indicators.inventory_indicators(
         unique, products, indicators.PER_PRODUCT).collect())
     assert got == exp
+
+
+def test_compacted_indicators_equal_the_newest_versions(spark, scratch):
+    root = _setup(spark, scratch)
+    feed, out = scratch + "/feed", scratch + "/out"
+    products = read_products(spark, root)
+    files = _arrivals()
+    for upto in (1, 2):
+        _drip(spark, feed, files[:upto])
+        streams.indicator_stream(streams.count_stream(spark, feed + "/*"), products,
+                                 out + "/facts", out + "/kpi", out + "/_ckpt").awaitTermination()
+    current = Counter(map(tuple, streams.read_indicators(spark, out + "/kpi").collect()))
+    compacted = streams.compact_indicators(spark, out + "/kpi", out + "/compact")
+    assert Counter(map(tuple, compacted.collect())) == current
+    # two versions of record 3 exist; the compacted table holds one
+    assert spark.read.parquet(out + "/kpi").filter("record_id = 3").count() == 2
+    assert compacted.filter("record_id = 3").count() == 1
