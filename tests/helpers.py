@@ -19,7 +19,8 @@ def write_sources(spark, root, categories=(), products=(), employees=(), counts=
     return root
 
 
-# Golden case: three categories, five products, nine employees.
+# Golden case, made up for the tests: three categories, five products,
+# nine employees.
 GOLDEN_CATEGORIES = [(1, "Fruit"), (2, "Tools"), (3, "Unused")]
 GOLDEN_PRODUCTS = [
     (1, "Wrench", 2, Decimal("1234.5"), 3, 10),
