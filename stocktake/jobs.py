@@ -35,7 +35,7 @@ from stocktake.session import fresh_dir
 from stocktake.sources.sinks import append_by_name as append_rows
 from stocktake.sources.sinks import create_empty, write_table
 from stocktake.sources.tables import (
-    read_categories, read_counts, read_employees, read_products, table_path,
+    read_categories, read_counts, read_employees, read_price_changes, read_products, table_path,
 )
 from stocktake.streaming import counts as streams
 
@@ -147,13 +147,11 @@ def category_inventory_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Total stock by category and date, as the view vCategoryByInventories."""
-    df = reports.category_inventory(read_counts(spark, root),
-                                    read_products(spark, root),
-                                    read_categories(spark, root),
-                                    limit=PRODUCT_VIEW_CAP)
-    df.createOrReplaceTempView("vCategoryByInventories")
-    return df
+    """Total stock by category and date; the view vCategoryByInventories holds
+    its first 10,000,000 rows."""
+    tables = read_counts(spark, root), read_products(spark, root), read_categories(spark, root)
+    reports.category_inventory(*tables, limit=PRODUCT_VIEW_CAP).createOrReplaceTempView("vCategoryByInventories")
+    return reports.category_inventory(*tables)
 
 
 # --------------------------------------------------------------- indicators
@@ -360,6 +358,16 @@ def load_inventory_snapshots(spark: SparkSession, root: str,
                                           f"{out}/inventories").rows
 
 
+def load_refusal_reasons(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Run the four table loads; per refused table, the columns and rules that
+    kept it out and how many rows (or groups of equal names) broke each."""
+    out = _target(spark, target, "table-loads")
+    for load in (load_categories, load_products, load_employees, load_inventory_snapshots):
+        load(spark, root, out)
+    tables = ("categories", "products", "employees", "inventories")
+    return spark.read.schema(schemas.BROKEN_RULES).parquet(*[loads.broken_rules_path(f"{out}/{t}") for t in tables])
+
+
 def ingest_inventory_counts(spark: SparkSession, root: str,
                             target: str | None = None) -> DataFrame:
     """Accepted count records with dense inventory ids, as written."""
@@ -412,8 +420,7 @@ def snapshot_category_inventory(spark: SparkSession, root: str,
     path = f"{_target(spark, target, 'snapshot-category')}/inventories"
     write_table(snapshot_inventories(products), path)
     snaps = spark.read.parquet(path)
-    return reports.category_totals(snaps, products, read_categories(spark, root)
-                                   ).drop("inventory_date")
+    return reports.category_totals(snaps, products, read_categories(spark, root))
 
 
 def full_reload(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -494,19 +501,16 @@ def publish_catalog(spark: SparkSession, root: str, target: str | None = None) -
     emp = loads.load_employees(src.employees)
     inv = loads.ingest_counts(src.counts, src.products, src.employees,
                               f"{out}/inventories")
+    kpis = indicators.inventory_indicators(src.counts, src.products).checkpoint(eager=True)
     views = {
         "vCategories": cat.rows.drop("source_key"),
         "vProducts": prod.rows.drop("source_key"),
         "vEmployees": emp.rows.drop("source_key"),
         "vInventories": spark.read.parquet(inv.path),
-        "vProductInventories": reports.product_inventory(
-            src.counts, src.products, limit=PRODUCT_VIEW_CAP),
-        "vCategoryByInventories": reports.category_inventory(
-            src.counts, src.products, src.categories, limit=PRODUCT_VIEW_CAP),
-        "vProductInventoriesWithPreviousMonthCounts": indicators.inventory_indicators(
-            src.counts, src.products).drop("count_kpi"),
-        catalog.KPI_VIEW: indicators.inventory_indicators(
-            src.counts, src.products).checkpoint(eager=True),
+        "vProductInventories": reports.product_inventory(src.counts, src.products),
+        "vCategoryByInventories": reports.category_inventory(src.counts, src.products, src.categories),
+        "vProductInventoriesWithPreviousMonthCounts": kpis.drop("count_kpi"),
+        catalog.KPI_VIEW: kpis,
     }
     return catalog.publish(spark, views)
 
@@ -538,6 +542,25 @@ def reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
         analytics.latest_inventory(read_counts(spark, root), read_products(spark, root)))
 
 
+def stock_value_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Value of the stock on hand per category and month, at the prices of the time."""
+    return analytics.stock_value_by_category(read_counts(spark, root), read_products(spark, root),
+                                             read_categories(spark, root), read_price_changes(spark, root))
+
+
+def month_end_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Stock of every product at every month's end, the latest count carried forward."""
+    return analytics.month_end_stock(read_counts(spark, root), read_products(spark, root))
+
+
+def suspect_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts far outside their product's usual range, for a recount."""
+    src = sources(spark, root)
+    flagged = quality.flag_records(src.counts, src.products, src.employees)
+    return analytics.suspect_counts(flagged.filter(F.size("failed_rules") == 0).select(
+        "record_id", "product_id", F.col("valid_date").alias("inventory_date"), "inventory_count"))
+
+
 def inventory_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Months without a count between each product's first and last counted month."""
     return analytics.inventory_gaps(read_counts(spark, root), read_products(spark, root))
@@ -619,13 +642,13 @@ def stream_category_inventory(spark: SparkSession, root: str,
         streams.count_stream(spark, _stream_source(root)), read_products(spark, root),
         read_categories(spark, root), f"{out}/totals", f"{out}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/totals")
+    return streams.read_category_totals(spark, f"{out}/totals")
 
 
 def stock_count_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Held-out check of the forecast: each product's last counted month is
-    predicted from the months before it, by the trend and by the last value;
-    one row with the number of products and both mean absolute errors."""
+    predicted from the months before it, by the median and by the last value;
+    one row with the number of products and the errors of both."""
     series = forecast.monthly_series(read_counts(spark, root), read_products(spark, root))
     return forecast.holdout_error(series)
 

@@ -28,10 +28,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,7 +113,7 @@ def _make_scanner(summaries_bc, out_names, row_number, value, value_name,
             cols = {name: batch.column(name) for name in batch.schema.names}
             if row_number:
                 start = offset + position + 1
-                cols[row_number] = pa.array(range(start, start + n), pa.int64())
+                cols[row_number] = pa.array(np.arange(start, start + n))
             if value:
                 vals = batch.column(value)
                 head = pa.array([prev[0] if prev else None], type=vals.type)
@@ -140,56 +141,18 @@ def _make_scanner(summaries_bc, out_names, row_number, value, value_name,
     return scan
 
 
-def _scan_with_window(ranged: DataFrame, summaries: dict, row_number, previous,
-                      previous_name, partition_by) -> DataFrame:
-    """The same results with JVM window functions over each bucket.
-
-    Costs one more exchange (hash on the bucket) and a sort on the position,
-    but runs no Python; the output is not globally ordered.
-    """
-    spark = ranged.sparkSession
-    carry_fields = [ranged.schema[c] for c in [previous, *partition_by]]
-    schema = T.StructType(
-        [T.StructField(BUCKET, T.IntegerType()), T.StructField("_off", T.LongType()),
-         T.StructField("_has", T.BooleanType())]
-        + [T.StructField(f"_c{i}", f.dataType) for i, f in enumerate(carry_fields)])
-    rows = [(b, off, last is not None, *(last or [None] * len(carry_fields)))
-            for b, (off, last) in summaries.items()]
-    carry = F.broadcast(spark.createDataFrame(rows, schema))
-    with_pos = ranged.withColumn(_POS, F.monotonically_increasing_id())
-    w = Window.partitionBy(BUCKET).orderBy(_POS)
-    out = with_pos.join(carry, BUCKET, "inner")
-    first = F.lag(F.col(_POS)).over(w).isNull()
-    if row_number:
-        position = F.col(_POS) - F.shiftleft(F.col(BUCKET).cast("long"), 33)
-        out = out.withColumn(row_number, F.col("_off") + position + F.lit(1))
-    prev = F.when(first, F.col("_c0")).otherwise(F.lag(previous).over(w))
-    for i, key in enumerate(partition_by, start=1):
-        same = F.when(first, F.col("_has") & F.col(f"_c{i}").eqNullSafe(F.col(key))) \
-            .otherwise(F.lag(key).over(w).eqNullSafe(F.col(key)))
-        prev = F.when(same, prev)
-    out = out.withColumn(previous_name, prev)
-    return out.drop(BUCKET, _POS, "_off", "_has",
-                    *[f"_c{i}" for i in range(len(carry_fields))])
-
-
 def scan_in_order(df: DataFrame, order_by: OrderKey, *,
                   row_number: str | None = None,
                   previous: str | None = None,
                   previous_name: str | None = None,
                   partition_by: Sequence[str] = (),
-                  buckets: int | None = None,
-                  engine: str = "arrow") -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Add a dense row number and/or the previous row's value.
 
     ``order_by`` must give a total order up to rows that are interchangeable
     (exact copies). ``previous`` names the column whose preceding value is
     wanted; with ``partition_by`` the preceding row must share those
     columns' values, otherwise the value is NULL. The first row gets NULL.
-
-    ``engine="arrow"`` (default) makes one ordered Arrow pass per bucket
-    and keeps the output globally sorted; ``engine="window"`` uses JVM
-    window functions at the price of one more exchange.
     """
     if not row_number and not previous:
         raise ValueError("ask for a row number, a previous value or both")
@@ -198,10 +161,6 @@ def scan_in_order(df: DataFrame, order_by: OrderKey, *,
     ranged = range_sorted(df, order_by, buckets)
     carry = [previous, *partition_by] if previous else []
     summaries = _bucket_summaries(ranged, carry)
-    if engine == "window" and previous:
-        return _scan_with_window(ranged, summaries, row_number, previous,
-                                 previous_name, partition_by)
-
     fields = [f for f in ranged.schema.fields]
     if row_number:
         fields.append(T.StructField(row_number, T.LongType(), False))
@@ -242,9 +201,8 @@ def sequence_rows(df: DataFrame, order_by: OrderKey, name: str = "row_number",
 def previous_value(df: DataFrame, order_by: OrderKey, value: str, name: str,
                    partition_by: Sequence[str] = (),
                    row_number: str | None = None,
-                   buckets: int | None = None,
-                   engine: str = "arrow") -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """Value of ``value`` on the row before, in ``order_by`` order."""
     return scan_in_order(df, order_by, row_number=row_number, previous=value,
                          previous_name=name, partition_by=partition_by,
-                         buckets=buckets, engine=engine)
+                         buckets=buckets)

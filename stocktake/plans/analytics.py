@@ -6,11 +6,13 @@ is reduced map-side before any shuffle; no group is ever gathered whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktake.functions.dates import month_start
-from stocktake.plans.facts import dated_counts, distinct_dated_counts
+from stocktake.functions.dates import month_label, month_start
+from stocktake.plans.facts import categorised, dated_counts, distinct_dated_counts
 
 
 def distinct_dated(counts: DataFrame) -> DataFrame:
@@ -18,6 +20,13 @@ def distinct_dated(counts: DataFrame) -> DataFrame:
     return distinct_dated_counts(counts)
 
 
+def arrival_key() -> Column:
+    """Date, then record id, as one number: unlike a struct, a number keeps
+    ``max_by`` in a hash aggregate, so records need no sort before the shuffle."""
+    day = F.unix_date("inventory_date").cast("decimal(18,0)") * F.lit(Decimal(10) ** 19)
+    return (day + F.col("record_id").cast("decimal(19,0)")).cast("decimal(38,0)")
+
+
 def latest_inventory(counts: DataFrame, products: DataFrame) -> DataFrame:
     """Latest count of each product: latest date, then largest record_id.
 
@@ -27,13 +36,12 @@ def latest_inventory(counts: DataFrame, products: DataFrame) -> DataFrame:
     the winner and need no de-duplication shuffle.
     """
     facts = dated_counts(counts)
-    latest = facts.groupBy("product_id").agg(F.max_by(
-        F.struct("inventory_date", "inventory_count", "reorder_level"),
-        F.struct("inventory_date", "record_id")).alias("last"))
+    latest = facts.groupBy("product_id").agg(*[
+        F.max_by(c, arrival_key()).alias(c) for c in ("inventory_date", "inventory_count", "reorder_level")])
     named = latest.join(products.select("product_id", "product_name"),
                         "product_id", "inner")
-    return named.select("product_id", "product_name", "last.inventory_date",
-                        "last.inventory_count", "last.reorder_level")
+    return named.select("product_id", "product_name", "inventory_date",
+                        "inventory_count", "reorder_level")
 
 
 def reorder_alerts(latest: DataFrame) -> DataFrame:
@@ -141,3 +149,70 @@ def approx_count_quantiles(counts: DataFrame, products: DataFrame,
         F.count(F.lit(1)).cast("bigint").alias("n_counts"), q.alias("q")).select(
         "category_id", "n_counts", F.col("q")[0].cast("int").alias("median_count"),
         F.col("q")[1].cast("int").alias("p90_count"))
+
+
+def monthly_latest(counts: DataFrame, products: DataFrame) -> DataFrame:
+    """(product_id, month, inventory_date, inventory_count): the latest record of
+    each known product in each month. Copies are equal and can't change it."""
+    facts = dated_counts(counts).join(products.select("product_id"), "product_id", "left_semi")
+    return facts.groupBy("product_id", month_start("inventory_date").alias("month")).agg(
+        *[F.max_by(c, arrival_key()).alias(c) for c in ("inventory_date", "inventory_count")])
+
+
+def stock_value_by_category(counts: DataFrame, products: DataFrame, categories: DataFrame,
+                            price_changes: DataFrame) -> DataFrame:
+    """Value of each month's latest counts, by category name group and month.
+
+    The price on a day is the old price of the product's next change after it, or
+    today's price if none follows. A null count or price adds nothing.
+    """
+    latest = monthly_latest(counts, products)
+    later = latest.select("product_id", "month", "inventory_date").join(price_changes, "product_id").filter(
+        F.col("changed_on") > F.col("inventory_date"))
+    following = later.groupBy("product_id", "month").agg(
+        F.min(F.struct("changed_on", "change_id", "old_price")).alias("change"))
+    priced = latest.join(following, ["product_id", "month"], "left").join(
+        products.select("product_id", "category_id", "unit_price"), "product_id")
+    price = F.when(F.col("change").isNull(), F.col("unit_price")).otherwise(F.col("change.old_price"))
+    value = F.col("inventory_count").cast("decimal(10,0)") * price
+    totals = categorised(priced.withColumn("value", value), categories).groupBy("group_name", "month").agg(F.sum("value").alias("value"))
+    return totals.select(F.col("group_name").alias("category_name"), month_label("month").alias("month_label"),
+                         F.col("value").cast("decimal(38,4)").alias("stock_value"))
+
+
+def month_end_stock(counts: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's latest count at the end of every month, from its first
+    counted month to the last month in which any product was counted.
+
+    A month's count holds until the month before the product's next one, so each
+    row is spread over those months; there is one row per product and month.
+    """
+    latest = monthly_latest(counts, products)
+    end = latest.agg(F.max("month").alias("_end"))  # one row
+    following = F.lead("month").over(Window.partitionBy("product_id").orderBy("month"))
+    spans = latest.withColumn("_next", following).crossJoin(F.broadcast(end)).withColumn(
+        "_until", F.coalesce(F.add_months("_next", -1), F.col("_end")))
+    return spans.select("product_id", F.explode(F.expr("sequence(month, _until, interval 1 month)")).alias("month_start"),
+                        "inventory_count", F.col("inventory_date").alias("counted_on"))
+
+
+def suspect_counts(records: DataFrame) -> DataFrame:
+    """Records whose count lies more than three interquartile ranges outside
+    their product's quartiles.
+
+    Quartiles are exact: the values at positions n/4 and 3n/4, rounded up, of the
+    sorted counts. They come from running totals over each product's distinct
+    counts, so equal counts are added up before any row moves.
+    """
+    values = records.groupBy("product_id", "inventory_count").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("product_id").orderBy("inventory_count")
+    ranked = values.withColumn("upto", F.sum("n").over(order)).withColumn("total", F.sum("n").over(Window.partitionBy("product_id")))
+
+    def quartile(k: int) -> Column:
+        return F.min(F.when(4 * F.col("upto") >= k * F.col("total"), F.col("inventory_count"))).cast("bigint")
+
+    limits = ranked.groupBy("product_id").agg(quartile(1).alias("q1"), quartile(3).alias("q3")).select(
+        "product_id", F.expr("q1 - 3 * (q3 - q1)").alias("low_limit"), F.expr("q3 + 3 * (q3 - q1)").alias("high_limit"))
+    return (records.join(limits, "product_id")
+            .filter("inventory_count < low_limit or inventory_count > high_limit")
+            .select("record_id", "product_id", "inventory_date", "inventory_count", "low_limit", "high_limit"))

@@ -88,7 +88,8 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
     root, fs = _fs(spark, target)
     if not fs.exists(root):
         return spark.createDataFrame([], TARGET_SCHEMA)
-    return spark.read.parquet(target).select(*TARGET_SCHEMA.names)
+    # Declared, not inferred: a wave that accepted nothing leaves no file to infer from.
+    return spark.read.schema(TARGET_SCHEMA).parquet(target)
 
 
 def decide_batches(clean: dict[int, bool], edges: list[tuple[int, int]]) -> set[int]:

@@ -8,7 +8,6 @@ from pyspark.sql import Window
 
 from stocktake.functions.dates import compact_to_date
 from stocktake.functions.names import name_key
-from stocktake.operators.joins import broadcast_if_bounded
 
 
 def dated_counts(counts: DataFrame) -> DataFrame:
@@ -92,6 +91,5 @@ def category_groups(categories: DataFrame) -> DataFrame:
 
 
 def categorised(df: DataFrame, categories: DataFrame) -> DataFrame:
-    """Inner-join rows carrying category_id to the (bounded) category list."""
-    cats = broadcast_if_bounded(category_groups(categories))
-    return df.join(cats, "category_id", "inner")
+    """Inner-join rows carrying category_id to the category list."""
+    return df.join(category_groups(categories), "category_id", "inner")

@@ -1,12 +1,10 @@
 """Next-month stock count forecast per product.
 
-Each product's monthly series is its latest non-null count in each month
-(latest date, then largest record). A least-squares line through the series
-is extended one month past the last counted month; the forecast is never
-below zero. A product counted in one month only is forecast flat. All sums
-are ordinary aggregates, so the fit runs on the executors for every product
-at once, and the per-month reduction comes first, so a product with very
-many records costs no more than one with a record a month.
+Each product's monthly series is its latest count in each month (latest date,
+then largest record); missing and negative counts are no history. The forecast is
+the median of the series: a stray count, however wild, can't tilt it. The
+per-month reduction comes first, so a product with very many records costs no
+more than one with a record a month.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.dates import month_start
+from stocktake.plans.analytics import arrival_key, latest_inventory
 from stocktake.plans.facts import dated_counts
 
 
@@ -25,47 +24,34 @@ def monthly_series(counts: DataFrame, products: DataFrame) -> DataFrame:
     so they are not removed first.
     """
     facts = (dated_counts(counts)
-             .filter(F.col("inventory_count").isNotNull())
+             .filter(F.col("inventory_count") >= 0)
              .join(products.select("product_id"), "product_id", "left_semi"))
     month = month_start("inventory_date")
     per_month = facts.groupBy("product_id", month.alias("month")).agg(
-        F.max_by("inventory_count", F.struct("inventory_date", "record_id"))
-        .alias("month_count"))
+        F.max_by("inventory_count", arrival_key()).alias("month_count"))
     index = F.year("month") * 12 + F.month("month") - 1
     return per_month.withColumn("month_index", index.cast("long"))
 
 
-def fit_trend(series: DataFrame) -> DataFrame:
-    """Least-squares slope and intercept of month_count over month_index."""
-    x = F.col("month_index").cast("double")
-    y = F.col("month_count").cast("double")
-    stats = series.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
-        F.max("month_index").alias("last_index"),
-        F.max_by("month_count", "month_index").alias("last_count"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy")
-                                - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    return stats.withColumn("slope", slope).withColumn("intercept", intercept)
+def usual_counts(series: DataFrame) -> DataFrame:
+    """Per product: months counted, last count and the median of all months.
+    The monthly series has one value a month, so exact medians stay cheap."""
+    return series.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("month_index").alias("last_index"),
+        F.max_by("month_count", "month_index").alias("last_count"),
+        F.median("month_count").alias("usual_count"))
 
 
 def forecast_next(series: DataFrame) -> DataFrame:
     """One forecast per product for the month after its last counted month."""
-    fitted = fit_trend(series)
     target = F.col("last_index") + 1
-    raw = F.col("intercept") + F.col("slope") * target.cast("double")
-    forecast = F.when(F.col("n") > 1, F.greatest(raw, F.lit(0.0))).otherwise(
-        F.col("last_count").cast("double"))
     month = F.make_date((target / 12).cast("int"), (target % 12 + 1).cast("int"),
                         F.lit(1))
-    return fitted.select(
+    return usual_counts(series).select(
         "product_id", F.col("n").cast("int").alias("months_counted"),
         F.col("last_count").cast("int").alias("last_count"),
         month.alias("forecast_month"),
-        F.round(forecast, 2).alias("forecast_count"),
-        F.round("slope", 4).alias("trend_per_month"))
+        F.round("usual_count", 2).alias("forecast_count"))
 
 
 def stock_count_forecast(counts: DataFrame, products: DataFrame) -> DataFrame:
@@ -73,27 +59,25 @@ def stock_count_forecast(counts: DataFrame, products: DataFrame) -> DataFrame:
     named = forecast_next(series).join(
         products.select("product_id", "product_name"), "product_id", "inner")
     return named.select("product_id", "product_name", "months_counted",
-                        "last_count", "forecast_month", "forecast_count",
-                        "trend_per_month")
+                        "last_count", "forecast_month", "forecast_count")
 
 
 def holdout_error(series: DataFrame) -> DataFrame:
-    """Mean absolute error of the trend forecast against the naive
-    last-value forecast, predicting each product's last month from the
-    months before it (products with at least three months)."""
+    """Mean and median absolute error of the forecast and of repeating the last
+    count, predicting each product's last month from the months before it
+    (products with at least three months)."""
     last = series.groupBy("product_id").agg(F.max("month_index").alias("_last"))
     tagged = series.join(last, "product_id")
     history = tagged.filter(F.col("month_index") < F.col("_last")).drop("_last")
     actual = tagged.filter(F.col("month_index") == F.col("_last")).select(
-        "product_id", F.col("month_count").alias("actual"),
-        F.col("month_index").alias("actual_index"))
-    fitted = fit_trend(history).filter(F.col("n") >= 2).join(actual, "product_id")
-    pred = F.greatest(F.col("intercept") + F.col("slope")
-                      * F.col("actual_index").cast("double"), F.lit(0.0))
-    return fitted.agg(
+        "product_id", F.col("month_count").alias("actual"))
+    known = usual_counts(history).filter(F.col("n") >= 2).join(actual, "product_id")
+    error = F.abs(F.col("usual_count") - F.col("actual"))
+    repeated = F.abs(F.col("last_count").cast("double") - F.col("actual"))
+    return known.agg(
         F.count(F.lit(1)).alias("products"),
-        F.avg(F.abs(pred - F.col("actual"))).alias("trend_mae"),
-        F.avg(F.abs(F.col("last_count") - F.col("actual"))).alias("last_value_mae"))
+        F.avg(error).alias("forecast_mae"), F.avg(repeated).alias("last_value_mae"),
+        F.median(error).alias("forecast_median_error"), F.median(repeated).alias("last_value_median_error"))
 
 
 def reorder_forecast_alerts(counts: DataFrame, products: DataFrame) -> DataFrame:
@@ -103,7 +87,6 @@ def reorder_forecast_alerts(counts: DataFrame, products: DataFrame) -> DataFrame
     Both sides are one row per product, so the join is between two
     product-sized tables, never the count records.
     """
-    from stocktake.plans.analytics import latest_inventory
     latest = latest_inventory(counts, products).filter(
         F.col("reorder_level").isNotNull())
     ahead = forecast_next(monthly_series(counts, products))

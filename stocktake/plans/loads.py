@@ -9,19 +9,26 @@ the target folder, so running a load again gives the same table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake import schemas
 from stocktake.operators import rules
 from stocktake.operators.ordering import sequence_rows
 from stocktake.plans import quality
-from stocktake.plans.snapshots import SNAPSHOT_EMPLOYEES, snapshot_rows
+from stocktake.plans.snapshots import snapshot_rows
 from stocktake.sources.sinks import conform, write_table
 
 MAX_LEN = schemas.MAX_NAME_LENGTH
+NOT_NULL, TOO_LONG = "not null", "max length"
+
+log = logging.getLogger(__name__)
+
+# (column, rule) -> offending rows, or groups of equal names
+Checks = dict[tuple[str, str], DataFrame]
 
 
 @dataclass
@@ -29,14 +36,14 @@ class LoadResult:
     """Outcome of one table load."""
     table_name: str
     rows: DataFrame                      # candidate rows, written or not
-    broken: dict[str, int] = field(default_factory=dict)   # rule -> violations
+    broken: dict[tuple[str, str], int] = field(default_factory=dict)   # (column, rule) -> violations
     written: bool = False
     path: str | None = None
     extra: dict = field(default_factory=dict)
 
     @property
     def broken_rules(self) -> int:
-        return sum(1 for n in self.broken.values() if n > 0)
+        return len({rule for (_, rule), n in self.broken.items() if n > 0})
 
 
 def fill_missing_date(df: DataFrame, column: str = "inventory_date",
@@ -51,23 +58,40 @@ def fill_missing_date(df: DataFrame, column: str = "inventory_date",
     return df.withColumn(column, value.cast("date"))
 
 
-def count_rules(checks: dict[str, DataFrame]) -> dict[str, int]:
-    """Number of offending rows per rule, computed in one query."""
+def count_rules(checks: Checks) -> dict[tuple[str, str], int]:
+    """Number of offending rows per column and rule, computed in one query."""
     if not checks:
         return {}
-    parts = [df.select(F.lit(name).alias("rule")) for name, df in checks.items()]
+    parts = [df.select(F.lit(i).alias("rule")) for i, df in enumerate(checks.values())]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
     found = {r["rule"]: r["n"] for r in
              union.groupBy("rule").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {name: int(found.get(name, 0)) for name in checks}
+    return {name: int(found.get(i, 0)) for i, name in enumerate(checks)}
+
+
+def broken_rules_path(target: str) -> str:
+    """Where a load into ``target`` leaves the rules it found broken."""
+    return f"{target}_broken_rules"
 
 
-def _finish(name: str, rows: DataFrame, checks: dict[str, DataFrame],
+def report_broken_rules(spark: SparkSession, result: LoadResult, target: str) -> None:
+    """Log each broken rule and write all of them beside the target; a clean
+    load leaves an empty table."""
+    broken = [(result.table_name, column, rule, n) for (column, rule), n in result.broken.items() if n]
+    for _, column, rule, n in broken:
+        log.warning("%s not loaded: %d violations of %s on %s", result.table_name, n, rule, column)
+    (spark.createDataFrame(broken, schemas.BROKEN_RULES).coalesce(1)
+     .write.mode("overwrite").parquet(broken_rules_path(target)))
+
+
+def _finish(name: str, rows: DataFrame, checks: Checks,
             target: str | None, schema) -> LoadResult:
     broken = count_rules(checks)
     result = LoadResult(name, rows, broken, path=target)
+    if target is not None:
+        report_broken_rules(rows.sparkSession, result, target)
     if target is not None and not any(broken.values()):
         write_table(conform(rows, schema), target)
         result.written = True
@@ -95,13 +119,13 @@ def load_categories(src: DataFrame, target: str | None = None,
     rows = ranked.select(F.col("_new_key").alias("category_id"),
                          "category_name", "source_key")
     checks = {
-        "not_null": rows.filter(F.col("category_name").isNull()),
-        "max_length": rules.too_long(rows, "categories", "category_name",
+        ("category_name", NOT_NULL): rows.filter(F.col("category_name").isNull()),
+        ("category_name", TOO_LONG): rules.too_long(rows, "categories", "category_name",
                                      "category_id", MAX_LEN),
-        "unique_name": rules.repeated_names(rows, "categories", "category_name"),
+        ("category_name", "ukCategories"): rules.repeated_names(rows, "categories", "category_name"),
     }
     if require_source_keys:
-        checks["source_key"] = _key_rule(rows, "category_id")
+        checks["category_id", "source key"] = _key_rule(rows, "category_id")
     return _finish("categories", rows, checks, target, schemas.CATEGORIES)
 
 
@@ -118,18 +142,18 @@ def load_products(src: DataFrame, category_keys: DataFrame,
     rows = ranked.select(F.col("_new_key").alias("product_id"), "product_name",
                          "category_id", "unit_price", "source_key")
     checks = {
-        "not_null": rows.filter(F.col("product_name").isNull()
-                                | F.col("unit_price").isNull()),
-        "max_length": rules.too_long(rows, "products", "product_name",
+        ("product_name", NOT_NULL): rows.filter(F.col("product_name").isNull()),
+        ("unit_price", NOT_NULL): rows.filter(F.col("unit_price").isNull()),
+        ("product_name", TOO_LONG): rules.too_long(rows, "products", "product_name",
                                      "product_id", MAX_LEN),
-        "unique_name": rules.repeated_names(rows, "products", "product_name"),
-        "nonnegative": rules.failing(rows, F.col("unit_price") >= 0),
-        "foreign_key": rules.missing_parents(rows, "category_id", category_keys,
+        ("product_name", "ukProducts"): rules.repeated_names(rows, "products", "product_name"),
+        ("unit_price", "ckProductUnitPriceZeroOrHigher"): rules.failing(rows, F.col("unit_price") >= 0),
+        ("category_id", "fkProductsToCategories"): rules.missing_parents(rows, "category_id", category_keys,
                                              "category_id", "product_category",
                                              "product_id"),
     }
     if require_source_keys:
-        checks["source_key"] = _key_rule(rows, "product_id")
+        checks["product_id", "source key"] = _key_rule(rows, "product_id")
     return _finish("products", rows, checks, target, schemas.PRODUCTS)
 
 
@@ -146,16 +170,14 @@ def load_employees(src: DataFrame, target: str | None = None,
     rows = ranked.select(F.col("_new_key").alias("employee_id"), "first_name",
                          "last_name", "manager_id", "source_key")
     checks = {
-        "not_null": rows.filter(F.col("first_name").isNull()
-                                | F.col("last_name").isNull()),
-        "max_length": rules.too_long(rows, "employees", "first_name",
-                                     "employee_id", MAX_LEN).unionByName(
-            rules.too_long(rows, "employees", "last_name", "employee_id", MAX_LEN)),
-        "manager_reference": rules.missing_parents(
+        **{(name, NOT_NULL): rows.filter(F.col(name).isNull()) for name in ("first_name", "last_name")},
+        **{(name, TOO_LONG): rules.too_long(rows, "employees", name, "employee_id", MAX_LEN)
+           for name in ("first_name", "last_name")},
+        ("manager_id", "fkEmployeesToEmployeesManager"): rules.missing_parents(
             rows, "manager_id", rows, "employee_id", "manager", "employee_id"),
     }
     if require_source_keys:
-        checks["source_key"] = _key_rule(rows, "employee_id")
+        checks["employee_id", "source key"] = _key_rule(rows, "employee_id")
     return _finish("employees", rows, checks, target, schemas.EMPLOYEES)
 
 
@@ -171,17 +193,14 @@ def load_inventory_snapshots(products: DataFrame, employees: DataFrame,
                           "reorder_level", "inventory_count"], "inventory_id")
     rows = rows.select("inventory_id", "inventory_date", "employee_id",
                        "product_id", "reorder_level", "inventory_count")
-    spark = products.sparkSession
-    needed = spark.createDataFrame([(e,) for e in SNAPSHOT_EMPLOYEES],
-                                   "employee_id bigint")
     checks = {
-        "not_null": rows.filter(F.col("inventory_count").isNull()),
-        "nonnegative": rules.failing(rows, F.col("inventory_count") >= 0),
-        "foreign_key": rules.missing_parents(rows, "product_id", products,
+        ("inventory_count", NOT_NULL): rows.filter(F.col("inventory_count").isNull()),
+        ("inventory_count", "ckInventoryCountZeroOrHigher"): rules.failing(rows, F.col("inventory_count") >= 0),
+        ("product_id", "fkInventoriesToProducts"): rules.missing_parents(rows, "product_id", products,
                                              "product_id", "inventory_product",
                                              "inventory_id"),
-        "employee_reference": needed.join(employees.select("employee_id"),
-                                          "employee_id", "left_anti"),
+        ("employee_id", "fkInventoriesToEmployees"): rules.missing_parents(
+            rows, "employee_id", employees, "employee_id", "inventory_employee", "inventory_id"),
     }
     return _finish("inventories", rows, checks, target,
                    schemas.SNAPSHOT_INVENTORIES)

@@ -87,40 +87,41 @@ def category_inventory_detail(counts: DataFrame, products: DataFrame,
                         "inventory_count", "product_id")
 
 
-def category_totals(facts: DataFrame, products: DataFrame,
-                    categories: DataFrame, limit: int | None = None) -> DataFrame:
-    """Sum of counts by category name group and exact date.
-
-    ``facts`` carries product_id, inventory_date and inventory_count. Counts
-    are summed per product and date before the product join: map-side
-    partial aggregation collapses a hot product's many rows, so the join
-    and the later shuffles carry one row per product and date. Then per
-    category and date, then per name group and date. Two dates in one month
-    give two rows with the same label. Sums are 64-bit; NULL counts are
-    ignored and an all-NULL group sums to NULL.
+def grouped_counts(facts: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """(group_name, inventory_date, category_count): counts summed by category
+    name group and exact date.
+
+    ``facts`` carries product_id, inventory_date and inventory_count. Products
+    get their group first, so the facts are joined once and grouped once, with
+    partial sums before the shuffle. Sums are 64-bit; NULL counts are ignored and
+    an all-NULL group sums to NULL.
     """
-    per_product = (facts.groupBy("product_id", "inventory_date")
-                   .agg(F.sum("inventory_count").alias("category_count")))
-    per_category = (per_product
-                    .join(products.select("product_id", "category_id"),
-                          "product_id", "inner")
-                    .groupBy("category_id", "inventory_date")
-                    .agg(F.sum("category_count").alias("category_count")))
-    grouped = (categorised(per_category, categories)
-               .groupBy("group_name", "inventory_date")
-               .agg(F.sum("category_count").alias("category_count")))
-    ordered = grouped.orderBy(name_key("group_name"), "inventory_date")
-    if limit is not None:
-        ordered = ordered.limit(limit)
-    return ordered.select(F.col("group_name").alias("category_name"),
-                          month_label("inventory_date").alias("month_label"),
-                          F.col("category_count").cast("bigint"),
-                          "inventory_date")
+    groups = categorised(products.select("product_id", "category_id"), categories).select("product_id", "group_name")
+    return (facts.join(groups, "product_id", "inner").groupBy("group_name", "inventory_date")
+            .agg(F.sum("inventory_count").cast("bigint").alias("category_count")))
+
+
+def category_totals(facts: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Total stock by category and date, in category and date order. Two dates in
+    one month give two rows with the same label."""
+    totals = grouped_counts(facts, products, categories)
+    return _labelled(totals.orderBy(name_key("group_name"), "inventory_date"))
+
+
+def _labelled(totals: DataFrame) -> DataFrame:
+    return totals.select(F.col("group_name").alias("category_name"),
+                         month_label("inventory_date").alias("month_label"),
+                         "category_count")
 
 
 def category_inventory(counts: DataFrame, products: DataFrame,
                        categories: DataFrame, limit: int | None = None) -> DataFrame:
-    """Total stock by category and count date, labelled by month."""
+    """Total stock by category and count date, labelled by month; with ``limit``,
+    the first rows in report order, cut by dense row numbers."""
     facts = dated_counts(counts).select("product_id", "inventory_date",
                                         "inventory_count")
-    return category_totals(facts, products, categories, limit).drop("inventory_date")
+    if limit is None:
+        return category_totals(facts, products, categories)
+    ordered = sequence_rows(grouped_counts(facts, products, categories),
+                            [name_key("group_name"), F.col("inventory_date")], "report_row")
+    return _labelled(ordered.filter(F.col("report_row") <= limit))

@@ -35,7 +35,23 @@ INVENTORY_COUNTS = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+PRICE_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("changed_on", T.DateType()),
+    T.StructField("old_price", T.DecimalType(19, 4)),
+])
+
+# Rules that kept a load from writing its table.
+BROKEN_RULES = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("rule_name", T.StringType()),
+    T.StructField("violations", T.LongType()),
+])
+
 SOURCES = {
+    "src_price_changes": PRICE_CHANGES,
     "src_categories": SRC_CATEGORIES,
     "src_products": SRC_PRODUCTS,
     "src_employees": SRC_EMPLOYEES,

@@ -34,5 +34,9 @@ def read_employees(spark: SparkSession, root: str) -> DataFrame:
     return read_source(spark, root, "src_employees")
 
 
+def read_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return read_source(spark, root, "src_price_changes")
+
+
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
     return read_source(spark, root, "inventory_counts")

@@ -1,11 +1,10 @@
-"""Trend forecast against a per-product least-squares fit with numpy."""
+"""Median forecast against known series."""
 
 import datetime as dt
 import random
+import statistics
 from decimal import Decimal
 
-import numpy as np
-
 from stocktake import jobs
 from stocktake.plans.forecast import holdout_error, monthly_series
 from stocktake.sources.tables import read_counts, read_products
@@ -28,32 +27,35 @@ def _feed(spark, scratch):
     return write_sources(spark, scratch, [], products, [(5, "A", "B", None)], counts), counts
 
 
-def test_forecast_matches_numpy_fit(spark, scratch):
+def test_forecast_is_the_median_month(spark, scratch):
     root, counts = _feed(spark, scratch)
     series = {}
     for rec in counts:
         d = dt.datetime.strptime(rec[2], "%Y%m%d").date()
-        key = (rec[4], d.year * 12 + d.month - 1)
         # latest count of the month wins (the 15th, larger record id)
-        series[key] = rec[5]
+        series[rec[4], d.year * 12 + d.month - 1] = rec[5]
     got = {r.product_id: r for r in jobs.stock_count_forecast(spark, root).collect()}
     for product in {k[0] for k in series}:
-        xs = sorted(m for p, m in series if p == product)
-        ys = [series[(product, m)] for m in xs]
-        if len(xs) == 1:
-            expected = ys[0]
-        else:
-            slope, intercept = np.polyfit(xs, ys, 1)
-            expected = max(0.0, intercept + slope * (xs[-1] + 1))
-        assert abs(got[product].forecast_count - expected) < 0.01
-        assert got[product].months_counted == len(xs)
+        values = [v for (p, _), v in series.items() if p == product]
+        assert got[product].forecast_count == round(statistics.median(values), 2)
+        assert got[product].months_counted == len(values)
+
+
+def test_holdout_error_of_known_series(spark, scratch):
+    # Made up: product 1 has a wild and a negative count, product 2 too few months.
+    values = {1: [10, 12, 2_147_483_647, 14, -5, 13], 2: [1, 2]}
+    counts = [count_row(10 * p + m, 1, f"2017{m + 1:02d}01", 5, p, v) for p, vs in values.items() for m, v in enumerate(vs)]
+    products = [(p, f"P{p}", None, Decimal("1"), 1, 5) for p in values]
+    root = write_sources(spark, scratch, [], products, [(5, "A", "B", None)], counts)
+    row = holdout_error(monthly_series(read_counts(spark, root), read_products(spark, root))).first()
+    # History 10, 12, 2147483647, 14: median 13, last 14; the last month has 13.
+    assert tuple(row) == (1, 0.0, 1.0, 0.0, 1.0)
 
 
-def test_holdout_error_is_reported(spark, scratch):
-    root, _ = _feed(spark, scratch)
-    series = monthly_series(read_counts(spark, root), read_products(spark, root))
-    row = holdout_error(series).first()
-    assert row.products >= 1 and row.trend_mae >= 0
+def test_forecast_beats_repeating_the_last_count(spark, data_dir):
+    row = jobs.stock_count_forecast_accuracy(spark, f"{data_dir}/sf0.01").first()
+    assert row.forecast_mae < row.last_value_mae
+    assert row.forecast_median_error < row.last_value_median_error
 
 
 def test_reorder_forecast_alerts_follow_the_two_jobs(spark, small_dir):

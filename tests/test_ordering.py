@@ -23,13 +23,11 @@ def _rows(n=3000, seed=7):
     return out
 
 
-@pytest.mark.parametrize("buckets,engine", [(1, "arrow"), (3, "arrow"), (16, "arrow"),
-                                            (3, "window"), (16, "window")])
-def test_global_previous_matches_single_window(spark, buckets, engine):
+@pytest.mark.parametrize("buckets", [1, 3, 16])
+def test_global_previous_matches_single_window(spark, buckets):
     df = spark.createDataFrame(_rows(), "name string, g int, rid long, v int, p int")
     order = [name_key("name"), F.col("g"), F.col("rid")]
-    got = previous_value(df, order, "v", "prev", row_number="rn", buckets=buckets,
-                         engine=engine)
+    got = previous_value(df, order, "v", "prev", row_number="rn", buckets=buckets)
     w = Window.orderBy(*order)
     exp = df.select(F.row_number().over(w).alias("rn"), "rid",
                     F.lag("v").over(w).alias("prev"))
@@ -37,11 +35,11 @@ def test_global_previous_matches_single_window(spark, buckets, engine):
         Counter(map(tuple, exp.collect()))
 
 
-@pytest.mark.parametrize("buckets,engine", [(2, "arrow"), (9, "arrow"), (9, "window")])
-def test_grouped_previous_matches_partitioned_window(spark, buckets, engine):
+@pytest.mark.parametrize("buckets", [2, 9])
+def test_grouped_previous_matches_partitioned_window(spark, buckets):
     df = spark.createDataFrame(_rows(), "name string, g int, rid long, v int, p int")
     got = previous_value(df, ["p", "rid"], "v", "prev", partition_by=["p"],
-                         buckets=buckets, engine=engine)
+                         buckets=buckets)
     exp = df.select("rid", F.lag("v").over(Window.partitionBy("p").orderBy("rid")).alias("prev"))
     assert Counter(map(tuple, got.select("rid", "prev").collect())) == \
         Counter(map(tuple, exp.collect()))

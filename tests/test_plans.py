@@ -21,7 +21,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "received_at" not in plan and "batch_id" not in plan
 
 
-def test_category_totals_aggregate_before_the_product_join(spark, small_dir):
+def test_category_totals_group_once(spark, small_dir):
     plan = jobs.category_inventory(spark, small_dir)._jdf.queryExecution() \
         .optimizedPlan().toString()
-    assert plan.count("Aggregate") >= 3
+    assert plan.count("Aggregate [") == 1 and "Limit" not in plan
+
+
+def test_latest_inventory_needs_no_sort_before_its_shuffle(spark, small_dir):
+    assert "SortAggregate" not in _plan(jobs.latest_inventory(spark, small_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stocktake import jobs, schemas
-from stocktake.sources.tables import read_employees, read_products
+from stocktake.sources.tables import read_categories, read_employees, read_products
 from stocktake.streaming import counts as streams
 from tests.helpers import count_row, write_sources
 
@@ -119,3 +119,25 @@ def test_compacted_indicators_equal_the_newest_versions(spark, scratch):
     # two versions of record 3 exist; the compacted table holds one
     assert spark.read.parquet(out + "/kpi").filter("record_id = 3").count() == 2
     assert compacted.filter("record_id = 3").count() == 1
+
+
+def test_category_stream_counts_late_records_over_restarts(spark, scratch):
+    root = _setup(spark, scratch)
+    feed, out = scratch + "/feed", scratch + "/out"
+    late = [count_row(7, 3, "20170101", 5, 1, 40, received=T0 - dt.timedelta(days=31)),
+            count_row(1, 1, "20170101", 5, 1, 10, received=T0)]   # copy
+    files = [*_arrivals(), late]
+    for upto in (1, 2, 3):
+        _drip(spark, feed, files[:upto])
+        streams.category_totals_stream(
+            streams.count_stream(spark, feed + "/*"), read_products(spark, root),
+            read_categories(spark, root), out + "/totals", out + "/_ckpt").awaitTermination()
+    totals = {str(r.inventory_date): r.category_count for r in streams.read_category_totals(spark, out + "/totals").collect()}
+    assert totals == {"2017-01-01": 70, "2017-02-01": 4, "2017-03-01": 30}
+
+
+def test_streams_without_usable_records_give_no_rows(spark, scratch):
+    root = write_sources(spark, scratch + "/src", [(1, "Fruit")], [(1, "Apple", 1, Decimal("1"), 1, 5)],
+                         [(5, "A", "B", None)], [count_row(1, 1, "bad", 5, 1, 10), count_row(2, 1, None, 5, 1, 10)])
+    assert jobs.stream_inventory_kpi(spark, root, target=scratch + "/kpi").count() == 0
+    assert jobs.stream_category_inventory(spark, root, target=scratch + "/totals").count() == 0
