@@ -10,8 +10,8 @@
    goes when the posterior probability of reaching the similarity, given the
    places that agree, is below ``miss``. Survivors are confirmed on the full
    shingle sets.
-4. Buckets that still hold several unlinked groups are compared member by
-   member, in blocks, between those groups only.
+4. Where the members around a leader still form several components, they are
+   compared in blocks, between those components only.
 
 A pair of exactly the similarity 0.8 shares no bucket with a probability of
 5e-8 at the default bands.
@@ -34,7 +34,7 @@ from stocktake.llm.shingles import WordHasher, shingle_sets
 BANDS, BAND_ROWS = 32, 4
 PLACES = BANDS * BAND_ROWS
 BATCH = 32
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1024
 
 
 def _sign(width: int):
@@ -115,8 +115,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
                        shingle_sets(batch.column("text_b"), width, hasher), strict=True)
             linked = []
             for left, right in both:
-                common = len(np.intersect1d(left, right, assume_unique=True))
-                linked.append(100 * common >= percent * (len(left) + len(right) - common))
+                linked.append(_similar(left, right, percent))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     pairs = stored(pairs, "candidate-pairs")
@@ -127,27 +126,35 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return stored(sides.select("a", "b", "text_a", "text_b").mapInArrow(confirm, pairs.schema).distinct(), "similar-pairs")
 
 
-def _across(members: DataFrame, least: list[int]) -> DataFrame:
-    """Promising pairs between the unlinked groups of each bucket.
+def _similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * common >= percent * (len(left) + len(right) - common)
 
-    ``members`` has key, size, leader, id, component and sign. A large bucket is
-    cut into blocks, and each pair of blocks is a group of its own.
+
+def _across(members: DataFrame, least: list[int], width: int, percent: int) -> DataFrame:
+    """Links between the unlinked components around each leader, as few as join them.
+
+    ``members`` has leader, size, id, component, sign and text. A large group is
+    cut into blocks, and each pair of blocks is a task's group of its own. Pairs
+    that signatures leave over are confirmed on the full sets at once; after a
+    link both components count as one, so their other pairs need no test.
     """
     def compare(table: pa.Table) -> pa.Table:
-        ids, groups, leaders = (table.column(c).to_numpy() for c in ("id", "component", "leader"))
-        blocks = table.column("block").to_numpy()
-        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
-        signs = _signs(table.column("sign"))
-        found = []
-        right = np.flatnonzero(blocks == high)
-        for x in np.flatnonzero(blocks == low):
-            other = right[(groups[right] != groups[x]) & (ids[right] != leaders[x])]
+        ids, component, blocks = (table.column(c).to_numpy().copy() for c in ("id", "component", "block"))
+        leader, low, high = (table.column(c)[0].as_py() for c in ("leader", "low", "high"))
+        signs, sets, found = _signs(table.column("sign")), [], []
+        right = np.flatnonzero((blocks == high) & (ids != leader))
+        for x in np.flatnonzero((blocks == low) & (ids != leader)):
+            other = right[component[right] != component[x]]
             if low == high:
                 other = other[ids[other] > ids[x]]
-            if ids[x] == leaders[x] or not len(other):
+            if not len(other):
                 continue
             for y in other[_promising(np.broadcast_to(signs[x], (len(other), PLACES)), signs[other], least)]:
-                found.append((min(ids[x], ids[y]), max(ids[x], ids[y])))
+                sets = sets or list(shingle_sets(table.column("text").combine_chunks(), width, WordHasher()))
+                if component[x] != component[y] and _similar(sets[x], sets[y], percent):
+                    component[component == component[y]] = component[x]
+                    found.append((ids[x], ids[y]))
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -156,7 +163,7 @@ def _across(members: DataFrame, least: list[int]) -> DataFrame:
                .withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
                .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
                .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    return gridded.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    return gridded.groupBy("leader", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -187,12 +194,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = _confirmed(_likely(stars, classes, least), texts, width, percent)
     linked = components(links)
 
-    placed = (crowded.join(linked, crowded["id"] == linked["node"], "left")
-              .select("key", "size", "leader", "id", F.coalesce("component", "id").alias("component")))
-    split = (placed.filter("size > 2").groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .filter("x <> y").select("key"))
-    members = placed.join(split, "key", "left_semi").join(classes.select("id", "sign"), "id")
-    more = _confirmed(_across(members, least), texts, width, percent)
+    around = (crowded.select("leader", "id").distinct().join(linked, F.col("id") == F.col("node"), "left")
+              .select("leader", "id", F.coalesce("component", "id").alias("component")))
+    split = (around.groupBy("leader").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
+             .filter("size > 2 and x <> y").select("leader", "size"))
+    open_members = stored(around.join(split, "leader"), "open-groups")
+    needed = stored(open_members.select("id").distinct(), "open-ids")
+    details = stored(classes.select("id", "sign").join(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]), "id"), "open-texts")
+    more = _across(open_members.join(details, "id"), least, width, percent)
     linked = components(more.unionByName(linked.select(F.col("component").alias("a"), F.col("node").alias("b"))))
 
     known = (classes.select("print", F.col("id").alias("node")).join(linked, "node", "left")
