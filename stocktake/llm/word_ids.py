@@ -3,12 +3,14 @@
 The tokenizer this serves (word-end BPE over lower-cased words) never merges
 across white space, so a text's ids are those of its blank-separated words in
 order. Words repeat, hence the memo; a word it lacks goes to the ``tokenizers``
-library, which also handles its special tokens, accents and letter case.
+library.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,9 +34,44 @@ def quiet_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-    return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+def _visible_bytes() -> dict[int, int]:
+    """Byte-level BPE writes each byte as a visible character: itself where it is
+    one, else the next from code point 256 on."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: 256 + k for k, b in enumerate(hidden)}
+
+
+# Words of Latin letters, digits and signs: lower-casing and splitting them is plain.
+_PLAIN = re.compile(r"[!-~\xa1-\xff]+")
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|[0-9\xb2\xb3\xb9\xbc-\xbe]|"
+                     r"[^a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff0-9\xb2\xb3\xb9\xbc-\xbe]+")
+_BYTES = _visible_bytes()
+
+
+def encode_words(tokenizer: Tokenizer, words: list[str], pieces: dict[str, bytes] | None = None) -> list[bytes]:
+    """The ids of each word. Plain words go to the library's BPE model piece by
+    piece, and ``pieces`` remembers those: most new words are known ones with
+    another comma or capital. All other words pass through the whole tokenizer."""
+    pieces = {} if pieces is None else pieces
+    tokenize, out, others = tokenizer.model.tokenize, [], []
+    for place, word in enumerate(words):
+        if "<|" in word or not _PLAIN.fullmatch(word):
+            others.append(place)
+            out.append(b"")
+            continue
+        ids = b""
+        for piece in _PIECES.findall(word.lower()):
+            known = pieces.get(piece)
+            if known is None:
+                known = array("I", [t.id for t in tokenize(piece.encode().decode("latin-1").translate(_BYTES))]).tobytes()
+                pieces[piece] = known
+            ids += known
+        out.append(ids)
+    found = tokenizer.encode_batch_fast([words[place] for place in others], add_special_tokens=False)
+    for place, encoding in zip(others, found, strict=True):
+        out[place] = np.array(encoding.ids, dtype="<u4").tobytes()
+    return out
 
 
 class TextEncoder:
@@ -47,13 +84,16 @@ class TextEncoder:
                  lexicon: Callable[[list[str]], list[bytes | None]] | None = None):
         self.tokenizer, self.lexicon = tokenizer, lexicon
         self.memo: dict[str, bytes] = {"": b""}
+        self.pieces: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         known = {}
         if self.lexicon:
             known = {w: ids for w, ids in zip(words, self.lexicon(words), strict=True) if ids is not None}
             words = [w for w in words if w not in known]
-        known.update(zip(words, encode_words(self.tokenizer, words), strict=True))
+        if len(self.pieces) > MEMO_WORDS:
+            self.pieces = {}
+        known.update(zip(words, encode_words(self.tokenizer, words, self.pieces), strict=True))
         return known
 
     def _encode(self, texts: list[str]) -> list[bytes]:
