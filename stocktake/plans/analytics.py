@@ -188,10 +188,10 @@ def month_end_stock(counts: DataFrame, products: DataFrame) -> DataFrame:
     row is spread over those months; there is one row per product and month.
     """
     latest = monthly_latest(counts, products)
-    end = latest.agg(F.max("month").alias("_end"))  # one row
+    end = latest.agg(F.max("month")).first()[0]
     following = F.lead("month").over(Window.partitionBy("product_id").orderBy("month"))
-    spans = latest.withColumn("_next", following).crossJoin(F.broadcast(end)).withColumn(
-        "_until", F.coalesce(F.add_months("_next", -1), F.col("_end")))
+    spans = latest.withColumn("_next", following).withColumn(
+        "_until", F.coalesce(F.add_months("_next", -1), F.lit(end).cast("date")))
     return spans.select("product_id", F.explode(F.expr("sequence(month, _until, interval 1 month)")).alias("month_start"),
                         "inventory_count", F.col("inventory_date").alias("counted_on"))
 
