@@ -78,11 +78,12 @@ class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     ``lexicon`` may supply the ids of words it knows, with None for others.
+    ``memo_words`` bounds the words whose ids are remembered.
     """
 
-    def __init__(self, tokenizer: Tokenizer,
-                 lexicon: Callable[[list[str]], list[bytes | None]] | None = None):
-        self.tokenizer, self.lexicon = tokenizer, lexicon
+    def __init__(self, tokenizer: Tokenizer, lexicon: Callable[[list[str]], list[bytes | None]] | None = None,
+                 memo_words: int = MEMO_WORDS):
+        self.tokenizer, self.lexicon, self.memo_words = tokenizer, lexicon, memo_words
         self.memo: dict[str, bytes] = {"": b""}
         self.pieces: dict[str, bytes] = {}
 
@@ -91,7 +92,7 @@ class TextEncoder:
         if self.lexicon:
             known = {w: ids for w, ids in zip(words, self.lexicon(words), strict=True) if ids is not None}
             words = [w for w in words if w not in known]
-        if len(self.pieces) > MEMO_WORDS:
+        if len(self.pieces) > self.memo_words:
             self.pieces = {}
         known.update(zip(words, encode_words(self.tokenizer, words, self.pieces), strict=True))
         return known
@@ -102,7 +103,7 @@ class TextEncoder:
         long = {}
         if new:
             learnt = self._learn(list(new))
-            if len(self.memo) + len(learnt) > MEMO_WORDS:
+            if len(self.memo) + len(learnt) > self.memo_words:
                 keep = set().union(*split)
                 self.memo = {w: ids for w, ids in self.memo.items() if w in keep or not w}
             long = {w: ids for w, ids in learnt.items() if len(w) > MEMO_WORD_CHARS}
