@@ -553,12 +553,32 @@ def month_end_stock(spark: SparkSession, root: str) -> DataFrame:
     return analytics.month_end_stock(read_counts(spark, root), read_products(spark, root))
 
 
+def _accepted(src: quality.Sources) -> DataFrame:
+    """Count records that break no rule, each once, with their dates parsed."""
+    flagged = quality.flag_records(src.counts, src.products, src.employees)
+    return flagged.filter(F.size("failed_rules") == 0).select(
+        "record_id", "product_id", F.col("valid_date").alias("inventory_date"), "inventory_count")
+
+
 def suspect_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts far outside their product's usual range, for a recount."""
+    return analytics.suspect_counts(_accepted(sources(spark, root)))
+
+
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's stock on the books against its latest count, with the value of the difference."""
+    return analytics.stock_reconciliation(read_counts(spark, root), read_products(spark, root))
+
+
+def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a product was out of stock, from the first zero count to the count that found it back."""
+    return analytics.stockout_periods(_accepted(sources(spark, root)))
+
+
+def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Products in classes A, B and C by the value of the units they used up."""
     src = sources(spark, root)
-    flagged = quality.flag_records(src.counts, src.products, src.employees)
-    return analytics.suspect_counts(flagged.filter(F.size("failed_rules") == 0).select(
-        "record_id", "product_id", F.col("valid_date").alias("inventory_date"), "inventory_count"))
+    return analytics.product_abc_classes(_accepted(src), src.products)
 
 
 def inventory_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -206,3 +206,19 @@ def previous_value(df: DataFrame, order_by: OrderKey, value: str, name: str,
     return scan_in_order(df, order_by, row_number=row_number, previous=value,
                          previous_name=name, partition_by=partition_by,
                          buckets=buckets)
+
+
+def running_total(df: DataFrame, order_by: OrderKey, value: str, name: str,
+                  buckets: int | None = None) -> DataFrame:
+    """Sum of ``value`` over all rows before, in ``order_by`` order; 0 at first.
+
+    Buckets are summed first, so only the table of bucket sums, one row per
+    bucket, goes through one task.
+    """
+    ranged = range_sorted(df, order_by, buckets)
+    start = (Window.unboundedPreceding, -1)
+    before = F.sum("_sum").over(Window.orderBy(BUCKET).rowsBetween(*start))
+    sums = ranged.groupBy(BUCKET).agg(F.sum(value).alias("_sum")).select(BUCKET, F.coalesce(before, F.lit(0)).alias("_before"))
+    within = F.sum(value).over(Window.partitionBy(BUCKET).orderBy(*order_by).rowsBetween(*start))
+    totals = ranged.withColumn(name, F.coalesce(within, F.lit(0))).join(sums, BUCKET)
+    return totals.withColumn(name, F.col(name) + F.col("_before")).drop(BUCKET, "_before")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.dates import month_label, month_start
+from stocktake.operators.ordering import previous_value, running_total
 from stocktake.plans.facts import categorised, dated_counts, distinct_dated_counts
 
 
@@ -216,3 +217,51 @@ def suspect_counts(records: DataFrame) -> DataFrame:
     return (records.join(limits, "product_id")
             .filter("inventory_count < low_limit or inventory_count > high_limit")
             .select("record_id", "product_id", "inventory_date", "inventory_count", "low_limit", "high_limit"))
+
+
+def stock_reconciliation(counts: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product's stock on the books beside its latest count, with the
+    difference in units and at today's price. Null where a value is missing."""
+    latest = dated_counts(counts).groupBy("product_id").agg(
+        F.max_by("inventory_date", arrival_key()).alias("counted_on"),
+        F.max_by("inventory_count", arrival_key()).alias("counted_units"))
+    difference = F.col("counted_units").cast("bigint") - F.col("units_in_stock")
+    return (products.join(latest, "product_id", "left")
+            .withColumn("difference", difference)
+            .select("product_id", "product_name", F.col("units_in_stock").alias("book_units"), "counted_on", "counted_units", "difference",
+                    (F.col("difference").cast("decimal(11,0)") * F.col("unit_price")).cast("decimal(38,4)").alias("difference_value")))
+
+
+def stockout_periods(records: DataFrame) -> DataFrame:
+    """Periods in which a product was out of stock: from the first date counted
+    zero to the next date counted above it, null if none follows.
+
+    A date's count is that of its largest record_id. Records are reduced to one
+    row per product and date first, so a product's window holds its days at most.
+    """
+    daily = records.groupBy("product_id", "inventory_date").agg(F.max_by("inventory_count", "record_id").alias("units"))
+    order = Window.partitionBy("product_id").orderBy("inventory_date")
+    out = F.col("units") == 0
+    turns = daily.select("product_id", "inventory_date", out.alias("out"), F.lag(out).over(order).alias("was_out")).filter(
+        ~F.col("out").eqNullSafe(F.col("was_out")))
+    return turns.withColumn("back_on", F.lead("inventory_date").over(order)).filter("out").select(
+        "product_id", F.col("inventory_date").alias("out_from"), "back_on")
+
+
+def product_abc_classes(records: DataFrame, products: DataFrame) -> DataFrame:
+    """Products by the value of the units they used up: those that make up the
+    first 80% of it are A, the next 15% B, the rest C.
+
+    Units used are all decreases from one record to the next. Previous counts and
+    the running total over all products come from range-partitioned scans, so
+    neither a busy product nor the ranking lands in one task.
+    """
+    scanned = previous_value(records, ["product_id", "inventory_date", "record_id"], "inventory_count", "_previous", partition_by=["product_id"])
+    decrease = F.greatest(F.col("_previous").cast("bigint") - F.col("inventory_count"), F.lit(0))
+    used = scanned.groupBy("product_id").agg(F.coalesce(F.sum(decrease), F.lit(0)).alias("units_used"))
+    valued = used.join(products.filter("unit_price >= 0").select("product_id", "unit_price"), "product_id").select(
+        "product_id", "units_used", (F.col("units_used").cast("decimal(19,0)") * F.col("unit_price")).cast("decimal(38,4)").alias("usage_value"))
+    ranked = running_total(valued, [F.desc("usage_value"), F.col("product_id")], "usage_value", "_earlier").checkpoint()
+    total = F.lit(ranked.agg(F.sum("usage_value")).first()[0])
+    grade = F.when(F.col("_earlier") * 5 < total * 4, "A").when(F.col("_earlier") * 20 < total * 19, "B").otherwise("C")
+    return ranked.select("product_id", "units_used", "usage_value", grade.alias("abc_class"))
