@@ -1,4 +1,4 @@
-"""Stock value, month-end stock and suspect counts with rows written by hand.
+"""Stock value, stockouts, usage classes and other stock jobs with rows written by hand.
 
 All rows are made up.
 """
@@ -49,3 +49,27 @@ def test_suspect_counts_lie_outside_exact_quartiles(spark, scratch):
     wild = [*counts, count_row(99, 1, "20170101", 5, 1, 27)]
     # With 12 counts, positions 3 and 9 still give 10 and 14.
     assert [(r.record_id, r.low_limit, r.high_limit) for r in jobs.suspect_counts(spark, _write(spark, scratch + "/2", wild)).collect()] == [(99, -2, 26)]
+
+
+def test_reconciliation_compares_books_with_the_latest_count(spark, scratch):
+    counts = [count_row(1, 1, "20170131", 5, 1, 9), count_row(2, 1, "20170131", 5, 1, 3), count_row(2, 1, "20170131", 5, 1, 3),
+              count_row(3, 1, "2017-02-01", 5, 1, 7), count_row(4, 1, "20170105", 5, 2, 6), count_row(5, 1, "20170106", 5, 2, None)]
+    got = {r.product_id: tuple(r)[2:] for r in jobs.stock_reconciliation(spark, _write(spark, scratch, counts)).collect()}
+    assert got == {1: (1, dt.date(2017, 1, 31), 3, 2, Decimal("10")), 2: (1, dt.date(2017, 1, 6), None, None, None), 3: (1, None, None, None, None)}
+
+
+def test_stockouts_run_from_the_first_zero_to_the_next_stock(spark, scratch):
+    days = [("20170101", 0), ("20170102", 0), ("20170105", 4), ("20170107", 0), ("20170107", 2), ("20170109", 0), ("20170110", -1), ("20170111", 0)]
+    counts = [count_row(i, 1, day, 5, 1, n) for i, (day, n) in enumerate(days)] + [count_row(90, 1, "20170101", 5, 2, 3)]
+    got = sorted((r.product_id, r.out_from.day, r.back_on and r.back_on.day) for r in jobs.stockout_periods(spark, _write(spark, scratch, counts)).collect())
+    assert got == [(1, 1, 5), (1, 9, None)]
+
+
+def test_usage_classes_split_at_80_and_95_percent(spark, scratch):
+    # Units used: 16 at 5 dollars are 80, 8 at 2.5 dollars are 20; the nut has no price.
+    counts = [count_row(i, 1, "20170101", 5, 1, n) for i, n in enumerate([10, 4, 9, 12, 2])]
+    counts += [count_row(10 + i, 1, f"2017010{i + 1}", 5, 2, n) for i, n in enumerate([8, 0])] + [count_row(20, 1, "20170101", 5, 3, 7)]
+    got = {r.product_id: (r.units_used, r.usage_value, r.abc_class) for r in jobs.product_abc_classes(spark, _write(spark, scratch, counts)).collect()}
+    assert got == {1: (16, Decimal("80"), "A"), 2: (8, Decimal("20"), "B")}
+    idle = [count_row(1, 1, "20170101", 5, 1, 1), count_row(2, 1, "20170101", 5, 2, 1)]
+    assert {r.abc_class for r in jobs.product_abc_classes(spark, _write(spark, scratch + "/2", idle)).collect()} == {"C"}
