@@ -16,6 +16,7 @@ from stocktake.llm.language_id import predict_language, train_language_model
 from stocktake.llm.line_frequency import drop_site_lines, html_lines, url_host
 from stocktake.llm.near_duplicates import near_duplicates
 from stocktake.llm.private_terms import find_private_spans
+from stocktake.llm.shared import stored
 from stocktake.llm.source_mix import mix_sources
 from stocktake.llm.tile_neighbours import nearest_neighbours
 from stocktake.llm.token_store import read_documents, write_tokens
@@ -74,7 +75,8 @@ def top_products(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The text of every web page without the lines its host repeats."""
     pages = _table(spark, root, "pages").select("page_id", url_host(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
-    return drop_site_lines(pages, "host", dropped="n_dropped")
+    # The texts are needed to count lines and to drop them; markup is parsed once.
+    return drop_site_lines(stored(pages, "page-texts"), "host", dropped="n_dropped")
 
 
 def formatted_chats(turns: DataFrame) -> DataFrame:
