@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.llm.shared import small_batches
+
 FEATURES = 1 << 15
 SAMPLE_DOCS = 3000
 UNKNOWN = "und"
-_SLICE_CHARS = 1 << 20
+_SLICE_CHARS = 1 << 17
 
 
 class Grams:
@@ -134,7 +136,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
 
     def frequencies(batches):
         grams, total, texts = Grams(), np.zeros(FEATURES, dtype=np.int64), 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for places, _ in grams.counts(batch.column(0).to_pylist()):
                 total[places] += 1
                 texts += 1
@@ -155,7 +157,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
 
     def features(batches):
         grams = Grams()
-        for batch in batches:
+        for batch in small_batches(batches):
             found = list(grams.counts(batch.column(0).to_pylist()))
             yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.list_(pa.int64())),
                                               pa.array([c for _, c in found], pa.list_(pa.int64())), batch.column(1)],
@@ -187,7 +189,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text_col: str
 
     def predict(batches):
         model, grams = LanguageModel(**shared.value) if shared.value else None, Grams()
-        for batch in batches:
+        for batch in small_batches(batches):
             labels, scores = [], []
             for places, counts in grams.counts(batch.column(batch.num_columns - 1).to_pylist()):
                 chances = model.probabilities(places, counts) if model and len(places) else None

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.llm.shared import stored
+from stocktake.llm.shared import small_batches, stored
 
 KINDS = ("email", "ip", "card", "phone", "generalise", "remove")
 CONTEXT_WORDS, CONTEXT_CHARS = 5, 200
@@ -97,7 +97,7 @@ def _near_entities(texts: DataFrame) -> DataFrame:
     """(entity, word, n_both): the passages in which a word stands by an entity.
     A copied passage counts once: it says nothing new about the two."""
     def emit(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             near = [x for text in batch.column(0).to_pylist() if text for x in neighbours(text, base_spans(text))]
             columns = zip(*near, strict=True) if near else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)],
@@ -127,7 +127,7 @@ def _marked(texts: DataFrame, words: DataFrame) -> DataFrame:
 
     def mark(batches):
         wanted, known, hits = np.unpackbits(shared.value).view(bool), set(), set()
-        for batch in batches:
+        for batch in small_batches(batches):
             spans, marks = [], []
             for text in batch.column(1).to_pylist():
                 text = text or ""

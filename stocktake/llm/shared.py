@@ -1,13 +1,20 @@
-"""Intermediate tables in the folder that driver and executors share."""
+"""Intermediate tables in the folder that driver and executors share, and batches
+of a size that suits Python."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+
 from stocktake.session import fresh_dir
 
 
+PART_ROWS = 500
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a new folder under ``spark.checkpoint.dir``.
 
@@ -19,6 +26,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut into a few hundred rows, so few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(start, PART_ROWS)
+
+
 def private_name(name: str) -> str:
     """A column name that cannot clash with those of a caller's table."""
     return f"_{name}_{uuid.uuid4().hex[:8]}"

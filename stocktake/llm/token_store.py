@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.llm.shared import small_batches
 from stocktake.llm.word_ids import TextEncoder, quiet_tokenizer
 
 BLOCK_TOKENS = 1 << 20
@@ -99,7 +100,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK)
 
         size = 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=False):
                 doc_ids.append(doc_id)
                 parts.append(ids + end)

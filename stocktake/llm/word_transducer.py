@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocktake.llm.shared import small_batches
 from stocktake.llm.word_ids import MEMO_WORD_CHARS, TextEncoder, encode_words, quiet_tokenizer, text_words
 from stocktake.session import fresh_dir
 
 LEXICON_WORDS = 50_000
-COUNTERS = 100_000
+COUNTERS = 50_000
 MEMO_WORDS = 100_000
-PART_ROWS = 500
 _PARTS = ("arc_keys", "arc_targets", "arc_skips", "finals", "starts", "ids")
 
 
@@ -40,7 +39,7 @@ def frequent_words(texts: DataFrame, text_col: str, words: int = LEXICON_WORDS)
     """
     def count(batches):
         counts: Counter[str] = Counter()
-        for batch in _parts(batches):
+        for batch in small_batches(batches):
             for text in batch.column(0).to_pylist():
                 counts.update(text_words(text or ""))
                 if len(counts) > 2 * COUNTERS:
@@ -54,13 +53,6 @@ def frequent_words(texts: DataFrame, text_col: str, words: int = LEXICON_WORDS)
     return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(words).select("word").collect()]
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches cut into a few hundred rows, so few texts are Python objects at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, PART_ROWS):
-            yield batch.slice(start, PART_ROWS)
-
-
 class Transducer:
     """A minimal acyclic automaton that numbers its words, and their ids."""
 
@@ -177,7 +169,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def encode(batches):
         encoder = TextEncoder(quiet_tokenizer(shared.value), Transducer.mapped(SparkFiles.get(name)).find, MEMO_WORDS)
-        for batch in _parts(batches):
+        for batch in small_batches(batches):
             ids = pa.array(encoder.encode(batch.column(1).to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "ids"])
 
@@ -192,7 +184,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", na
 
     def decode(batches):
         tokenizer = quiet_tokenizer(shared.value)
-        for batch in _parts(batches):
+        for batch in small_batches(batches):
             texts = [tokenizer.decode(np.frombuffer(ids or b"", dtype="<u4").tolist(), skip_special_tokens=False)
                      for ids in batch.column(ids_col).to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(texts, pa.string())],
