@@ -220,8 +220,7 @@ def inventory_kpi_capped(spark: SparkSession, root: str,
                          cap: int = KPI_VIEW_CAP) -> DataFrame:
     """The indicator report cut after its first ``cap`` rows in report order;
     previous counts are taken over all rows before the cut."""
-    df = _indicators(spark, root, indicators.GLOBAL, row_number="report_row")
-    return df.filter(F.col("report_row") <= cap).drop("report_row")
+    return _indicators(spark, root, indicators.GLOBAL, first_rows=cap)
 
 
 def kpi_distribution(spark: SparkSession, root: str) -> DataFrame:

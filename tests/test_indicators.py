@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stocktake import jobs
 from stocktake.functions.compare import compare_sign
 from stocktake.functions.names import name_key
+from stocktake.plans import indicators
 from stocktake.plans.facts import product_facts
 from stocktake.sources.tables import read_counts, read_products
 from tests.helpers import count_row, write_sources
@@ -123,3 +124,9 @@ def test_previous_count_and_distribution_on_odd_tables(spark, data_dir):
     for mode, per_product in (("global", False), ("per_product", True)):
         exp = Counter(r.count_kpi for r in _brute_force(spark, root, per_product).collect())
         assert {k: v for (m, k), v in dist.items() if m == mode} == dict(exp)
+
+
+def test_leading_facts_end_with_the_name_that_reaches_the_cut(spark):
+    facts = spark.createDataFrame([(1, "a"), (1, "b"), (4, "c"), (4, "d"), (9, "e")], "name_rank long, fact string")
+    kept = {cut: "".join(sorted(r.fact for r in indicators.leading_facts(facts, cut).collect())) for cut in (1, 2, 3, 4, 5, 6)}
+    assert kept == {1: "ab", 2: "ab", 3: "abcd", 4: "abcd", 5: "abcde", 6: "abcde"}
