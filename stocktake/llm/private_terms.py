@@ -75,17 +75,16 @@ def _outside(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
     return all(end <= a or start >= b for _, a, b in spans)
 
 
-def neighbours(text: str, spans: list[tuple[str, int, int]]) -> set[tuple[str, str, int]]:
-    """(entity, word, passage) for the words around each span, outside all
-    spans; the passage is a checksum of those words together."""
+def neighbours(text: str, spans: list[tuple[str, int, int]]) -> set[tuple[str, str | None]]:
+    """(entity, word) for the words around each span, outside all spans, and
+    (entity, None) for the entity itself."""
     found = set()
     for kind, a, b in spans:
         entity = f"{kind}:{text[a:b].lower() if kind == 'email' else ''.join(c for c in text[a:b] if c.isdigit() or c == '.' and kind == 'ip')}"
         before = list(_WORD.finditer(text, max(0, a - CONTEXT_CHARS), a))[-CONTEXT_WORDS:]
         after = list(_WORD.finditer(text, b, b + CONTEXT_CHARS))[:CONTEXT_WORDS]
-        words = [m[0].lower() for m in before + after if _outside(*m.span(), spans)]
-        passage = zlib.crc32(" ".join(words).encode())
-        found.update((entity, word, passage) for word in words)
+        found.add((entity, None))
+        found.update((entity, m[0].lower()) for m in before + after if _outside(*m.span(), spans))
     return found
 
 
@@ -94,16 +93,17 @@ def _place(word: str) -> int:
 
 
 def _near_entities(texts: DataFrame) -> DataFrame:
-    """(entity, word, n_both): the passages in which a word stands by an entity.
-    A copied passage counts once: it says nothing new about the two."""
+    """(entity, word, n_both): the different texts in which a word stands by an
+    entity; with a null word, those that hold the entity."""
     def emit(batches):
         for batch in small_batches(batches):
-            near = [x for text in batch.column(0).to_pylist() if text for x in neighbours(text, base_spans(text))]
+            near = [(*x, key) for text, key in zip(*(c.to_pylist() for c in batch.columns), strict=True) if text
+                    for x in neighbours(text, base_spans(text))]
             columns = zip(*near, strict=True) if near else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)],
-                                             names=["entity", "word", "passage"])
+                                             names=["entity", "word", "key"])
 
-    return (texts.select("text").mapInArrow(emit, "entity string, word string, passage long").distinct()
+    return (texts.select("text", "key").mapInArrow(emit, "entity string, word string, key long").distinct()
             .groupBy("entity", "word").agg(F.count(F.lit(1)).alias("n_both")))
 
 
@@ -129,7 +129,7 @@ def _marked(texts: DataFrame, words: DataFrame) -> DataFrame:
         wanted, known, hits = np.unpackbits(shared.value).view(bool), set(), set()
         for batch in small_batches(batches):
             spans, marks = [], []
-            for text in batch.column(1).to_pylist():
+            for text in batch.column("text").to_pylist():
                 text = text or ""
                 base = base_spans(text)
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in base])
@@ -142,12 +142,13 @@ def _marked(texts: DataFrame, words: DataFrame) -> DataFrame:
                     hits.update(word for word in new if wanted[_place(word)])
                 marks.append([{"word": m[0].lower(), "start": m.start(), "end": m.end()} for m in _WORD.finditer(text)
                               if m[0].lower() in hits and _outside(*m.span(), base)] if not hits.isdisjoint(here) else [])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, span), pa.array(marks, hit)], names=["id", "base", "marks"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), pa.array(spans, span), pa.array(marks, hit)],
+                                             names=["id", "key", "base", "marks"])
 
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     hit = pa.list_(pa.struct([("word", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(mark, f"id {kind}, base array<struct<kind: string, start: long, end: long>>, "
+    return texts.mapInArrow(mark, f"id {kind}, key long, base array<struct<kind: string, start: long, end: long>>, "
                                   "marks array<struct<word: string, start: long, end: long>>")
 
 
@@ -157,17 +158,17 @@ def find_private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     order of ``KINDS``, then by start.
 
     A word counts for an entity it stands by in at least ``min_passages`` different
-    passages. Of an entity in n_e of N texts and a word in n_w, n_both together, the
-    word discloses the share log(N * n_both / (n_e * n_w)) / log(N / n_e). A null
-    or empty text has no spans. Repeated rows count as often as they occur; null
-    ids are kept, and other columns are ignored.
+    texts. Of an entity in n_e of N texts and a word in n_w, n_both together, the
+    word discloses the share log(N * n_both / (n_e * n_w)) / log(N / n_e). All four
+    count different texts: a copy says nothing new. A null or empty text has no
+    spans. Repeated rows and null ids are kept, and other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
     near = stored(_near_entities(texts), "entity-words")
-    # The words beside an entity most often bound its number of documents from below.
-    entity = near.groupBy("entity").agg(F.max("n_both").alias("n_entity"))
+    entity = near.filter("word is null").select("entity", F.col("n_both").alias("n_entity"))
+    near = near.filter("word is not null")
     around = near.groupBy("word").agg(F.sum("n_both").alias("n_around"))
-    total = docs.count()
+    total = texts.select("key").distinct().count()
     share = "ln({n} * n_both / (n_entity * {w})) / ln({n} / n_entity)"
     # A word is in at least 1 document for every 8 mentions nearby, so common words drop out before the texts are read again.
     near = (near.filter(F.col("n_both") >= min_passages).join(entity, "entity").join(around, "word")
@@ -175,8 +176,8 @@ def find_private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     likely = stored(near.filter(F.expr(share.format(n=f"{total}D", w="greatest(n_both, n_around / 8)")) >= generalise), "likely-words")
 
     marked = stored(_marked(texts, likely.select("word").distinct()).withColumn("row", F.monotonically_increasing_id()), "marked-texts")
-    places = marked.select("row", F.explode("marks").alias("mark")).select("row", "mark.*")
-    spread = places.groupBy("word").agg(F.count_distinct("row").alias("n_word"))
+    places = marked.select("row", "key", F.explode("marks").alias("mark")).select("row", "key", "mark.*")
+    spread = places.groupBy("word").agg(F.count_distinct("key").alias("n_word"))
     telling = (likely.join(spread, "word").withColumn("share", F.expr(share.format(n=f"{total}D", w="n_word")))
                .groupBy("word").agg(F.max("share").alias("share")).filter(F.col("share") >= generalise))
     added = (places.join(telling, "word")

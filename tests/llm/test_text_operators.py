@@ -189,6 +189,20 @@ def test_words_that_reveal_an_entity_are_found(spark):
     assert private_terms.find_private_spans(table(spark, [])).count() == 0
 
 
+def told_words(spark, texts):
+    rows = private_terms.find_private_spans(table(spark, texts)).collect()
+    return {texts[r.doc_id][s.start:s.end] for r in rows for s in r.spans if s.kind in ("generalise", "remove")}
+
+
+def test_copies_do_not_change_what_a_word_reveals(spark):
+    texts = [f"alpha beta filler{i}" for i in range(900)]
+    owner = [f"seen{i} Zorblatt +1 555 010 9999" for i in range(3)]
+    assert told_words(spark, texts + owner + owner[:1] * 300) == {"Zorblatt"}
+    # One number stands in 90 texts with ever other words, and three times near a word of 8 texts.
+    texts += [f"own{i} +1 555 010 7777" for i in range(87)] + [f"odd{i} plain +1 555 010 7777" for i in range(3)] + [f"plain x{i}" for i in range(5)]
+    assert told_words(spark, texts) == set()
+
+
 def test_language_model_on_unseen_texts(spark):
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "ach"], "cc": ["ção", "nha", "que"]}
     random.seed(2)
