@@ -88,17 +88,22 @@ def neighbours(text: str, spans: list[tuple[str, int, int]]) -> set[tuple[str, s
     return found
 
 
+def _with_totals(near: set[tuple[str, str | None]]) -> set[tuple[str | None, str | None]]:
+    return near | {(None, word) for _, word in near if word}
+
+
 def _place(word: str) -> int:
     return zlib.crc32(word.encode()) % FILTER_BITS
 
 
 def _near_entities(texts: DataFrame) -> DataFrame:
     """(entity, word, n_both): the different texts in which a word stands by an
-    entity; with a null word, those that hold the entity."""
+    entity. With a null word, those that hold the entity; with a null entity,
+    those in which the word stands by any."""
     def emit(batches):
         for batch in small_batches(batches):
             near = [(*x, key) for text, key in zip(*(c.to_pylist() for c in batch.columns), strict=True) if text
-                    for x in neighbours(text, base_spans(text))]
+                    for x in _with_totals(neighbours(text, base_spans(text)))]
             columns = zip(*near, strict=True) if near else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)],
                                              names=["entity", "word", "key"])
@@ -166,14 +171,14 @@ def find_private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
     near = stored(_near_entities(texts), "entity-words")
     entity = near.filter("word is null").select("entity", F.col("n_both").alias("n_entity"))
-    near = near.filter("word is not null")
-    around = near.groupBy("word").agg(F.sum("n_both").alias("n_around"))
+    around = near.filter("entity is null").select("word", F.col("n_both").alias("n_around"))
+    near = near.filter("entity is not null and word is not null")
     total = texts.select("key").distinct().count()
     share = "ln({n} * n_both / (n_entity * {w})) / ln({n} / n_entity)"
-    # A word is in at least 1 document for every 8 mentions nearby, so common words drop out before the texts are read again.
+    # A word is in no fewer texts than it shares with entities, so common words drop out before the texts are read again.
     near = (near.filter(F.col("n_both") >= min_passages).join(entity, "entity").join(around, "word")
             .filter(f"n_entity < {total}"))
-    likely = stored(near.filter(F.expr(share.format(n=f"{total}D", w="greatest(n_both, n_around / 8)")) >= generalise), "likely-words")
+    likely = stored(near.filter(F.expr(share.format(n=f"{total}D", w="n_around")) >= generalise), "likely-words")
 
     marked = stored(_marked(texts, likely.select("word").distinct()).withColumn("row", F.monotonically_increasing_id()), "marked-texts")
     places = marked.select("row", "key", F.explode("marks").alias("mark")).select("row", "key", "mark.*")

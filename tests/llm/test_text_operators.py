@@ -203,6 +203,12 @@ def test_copies_do_not_change_what_a_word_reveals(spark):
     assert told_words(spark, texts) == set()
 
 
+def test_a_name_in_long_contact_lists_is_found(spark):
+    numbers = [f"+1 555 {i:03} 9999" for i in range(200)]
+    lists = [" ".join(f"Zorblatt {n} v{i}" for n in numbers) for i in range(3)]
+    assert told_words(spark, [f"alpha beta filler{i}" for i in range(900)] + lists) == {"Zorblatt"}
+
+
 def test_language_model_on_unseen_texts(spark):
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "ach"], "cc": ["ção", "nha", "que"]}
     random.seed(2)
