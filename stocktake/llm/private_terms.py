@@ -1,8 +1,8 @@
 """Personal data in texts, and the words that give its owners away.
 
 Mail addresses, IP addresses, card numbers and phone numbers are found by their
-form. Removing them is not enough when a rare word always stands next to the
-same number, so the corpus decides which words reveal such an entity: the
+form. Removing them is not enough when a rare word always comes with the same
+number, so the corpus decides which words reveal such an entity: the
 pointwise mutual information of word and entity, as a share of the entity's own
 information, says how much of the entity a reader learns from the word. Words
 above one share are generalised to their kind, words above a higher one removed.
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from stocktake.llm.shared import small_batches, stored
 
 KINDS = ("email", "ip", "card", "phone", "generalise", "remove")
-CONTEXT_WORDS, CONTEXT_CHARS = 5, 200
 MIN_PASSAGES = 3
 GENERALISE_ABOVE, REMOVE_ABOVE = 0.8, 0.95
 FILTER_BITS = 1 << 24
+COUNTED_SHARE = 16
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -71,45 +71,57 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _outside(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
-    return all(end <= a or start >= b for _, a, b in spans)
+def free_words(text: str, spans: list[tuple[str, int, int]]) -> Iterator[re.Match]:
+    """The words of a text that no span touches, in order."""
+    ahead, reach = sorted(((a, b) for _, a, b in spans), reverse=True), 0
+    for word in _WORD.finditer(text):
+        while ahead and ahead[-1][0] < word.end():
+            reach = max(reach, ahead.pop()[1])
+        if reach <= word.start():
+            yield word
 
 
-def neighbours(text: str, spans: list[tuple[str, int, int]]) -> set[tuple[str, str | None]]:
-    """(entity, word) for the words around each span, outside all spans, and
-    (entity, None) for the entity itself."""
-    found = set()
-    for kind, a, b in spans:
-        entity = f"{kind}:{text[a:b].lower() if kind == 'email' else ''.join(c for c in text[a:b] if c.isdigit() or c == '.' and kind == 'ip')}"
-        before = list(_WORD.finditer(text, max(0, a - CONTEXT_CHARS), a))[-CONTEXT_WORDS:]
-        after = list(_WORD.finditer(text, b, b + CONTEXT_CHARS))[:CONTEXT_WORDS]
-        found.add((entity, None))
-        found.update((entity, m[0].lower()) for m in before + after if _outside(*m.span(), spans))
-    return found
+def entities(text: str, spans: list[tuple[str, int, int]]) -> set[str]:
+    """What the spans name, however it is written."""
+    def plain(kind: str, found: str) -> str:
+        return found.lower() if kind == "email" else "".join(c for c in found if c.isdigit() or c == "." and kind == "ip")
 
-
-def _with_totals(near: set[tuple[str, str | None]]) -> set[tuple[str | None, str | None]]:
-    return near | {(None, word) for _, word in near if word}
+    return {f"{kind}:{plain(kind, text[a:b])}" for kind, a, b in spans}
 
 
 def _place(word: str) -> int:
     return zlib.crc32(word.encode()) % FILTER_BITS
 
 
-def _near_entities(texts: DataFrame) -> DataFrame:
-    """(entity, word, n_both): the different texts in which a word stands by an
-    entity. With a null word, those that hold the entity; with a null entity,
-    those in which the word stands by any."""
+def _counted_texts(texts: DataFrame) -> DataFrame:
+    """(key, entities, words): once each, the different texts that hold an
+    entity, and one in ``COUNTED_SHARE`` of the others."""
     def emit(batches):
         for batch in small_batches(batches):
-            near = [(*x, key) for text, key in zip(*(c.to_pylist() for c in batch.columns), strict=True) if text
-                    for x in _with_totals(neighbours(text, base_spans(text)))]
-            columns = zip(*near, strict=True) if near else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)],
-                                             names=["entity", "word", "key"])
-
-    return (texts.select("text", "key").mapInArrow(emit, "entity string, word string, key long").distinct()
-            .groupBy("entity", "word").agg(F.count(F.lit(1)).alias("n_both")))
+            found = []
+            for text, key in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                spans = base_spans(text) if text else []
+                if text and (spans or key % COUNTED_SHARE == 0):
+                    found.append((key, list(entities(text, spans)), list({m[0].lower() for m in free_words(text, spans)})))
+            columns = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), names, names), strict=True)],
+                                             names=["key", "entities", "words"])
+
+    names = pa.list_(pa.string())
+    return texts.select("text", "key").mapInArrow(emit, "key long, entities array<string>, words array<string>").dropDuplicates(["key"])
+
+
+def _shared_texts(counted: DataFrame, total: int, least: int) -> DataFrame:
+    """(n_entity, word, n_both): in how many texts a word and an entity occur
+    together, from ``least`` on. Entities in exactly the same texts, such as those
+    of a contact list, have the same numbers and are counted as one."""
+    holders = counted.select("key", F.explode("entities").alias("entity"))
+    alike = (holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor("key").alias("a"), F.bit_xor(F.xxhash64("key")).alias("b"))
+             .filter((F.col("n_entity") >= least) & (F.col("n_entity") < total)))
+    groups = stored(holders.join(alike, "entity").groupBy("key").agg(F.collect_set(F.struct("n_entity", "a", "b")).alias("groups")), "entity-groups")
+    pairs = counted.join(groups, "key").select("words", F.explode("groups").alias("group")).select("group", F.explode("words").alias("word"))
+    return (pairs.groupBy("group", "word").agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= least)
+            .select("group.n_entity", "word", "n_both").distinct())
 
 
 def _marked(texts: DataFrame, words: DataFrame) -> DataFrame:
@@ -138,15 +150,15 @@ def _marked(texts: DataFrame, words: DataFrame) -> DataFrame:
                 text = text or ""
                 base = base_spans(text)
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in base])
-                here = set(_WORD.findall(text.lower()))
+                here = set(map(str.lower, _WORD.findall(text)))
                 new = here - known
                 if new:
                     if len(known) > 500_000:
                         known = set()
                     known |= here
                     hits.update(word for word in new if wanted[_place(word)])
-                marks.append([{"word": m[0].lower(), "start": m.start(), "end": m.end()} for m in _WORD.finditer(text)
-                              if m[0].lower() in hits and _outside(*m.span(), base)] if not hits.isdisjoint(here) else [])
+                marks.append([{"word": m[0].lower(), "start": m.start(), "end": m.end()} for m in free_words(text, base)
+                              if m[0].lower() in hits] if not hits.isdisjoint(here) else [])
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), pa.array(spans, span), pa.array(marks, hit)],
                                              names=["id", "key", "base", "marks"])
 
@@ -162,23 +174,21 @@ def find_private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """(id, spans) per row: kind, start and end in code points, by kind in the
     order of ``KINDS``, then by start.
 
-    A word counts for an entity it stands by in at least ``min_passages`` different
-    texts. Of an entity in n_e of N texts and a word in n_w, n_both together, the
-    word discloses the share log(N * n_both / (n_e * n_w)) / log(N / n_e). All four
-    count different texts: a copy says nothing new. A null or empty text has no
-    spans. Repeated rows and null ids are kept, and other columns are ignored.
+    A word counts for an entity it shares at least ``min_passages`` different texts
+    with, wherever in them the two stand. Of an entity in n_e of N texts and a word
+    in n_w, n_both together, the word discloses the share
+    log(N * n_both / (n_e * n_w)) / log(N / n_e). All four count different texts: a
+    copy says nothing new. A null or empty text has no spans. Repeated rows and null
+    ids are kept, and other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
-    near = stored(_near_entities(texts), "entity-words")
-    entity = near.filter("word is null").select("entity", F.col("n_both").alias("n_entity"))
-    around = near.filter("entity is null").select("word", F.col("n_both").alias("n_around"))
-    near = near.filter("entity is not null and word is not null")
+    counted = stored(_counted_texts(texts), "counted-texts")
     total = texts.select("key").distinct().count()
     share = "ln({n} * n_both / (n_entity * {w})) / ln({n} / n_entity)"
-    # A word is in no fewer texts than it shares with entities, so common words drop out before the texts are read again.
-    near = (near.filter(F.col("n_both") >= min_passages).join(entity, "entity").join(around, "word")
-            .filter(f"n_entity < {total}"))
-    likely = stored(near.filter(F.expr(share.format(n=f"{total}D", w="n_around")) >= generalise), "likely-words")
+    # A word is in no fewer texts than in those counted so far, so common words drop out before the texts are read again.
+    seen = counted.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_seen"))
+    likely = stored(_shared_texts(counted, total, min_passages).join(seen, "word")
+                    .filter(F.expr(share.format(n=f"{total}D", w="n_seen")) >= generalise), "likely-words")
 
     marked = stored(_marked(texts, likely.select("word").distinct()).withColumn("row", F.monotonically_increasing_id()), "marked-texts")
     places = marked.select("row", "key", F.explode("marks").alias("mark")).select("row", "key", "mark.*")

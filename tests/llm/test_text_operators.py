@@ -209,6 +209,17 @@ def test_a_name_in_long_contact_lists_is_found(spark):
     assert told_words(spark, [f"alpha beta filler{i}" for i in range(900)] + lists) == {"Zorblatt"}
 
 
+def test_a_name_far_from_the_number_is_found(spark):
+    texts = [f"alpha beta filler{i}" for i in range(900)]
+    texts += [f"Zorblatt {'alpha beta ' * 40}\n\nseen{i} +1 555 010 9999" for i in range(4)]
+    assert told_words(spark, texts) == {"Zorblatt"}
+
+
+def test_words_that_no_span_touches():
+    spans = [("card", 4, 9), ("phone", 3, 20), ("ip", 30, 32)]
+    assert [m[0] for m in private_terms.free_words("ab +12 34 cd ef gh12 ij klm nopq rs", spans)] == ["ab", "ij", "klm", "rs"]
+
+
 def test_language_model_on_unseen_texts(spark):
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "ach"], "cc": ["ção", "nha", "que"]}
     random.seed(2)
