@@ -1,11 +1,8 @@
-"""Mixing sources to target weights with a low-discrepancy schedule.
+"""Mixing sources to target weights, exact to the word.
 
-Each source is shuffled and cut into blocks of equally many words. The
-schedule's slots are numbered from 0, and slot i takes the source under the
-van der Corput point of i on the line of cumulative weights. Those points fill
-the line evenly from the first slot on, so every stretch of the mix has close to
-the target weights, and a source has its share of slots within a few. The r-th
-slot of a source takes its r-th block, starting over when it runs out.
+Each source is shuffled and read from its start, over again when it runs out,
+until the mix has the source's target of words. How often a word is taken follows
+from its place in the source alone, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -15,7 +12,6 @@ from pyspark.sql import functions as F
 
 from stocktake.llm.shared import stored
 
-SLOT_BITS = 18
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SHUFFLE_BUCKETS = 4096
@@ -61,33 +57,16 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     return leveled.select("source", "source_size", F.least("_limit", F.col("_level") * F.col("_weight")).alias("target"))
 
 
-def schedule(targets: DataFrame, length: int, slot_bits: int = SLOT_BITS) -> DataFrame:
-    """(source, slot, turn): who owns the first ``length`` slots, and each slot's
-    rank among those of its source.
-
-    The points of slots 0 to N - 1 are the multiples of 1 / N, so a source owns
-    the multiples between its cumulative weights, and a point's slot is its
-    number with the bits reversed.
-    """
-    slots = 1 << slot_bits
-    order = Window.orderBy(F.col("source").asc_nulls_last())
-    edges = targets.withColumn("_end", F.round(slots * F.sum("target").over(order) / F.sum("target").over(Window.partitionBy())).cast("long"))
-    edges = edges.withColumn("_start", F.coalesce(F.lag("_end").over(order), F.lit(0)))
-    points = edges.filter("_end > _start").select("source", F.explode(F.expr("sequence(_start, _end - 1)")).alias("point"))
-    reversed_bits = F.conv(F.reverse(F.lpad(F.bin("point"), slot_bits, "0")), 2, 10).cast("long")
-    taken = points.select("source", reversed_bits.alias("slot")).filter(F.col("slot") < length)
-    return taken.withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1)
-
-
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, slot_bits: int = SLOT_BITS) -> DataFrame:
+                weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """One row per row of ``docs``: id, size, source_size, target, taken.
 
     ``size`` counts the words of the whole text (null: 0) and ``taken`` those
     that the mix takes from it, repeats included, never over ``max_repeats``
-    times the size. A block may begin or end inside a document. Null sources form
-    one source; null ids and repeated rows are documents of their own. The order
-    within a source follows a hash of id and text, so reruns agree.
+    times the size. They add up to each source's target, rounded; the last reading
+    of a source may end inside a document. Null sources form one source; null ids
+    and repeated rows are documents of their own. The order within a source follows
+    a hash of id and text, so reruns agree.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
                        F.xxhash64(F.col(id_col), F.col(text_col)).alias("shuffle"))
@@ -95,19 +74,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    .withColumn("bucket", F.pmod("shuffle", F.lit(SHUFFLE_BUCKETS)))
                    .withColumn("known", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))), "sized-documents")
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats), "source-targets")
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, -(-total // (1 << slot_bits)))
-
-    known = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("known")
-    blocks = targets.select(known, F.ceil(F.col("source_size") / block).alias("blocks"))
-    turns = schedule(targets, round(total / block), slot_bits).select(known, "turn").join(blocks, "known")
-    uses = (turns.filter(F.col("turn") < max_repeats * F.col("blocks")).groupBy("known", F.expr("turn % blocks").alias("block"))
-            .agg(F.count(F.lit(1)).alias("uses")))
-
-    placed = _running(sized, ["known"], "bucket", ["shuffle", "id", "row"], "size", "start")
-    pieces = placed.filter("size > 0").select("row", "known", "start", "size", F.explode(
-        F.expr(f"sequence(start div {block}, (start + size - 1) div {block})")).alias("block"))
-    overlap = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
-    taken = pieces.join(uses, ["known", "block"]).groupBy("row").agg(F.sum(overlap * F.col("uses")).alias("taken"))
-    return (sized.join(taken, "row", "left").join(targets.select(known, "source_size", "target"), "known")
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+    # Every word is taken in each full reading of its source, and those before the place where the last one ends once more.
+    words, whole = "cast(round(target) as bigint)", "greatest(source_size, 1)"
+    readings = targets.select(F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("known"), "source_size", "target",
+                              F.expr(f"{words} div {whole}").alias("full"), F.expr(f"{words} % {whole}").alias("rest"))
+    placed = _running(sized, ["known"], "bucket", ["shuffle", "id", "row"], "size", "start").join(readings, "known")
+    return placed.select(F.col("id").alias(id_col), "size", "source_size", "target",
+                         F.expr("full * size + greatest(0, least(size, rest - start))").cast("long").alias("taken"))

@@ -284,3 +284,12 @@ def test_mix_meets_its_targets(spark):
     assert sorted(again.taken) == sorted(mixed.taken)
     assert source_mix.mix_sources(docs.limit(0)).count() == 0
 
+
+
+def test_small_sources_of_a_large_corpus_meet_their_targets(spark):
+    docs = spark.range(120).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 3, "small").when(F.col("id") < 6, "some").otherwise("big").alias("source"),
+        F.expr("repeat('w ', CASE WHEN id < 3 THEN 2 WHEN id < 6 THEN 57 ELSE 50000 END)").alias("text"))
+    mixed = source_mix.mix_sources(docs).groupBy("source_size").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert {r.source_size for r in mixed} == {6, 171, 5_700_000}
+    assert all(abs(r.taken - r.target) <= 0.5 for r in mixed)
