@@ -34,8 +34,9 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without the lines that their source repeats."""
-    cleaned = drop_site_lines(docs, "source").select(*docs.columns)
+    """All documents, without the lines that their source repeats. One that has no
+    others stays whole: of its copies, the next stage keeps one."""
+    cleaned = drop_site_lines(docs, "source", keep_whole=True).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 

@@ -243,9 +243,20 @@ def test_site_lines_are_dropped_on_their_site_only(spark):
     df = spark.createDataFrame(pages, "page_id long, text string, host string").withColumn("keys", F.lit(1)).withColumn("n", F.lit(1))
     rows = {r.page_id: r for r in line_frequency.drop_site_lines(df, "host", max_ratio=0.6, dropped="gone").collect()}
     assert rows[3].text == " own 3\n\nFooter 1" and rows[3].gone == 1
-    assert rows[21].text == "Menu \nb 21" and rows[30].text is None and rows[31].text == ""
-    assert rows[32].text == "Menu" and rows[32].gone == 0
+    assert rows[21].text == "b 21" and rows[30].text is None and rows[31].text == ""
+    assert rows[32].text == "" and rows[32].gone == 1
     assert len(rows) == len(pages)
+    whole = line_frequency.drop_site_lines(df, "host", max_ratio=0.6, dropped="gone", keep_whole=True).filter("page_id = 32").first()
+    assert whole.text == "Menu" and whole.gone == 0
+
+
+def test_lines_of_small_sites(spark):
+    texts = {"two": ["Menu\na", "Menu\nb"], "four": ["Menu\na\nx", "Menu\nb\nx", "Menu\nc", "d"], "one": ["Menu\na"], "copied": ["Menu\na"] * 3}
+    pages = spark.createDataFrame([(host, k, text) for host, found in texts.items() for k, text in enumerate(found)], "host string, k int, text string")
+    left = {(r.host, r.k): r.text for r in line_frequency.drop_site_lines(pages, "host").collect()}
+    assert [left["two", k] for k in range(2)] == ["a", "b"]
+    assert [left["four", k] for k in range(4)] == ["a\nx", "b\nx", "c", "d"]
+    assert left["one", 0] == "Menu\na" and {left["copied", k] for k in range(3)} == {"Menu\na"}
 
 
 def test_page_markup_becomes_lines(spark):
