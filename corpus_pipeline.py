@@ -13,7 +13,7 @@ from stocktake.llm.language_id import UNKNOWN, predict_language, train_language_
 from stocktake.llm.line_frequency import drop_site_lines
 from stocktake.llm.near_duplicates import near_duplicates
 from stocktake.llm.queries import word_tokenizer
-from stocktake.llm.shared import stored
+from stocktake.llm.shared import private_name, stored
 from stocktake.llm.source_mix import mix_sources
 from stocktake.llm.word_transducer import encode_texts
 from stocktake.session import fresh_dir
@@ -41,14 +41,12 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles, and
-    one row of each id. Documents without an id stay unless they copy another."""
-    groups = near_duplicates(docs)
-    surplus = stored(groups.filter("not kept and doc_id is not null").select("doc_id").distinct(), "surplus-documents")
-    repeated = stored(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
-    rest = docs.join(surplus, "doc_id", "left_anti")
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return rest.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    """One document of each group that shares 80% of its five-word shingles. Rows
+    are told apart by a number of their own, so ids may be missing or repeated."""
+    row = private_name("row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    surplus = stored(near_duplicates(numbered, row).filter("not kept").select(row), "surplus-documents")
+    return numbered.join(surplus, row, "left_anti").select(*docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

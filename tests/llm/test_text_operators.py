@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stocktake.llm import (
     language_id, line_frequency, near_duplicates, private_terms, source_mix, token_store, word_transducer,
 )
@@ -304,3 +305,9 @@ def test_small_sources_of_a_large_corpus_meet_their_targets(spark):
     mixed = source_mix.mix_sources(docs).groupBy("source_size").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
     assert {r.source_size for r in mixed} == {6, 171, 5_700_000}
     assert all(abs(r.taken - r.target) <= 0.5 for r in mixed)
+
+
+def test_one_of_each_text_stays_whatever_the_ids(spark):
+    rows = [(None, "a b c d e f"), (None, "a b c d e f"), (7, "g h i j k l"), (7, "m n o p q r"), (8, "m n o p q r")]
+    left = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text for r in left) == ["a b c d e f", "g h i j k l", "m n o p q r"]
