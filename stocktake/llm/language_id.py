@@ -16,13 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.llm.shared import small_batches
 
 FEATURES = 1 << 15
 SAMPLE_DOCS = 3000
+SAMPLE_BUCKETS = 256
 UNKNOWN = "und"
 _SLICE_CHARS = 1 << 17
 
@@ -129,8 +130,9 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                          sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
     """Learn from the rows that have a text and a language; None if none has.
 
-    Document frequencies cover all of them. The weights see ``sample_docs``
-    texts on average, in equal shares by language, chosen by a hash of the text.
+    Document frequencies cover all of them. The weights see at most ``sample_docs``
+    different texts (one of each language at least), in equal shares by language:
+    those with the lowest hashes. Copies of a text count as one there.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
 
@@ -163,9 +165,14 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                                               pa.array([c for _, c in found], pa.list_(pa.int64())), batch.column(1)],
                                              names=["places", "counts", "lang"])
 
-    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in by_language.items()
-                                        for x in (lang, sample_docs / len(languages) / n)]), F.col("lang"))
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    # The lowest hashes of a language are among the lowest of its buckets, so no task sorts a whole language.
+    each = max(1, sample_docs // len(languages))
+    keyed = rows.withColumn("key", F.xxhash64("text"))
+    lowest = keyed.select("lang", "key").distinct()
+    for group in (["lang", F.pmod("key", F.lit(SAMPLE_BUCKETS))], ["lang"]):
+        lowest = lowest.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("key"))).filter(F.col("rank") <= each).drop("rank")
+    last = lowest.groupBy("lang").agg(F.max("key").alias("last"))
+    sample = keyed.join(F.broadcast(last), "lang").filter("key <= last").dropDuplicates(["lang", "key"]).select("text", "lang")
     taken = sample.mapInArrow(features, "places array<long>, counts array<long>, lang string").toArrow()
     number = {lang: k for k, lang in enumerate(languages)}
     examples = sorted(((np.array(r["places"], np.int64), np.array(r["counts"], np.int64), number[r["lang"]])

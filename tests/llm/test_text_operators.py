@@ -238,6 +238,16 @@ def test_language_model_on_unseen_texts(spark):
     assert language_id.predict_language(docs, None, keep_text=True).filter("lang_pred = 'und' and text is not null").count() == 400
 
 
+def test_language_model_learns_from_a_fixed_number_of_different_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_id, "follow_leader", lambda model, rows: seen.extend(rows))
+    monkeypatch.setattr(language_id, "calibrate", lambda model, rows: seen.extend(rows))
+    texts = [chr(97 + i % 26) * (1 + i // 26) for i in range(100)] * 3
+    language_id.train_language_model(table(spark, texts, lang=["aa" if len(t) < 3 else "bb" for t in texts]), sample_docs=20)
+    assert sorted(label for *_, label in seen) == [0] * 10 + [1] * 10
+    assert len({(p.tobytes(), c.tobytes()) for p, c, _ in seen}) == 20
+
+
 def test_site_lines_are_dropped_on_their_site_only(spark):
     pages = [(i, f"Menu\n own {i}\n\nFooter {i % 2}", "a.example") for i in range(20)] + [(i, f"Menu \nb {i}", "b.example") for i in range(20, 24)]
     pages += [(30, None, None), (31, "", None), (32, "Menu", "a.example")]
