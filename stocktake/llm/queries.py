@@ -16,9 +16,12 @@ from stocktake.llm.language_id import predict_language, train_language_model
 from stocktake.llm.line_frequency import drop_site_lines, html_lines, url_host
 from stocktake.llm.near_duplicates import near_duplicates
 from stocktake.llm.private_terms import find_private_spans
+from stocktake.llm.ranked_search import best_documents
+from stocktake.llm.sequence_packing import pack_documents
 from stocktake.llm.shared import stored
 from stocktake.llm.source_mix import mix_sources
 from stocktake.llm.tile_neighbours import nearest_neighbours
+from stocktake.llm.token_alignment import align_tokens
 from stocktake.llm.token_store import read_documents, write_tokens
 from stocktake.llm.voronoi_topk import top_inner_products
 from stocktake.llm.word_transducer import decode_ids, encode_texts
@@ -112,3 +115,21 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     decoded = decode_ids(encode_texts(_table(spark, root, "documents"), tokenizer), tokenizer)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 2,048 ids."""
+    placed = pack_documents(_table(spark, root, "documents"), word_tokenizer())
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in every
+    document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokens(_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return best_documents(_table(spark, root, "benchmark"), _table(spark, root, "documents"))

@@ -3,26 +3,29 @@ of a size that suits Python."""
 
 from __future__ import annotations
 
+import sys
+import types
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stocktake.session import fresh_dir
 
-
 PART_ROWS = 500
+_KEPT = "_kept_by_stocktake_worker"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once to a new folder under ``spark.checkpoint.dir``.
 
     It cuts lineage, survives lost executors, and gives the planner the
     table's true size, so joins with it are chosen by size in bytes.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -36,3 +39,17 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def private_name(name: str) -> str:
     """A column name that cannot clash with those of a caller's table."""
     return f"_{name}_{uuid.uuid4().hex[:8]}"
+
+
+def kept_in_worker(key: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned when a Python worker last asked for ``key``.
+
+    Spark gives a worker many tasks in turn. Functions reach it by value, so their
+    own globals do not outlive a task; this one value does, until another key asks.
+    """
+    kept = vars(sys.modules.setdefault(_KEPT, types.ModuleType(_KEPT)))
+    if kept.get("key") != key:
+        kept.pop("value", None)
+        kept["value"] = make()
+        kept["key"] = key
+    return kept["value"]

@@ -22,8 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm.shared import small_batches
-from stocktake.llm.word_ids import TextEncoder, quiet_tokenizer
+from stocktake.llm.word_ids import shared_encoder, with_end
 
 BLOCK_TOKENS = 1 << 20
 RANK_BITS = 512
@@ -86,28 +85,34 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     id is null come first, repeated rows are stored as often as they occur, and
     other columns are ignored. A block ends with the document that fills it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    end = np.array([end_id], dtype="<u4").tobytes()
+    encoder_of = shared_encoder(docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def write(batches):
-        encoder, file, start = TextEncoder(quiet_tokenizer(shared.value)), TaskContext.get().partitionId(), 0
-        doc_ids, parts = [], []
+        encoder, file, start = encoder_of(), TaskContext.get().partitionId(), 0
+        doc_ids, lengths, parts, size = [], [], [], 0
 
         def block():
-            ids = np.frombuffer(b"".join(parts), dtype="<u4")
-            row = {"file": file, "file_start": start, "n_tokens": len(ids), "doc_ids": doc_ids,
-                   "lengths": [len(p) // 4 for p in parts], "levels": pack(ids)}
+            row = {"file": file, "file_start": start, "n_tokens": size, "doc_ids": doc_ids, "lengths": lengths,
+                   "levels": pack(np.concatenate(parts))}
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK)
 
-        size = 0
-        for batch in small_batches(batches):
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=False):
-                doc_ids.append(doc_id)
-                parts.append(ids + end)
-                size += len(parts[-1]) // 4
-                if size >= block_tokens:
-                    yield block()
-                    start, size, doc_ids, parts = start + size, 0, [], []
+        for batch in batches:
+            at = 0
+            for ids, sizes in encoder.encode(batch.column(1)):
+                ids, sizes = with_end(ids, sizes, end_id)
+                ends, first = np.cumsum(sizes), 0
+                while first < len(sizes):
+                    before = ends[first - 1] if first else 0
+                    last = min(int(np.searchsorted(ends, before + block_tokens - size)) + 1, len(sizes))
+                    doc_ids += batch.column(0).slice(at + first, last - first).to_pylist()
+                    lengths += sizes[first:last].tolist()
+                    parts.append(ids[before:ends[last - 1]])
+                    size += len(parts[-1])
+                    if size >= block_tokens:
+                        yield block()
+                        start, size, doc_ids, lengths, parts = start + size, 0, [], [], []
+                    first = last
+                at += len(sizes)
         if parts:
             yield block()
 

@@ -9,29 +9,32 @@ it are merged by the tokenizer itself, so ids never depend on the lexicon.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocktake.llm.shared import small_batches
-from stocktake.llm.word_ids import MEMO_WORD_CHARS, TextEncoder, encode_words, quiet_tokenizer, text_words
+from stocktake.llm.shared import kept_in_worker, small_batches
+from stocktake.llm.word_ids import MEMO_WORD_CHARS, TextEncoder, WordMerger, id_bytes, laid_out, quiet_tokenizer, text_slices, text_words
 from stocktake.session import fresh_dir
 
 LEXICON_WORDS = 50_000
 COUNTERS = 50_000
-MEMO_WORDS = 100_000
+MEMO_WORDS = 200_000
+DECODED_BYTES = 1 << 21
 _PARTS = ("arc_keys", "arc_targets", "arc_skips", "finals", "starts", "ids")
 
 
 def frequent_words(texts: DataFrame, text_col: str, words: int = LEXICON_WORDS) -> list[str]:
-    """The corpus's most frequent words, counted over every whole text.
+    """The corpus's most frequent words, sorted, counted over every whole text.
 
     Each task keeps ``COUNTERS`` counts at most. When it has twice as many, it
     takes the count of the first one beyond from all (the Misra-Gries summary),
@@ -50,7 +53,7 @@ def frequent_words(texts: DataFrame, text_col: str, words: int = LEXICON_WORDS)
                                          names=["word", "n"])
 
     counted = texts.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(words).select("word").collect()]
+    return sorted(r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(words).select("word").collect())
 
 
 class Transducer:
@@ -60,7 +63,9 @@ class Transducer:
         self.parts = parts
 
     @classmethod
-    def compile(cls, ids_of: dict[str, bytes]) -> Transducer:
+    def compile(cls, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> Transducer:
+        """The automaton of different words in ascending order, whose token ids stand
+        one after another in ``ids``."""
         finals, arcs, sizes, seen = [], [], [], {}
 
         def freeze(node) -> int:
@@ -79,7 +84,6 @@ class Transducer:
                 path[-1][1].append((last[len(path) - 1], freeze(node)))
 
         path, last = [[False, []]], ""
-        words = sorted(filter(None, ids_of))
         for word in words:
             same = next((i for i, (a, b) in enumerate(zip(word, last, strict=False)) if a != b), min(len(word), len(last)))
             close(same)
@@ -97,10 +101,9 @@ class Transducer:
                 targets.append(target)
                 skips.append(before)
                 before += sizes[target]
-        starts = np.cumsum([0] + [len(ids_of[w]) // 4 for w in words])
         return cls({"arc_keys": np.array(keys, np.int64), "arc_targets": np.array(targets, np.int64),
                     "arc_skips": np.array(skips, np.int64), "finals": np.array([*finals, root], np.int64),
-                    "starts": starts.astype(np.int64), "ids": np.frombuffer(b"".join(ids_of[w] for w in words), "<u4").astype(np.int64)})
+                    "starts": np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64), "ids": ids.astype(np.int64)})
 
     def to_bytes(self) -> bytes:
         sizes = np.array([len(self.parts[p]) for p in _PARTS], dtype="<i8")
@@ -137,10 +140,11 @@ class Transducer:
             walking = walking[~done]
         return np.where(accepted, number, -1)
 
-    def find(self, words: list[str]) -> list[bytes | None]:
-        """The token ids of each word, or None if the lexicon lacks it."""
-        starts, ids = self.parts["starts"], self.parts["ids"]
-        return [ids[starts[n]:starts[n + 1]].astype("<u4").tobytes() if n >= 0 else None for n in self.numbers(words).tolist()]
+    def ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of numbered words one after another, and how many each has."""
+        starts = self.parts["starts"]
+        sizes = starts[numbers + 1] - starts[numbers]
+        return self.parts["ids"][laid_out(starts[numbers], sizes)].astype(np.uint32), sizes
 
 
 def ship_lexicon(spark: SparkSession, transducer: Transducer) -> str:
@@ -164,31 +168,49 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     words = frequent_words(docs, text_col, lexicon_words)
-    lexicon = Transducer.compile(dict(zip(words, encode_words(quiet_tokenizer(definition), words), strict=True)))
+    lexicon = Transducer.compile(words, *WordMerger(definition).merge(words))
     name, shared = ship_lexicon(spark, lexicon), spark.sparkContext.broadcast(definition)
 
     def encode(batches):
-        encoder = TextEncoder(quiet_tokenizer(shared.value), Transducer.mapped(SparkFiles.get(name)).find, MEMO_WORDS)
-        for batch in small_batches(batches):
-            ids = pa.array(encoder.encode(batch.column(1).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "ids"])
+        encoder = kept_in_worker(name, lambda: TextEncoder(shared.value, Transducer.mapped(SparkFiles.get(name)), MEMO_WORDS))
+        for batch in batches:
+            at = 0
+            for ids, sizes in encoder.encode(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(sizes)), id_bytes(ids, sizes)], names=["id", "ids"])
+                at += len(sizes)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, ids binary").withColumnRenamed("id", id_col)
 
 
+def _token_texts(definition: str) -> pa.Array | None:
+    """Every id's text, if the tokenizer decodes by putting blanks between them."""
+    if json.loads(definition).get("decoder") is not None:
+        return None
+    tokenizer = quiet_tokenizer(definition)
+    return pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size(with_added_tokens=True))), pa.string())
+
+
 def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", name: str = "decoded") -> DataFrame:
     """``encoded`` with the text that its ids stand for; null ids count as none."""
     shared = encoded.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     columns = [c for c in encoded.columns if c != name]
 
     def decode(batches):
-        tokenizer = quiet_tokenizer(shared.value)
-        for batch in small_batches(batches):
-            texts = [tokenizer.decode(np.frombuffer(ids or b"", dtype="<u4").tolist(), skip_special_tokens=False)
-                     for ids in batch.column(ids_col).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(texts, pa.string())],
-                                             names=[*columns, name])
+        tokens = _token_texts(shared.value)
+        tokenizer = quiet_tokenizer(shared.value) if tokens is None else None
+        for batch in batches:
+            at = 0
+            for part in text_slices(batch.column(ids_col), DECODED_BYTES):
+                values = [np.frombuffer(ids or b"", dtype="<u4") for ids in part.to_pylist()]
+                if tokenizer:
+                    texts = pa.array([tokenizer.decode(ids.tolist(), skip_special_tokens=False) for ids in values], pa.string())
+                else:
+                    ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
+                    texts = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(pa.array(np.concatenate(values)))), " ")
+                rest = (batch.column(c).slice(at, len(part)) for c in columns)
+                yield pa.RecordBatch.from_arrays([*rest, texts], names=[*columns, name])
+                at += len(part)
 
     kept = encoded.select(*columns)
     schema = T.StructType([*kept.schema.fields, T.StructField(name, T.StringType())])

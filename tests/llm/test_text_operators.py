@@ -9,13 +9,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stocktake.llm import (
-    language_id, line_frequency, near_duplicates, private_terms, source_mix, token_store, word_transducer,
+    language_id, line_frequency, near_duplicates, private_terms, source_mix, token_store, word_ids, word_transducer,
 )
 from stocktake.llm.components import components
 from stocktake.llm.word_ids import quiet_tokenizer
@@ -50,17 +51,32 @@ def test_encoding_and_decoding_equal_the_library(spark, tokenizer_file):
     assert word_transducer.encode_texts(docs.limit(0), tokenizer_file).count() == 0
 
 
-def test_transducer_numbers_its_words_and_shares_suffixes(tmp_path, tokenizer_file):
-    words = ["nation", "station", "stations", "a", "ration", "é😀"]
-    ids = {w: i.to_bytes(4, "little") * (i + 1) for i, w in enumerate(words)}
-    compiled = word_transducer.Transducer.compile(ids)
+def test_transducer_numbers_its_words_and_shares_suffixes(tmp_path):
+    words = sorted(["nation", "station", "stations", "a", "ration", "é😀"])
+    sizes = np.arange(1, len(words) + 1)
+    compiled = word_transducer.Transducer.compile(words, np.repeat(np.arange(len(words)), sizes), sizes)
     (tmp_path / "lexicon").write_bytes(compiled.to_bytes())
     mapped = word_transducer.Transducer.mapped(str(tmp_path / "lexicon"))
     asked = [*words, "", "stat", "nations", "x" * 500]
-    assert mapped.find(asked) == [ids.get(w) for w in asked]
-    assert sorted(mapped.numbers(words)) == list(range(len(words)))
+    numbers = mapped.numbers(asked)
+    assert numbers.tolist() == [*range(len(words)), -1, -1, -1, -1]
+    ids, found = mapped.ids_of(numbers[:len(words)][::-1])
+    assert found.tolist() == sizes[::-1].tolist() and ids.tolist() == np.repeat(np.arange(len(words))[::-1], sizes[::-1]).tolist()
     assert len(compiled.parts["finals"]) - 1 < len(set("".join(words))) + 8
-    assert word_transducer.Transducer.compile({}).find(["a"]) == [None]
+    assert word_transducer.Transducer.compile([], np.zeros(0), np.zeros(0, int)).numbers(["a"]).tolist() == [-1]
+
+
+def test_words_have_the_library_s_ids_whatever_is_remembered(tokenizer_file):
+    random_words = random.Random(3)
+    signs = ["a", "B", "É", "é", "'s", "'S", "<|endoftext|>", "<|", " ", "  ", "\n", "\t", "Σ", "ς", "日", "1", "²", "½", "ß", "!", "\x00", "\x1c", "İ", "the", "</w>", "ÿ", "\x7f"]
+    texts = ["".join(random_words.choices(signs, k=random_words.randrange(20))) for _ in range(3000)] + ODD_TEXTS
+    definition = open(tokenizer_file, encoding="utf-8").read()
+    encoder, tokenizer = word_ids.TextEncoder(definition, memo_words=50), quiet_tokenizer(definition)
+    found = []
+    for start in range(0, len(texts), 100):
+        for ids, sizes in encoder.encode(pa.array(texts[start:start + 100], pa.string())):
+            found += [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_token_store_gives_back_every_id(spark, scratch, tokenizer_file):
