@@ -23,13 +23,15 @@ from stocktake.functions.dates import (
 )
 from stocktake.functions.money import money_text
 from stocktake.functions.sql import register_sql_functions
-from stocktake.operators.hierarchy import chain_tops
+from stocktake.operators.hierarchy import chain_tops, subtree_sums
 from stocktake.operators.ordering import sequence_rows
 from stocktake.plans import (
-    analytics, batches, catalog, forecast, indicators, loads, quality, reports,
+    analytics, batches, catalog, forecast, indicators, loads, prices, quality, reports, stock_history,
 )
 from stocktake.plans.facts import dated_counts
 from stocktake.plans.facts import product_name_ranks as name_ranks
+from stocktake.plans.lookup_layout import file_ranges, write_for_lookups
+from stocktake.plans.similar_names import similar_names
 from stocktake.plans.snapshots import snapshot_inventories
 from stocktake.session import fresh_dir
 from stocktake.sources.sinks import append_by_name as append_rows
@@ -149,9 +151,9 @@ def category_inventory_detail(spark: SparkSession, root: str) -> DataFrame:
 def category_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Total stock by category and date; the view vCategoryByInventories holds
     its first 10,000,000 rows."""
-    tables = read_counts(spark, root), read_products(spark, root), read_categories(spark, root)
-    reports.category_inventory(*tables, limit=PRODUCT_VIEW_CAP).createOrReplaceTempView("vCategoryByInventories")
-    return reports.category_inventory(*tables)
+    totals = reports.ranked_category_totals(read_counts(spark, root), read_products(spark, root), read_categories(spark, root))
+    reports.labelled_totals(totals, PRODUCT_VIEW_CAP).createOrReplaceTempView("vCategoryByInventories")
+    return reports.labelled_totals(totals)
 
 
 # --------------------------------------------------------------- indicators
@@ -580,6 +582,65 @@ def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
     return analytics.product_abc_classes(_accepted(src), src.products)
 
 
+def price_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every product's price with the period in which it held, as written."""
+    path = f"{_target(spark, target, 'prices')}/price_history"
+    write_table(prices.price_history(read_products(spark, root), read_price_changes(spark, root)), path)
+    return spark.read.parquet(path)
+
+
+def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every count with the units that came or went since the one before and its value at that day's price."""
+    src = sources(spark, root)
+    return prices.stock_ledger(_accepted(src), prices.price_history(src.products, read_price_changes(spark, root)))
+
+
+def similar_product_names(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of product names that are one or two typing errors apart."""
+    return similar_names(read_products(spark, root), "product_id", "product_name")
+
+
+def stock_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The date on which each product's usual stock level shifted most."""
+    return stock_history.stock_level_shifts(_accepted(sources(spark, root)))
+
+
+def peak_stockouts(spark: SparkSession, root: str) -> DataFrame:
+    """When the most products of each category were out of stock at once, and how many."""
+    src = sources(spark, root)
+    return stock_history.peak_stockouts(analytics.stockout_periods(_accepted(src)), src.products, src.categories)
+
+
+def stock_value_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's stock value by month, with the effects of units and of prices on its change."""
+    src = sources(spark, root)
+    history = prices.price_history(src.products, read_price_changes(spark, root))
+    return stock_history.stock_value_changes(_accepted(src), src.products, src.categories, history)
+
+
+def month_end_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end counts of closed months that records arriving later have changed."""
+    return stock_history.month_end_corrections(read_counts(spark, root), read_products(spark, root))
+
+
+def team_record_quality(spark: SparkSession, root: str) -> DataFrame:
+    """For every manager, the size of their team down all levels, the count records it sent in and those rejected."""
+    src = sources(spark, root)
+    sent = quality.flag_records(src.counts, src.products, src.employees).groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.size("failed_rules") > 0).alias("rejected_records"))
+    members = src.employees.select("employee_id", "reports_to", F.lit(1).cast("bigint").alias("team_size")).join(sent, "employee_id", "left").fillna(0, ["records", "rejected_records"])
+    teams = subtree_sums(members, "employee_id", "reports_to", ["team_size", "records", "rejected_records"])
+    managers = src.employees.filter("reports_to <> employee_id").select(F.col("reports_to").alias("id")).distinct()
+    return teams.join(managers, "id", "left_semi").withColumnRenamed("id", "employee_id")
+
+
+def lookup_inventories(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the accepted count records so that looking up one product or one date reads few files; one row per file."""
+    out = _target(spark, target, "lookup")
+    write_for_lookups(ingest_inventory_counts(spark, root, out), f"{out}/by_product_and_date")
+    return file_ranges(spark.read.parquet(f"{out}/by_product_and_date"))
+
+
 def inventory_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Months without a count between each product's first and last counted month."""
     return analytics.inventory_gaps(read_counts(spark, root), read_products(spark, root))

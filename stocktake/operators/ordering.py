@@ -222,3 +222,69 @@ def running_total(df: DataFrame, order_by: OrderKey, value: str, name: str,
     within = F.sum(value).over(Window.partitionBy(BUCKET).orderBy(*order_by).rowsBetween(*start))
     totals = ranged.withColumn(name, F.coalesce(within, F.lit(0))).join(sums, BUCKET)
     return totals.withColumn(name, F.col(name) + F.col("_before")).drop(BUCKET, "_before")
+
+
+def _steps(keys: list[pa.Array], before: tuple | None) -> tuple[np.ndarray, bool]:
+    """Where each row's group begins in a batch, and whether the first group goes on
+    from ``before``, the keys of an earlier row."""
+    n = len(keys[0]) if keys else 0
+    begins = np.zeros(n, dtype=bool)
+    same_as_before = before is not None
+    for position, key in enumerate(keys):
+        begins[1:] |= ~_same_group(key.slice(0, n - 1), key.slice(1)).to_numpy(zero_copy_only=False)
+        if same_as_before:
+            same_as_before = before[position] == key[0].as_py()
+    return np.maximum.accumulate(np.where(begins, np.arange(n), 0)), same_as_before
+
+
+def _make_carrier(last_before_bc, carries, partition_by, out_names):
+    def carry(batches):
+        last = None
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            if last is None:
+                last = dict(last_before_bc.value.get(batch.column(BUCKET)[0].as_py(), {}))
+            keys = [batch.column(k) for k in partition_by]
+            cols = {name: batch.column(name) for name in batch.schema.names}
+            for name, (flag, value) in carries.items():
+                values, flags = batch.column(value), pc.fill_null(batch.column(flag), False).to_numpy(zero_copy_only=False)
+                before = last.get(name)
+                starts, goes_on = _steps(keys, before and before[1:])
+                seen = np.maximum.accumulate(np.where(flags, np.arange(n), -1))
+                place = np.concatenate([[-1], seen[:-1]])
+                # One value more stands behind the batch's own: that of the rows before it.
+                pool = pa.concat_arrays([values, pa.array([before[0] if before else None], type=values.type)])
+                taken = np.where(place >= starts, place, np.where((starts == 0) & goes_on, n, -1))
+                cols[name] = pool.take(pa.array(taken, mask=taken < 0))
+                if seen[-1] >= 0:
+                    at = int(seen[-1])
+                    last[name] = (values[at].as_py(), *(k[at].as_py() for k in keys))
+            yield pa.RecordBatch.from_arrays([cols[c] for c in out_names], names=out_names)
+    return carry
+
+
+def carry_forward(df: DataFrame, order_by: OrderKey, partition_by: Sequence[str],
+                  carries: dict[str, tuple[str, str]], buckets: int | None = None) -> DataFrame:
+    """Add, for each name of ``carries``, the value that the last earlier row had.
+
+    A carry names a boolean column and a value column: its result is the value on the
+    nearest row before this one, in ``order_by`` order and in the same group, whose
+    boolean is true; NULL if there is none. With facts of two kinds in one table this
+    is an as-of join that compares nothing: a group's rows may span any number of
+    buckets, whose last values are handed on.
+    """
+    ranged = range_sorted(df, order_by, buckets)
+    position = F.monotonically_increasing_id()
+    latest = [F.max_by(F.struct(value, *partition_by), F.when(F.col(flag), F.col(_POS))).alias(f"_last_{k}")
+              for k, (flag, value) in enumerate(carries.values())]
+    rows = ranged.withColumn(_POS, position).groupBy(BUCKET).agg(*latest).collect()
+    handed, last = {}, {}
+    for row in sorted(rows, key=lambda r: r[BUCKET]):
+        handed[row[BUCKET]] = dict(last)
+        last |= {name: tuple(found) for name, found in zip(carries, row[1:], strict=True) if found is not None}
+    fields = [*ranged.schema.fields, *(T.StructField(name, ranged.schema[value].dataType) for name, (_, value) in carries.items())]
+    schema = T.StructType(fields)
+    carrier = _make_carrier(df.sparkSession.sparkContext.broadcast(handed), carries, list(partition_by), schema.names)
+    return ranged.mapInArrow(carrier, schema).drop(BUCKET)

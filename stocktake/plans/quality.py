@@ -38,8 +38,8 @@ def not_null_report(src: Sources) -> DataFrame:
         rules.null_counts(src.employees, "src_employees",
                           ["employee_id", "first_name", "last_name"]),
         rules.null_counts(src.counts, "inventory_counts",
-                          ["inventory_date", "employee_id", "product_id",
-                           "reorder_level", "inventory_count"],
+                          ["record_id", "inventory_date", "employee_id",
+                           "product_id", "reorder_level", "inventory_count"],
                           missing={"inventory_date": date_missing}),
     ]
     return _union(parts)
@@ -196,7 +196,7 @@ def validate_load(src: Sources, limit: int = MAX_NAME_LENGTH) -> DataFrame:
               .join(_known(src.employees, "employee_id", "employee_id", "_ke"),
                     "employee_id", "left"))
     inventories = _row_rules(counts, "inventories", {
-        "not_null": _nulls(compact_to_date("inventory_date").isNull(), "employee_id",
+        "not_null": _nulls("record_id", compact_to_date("inventory_date").isNull(), "employee_id",
                            "product_id", "reorder_level", "inventory_count"),
         "nonnegative": _flag(F.col("inventory_count") < 0),
         "foreign_key": (_flag(F.col("product_id").isNotNull() & F.col("_kp").isNull())

@@ -105,10 +105,20 @@ def category_totals(facts: DataFrame, products: DataFrame, categories: DataFrame
     """Total stock by category and date, in category and date order. Two dates in
     one month give two rows with the same label."""
     totals = grouped_counts(facts, products, categories)
-    return _labelled(totals.orderBy(name_key("group_name"), "inventory_date"))
+    return labelled_totals(totals.orderBy(name_key("group_name"), "inventory_date"))
 
 
-def _labelled(totals: DataFrame) -> DataFrame:
+def ranked_category_totals(counts: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Total stock by category and count date with its row number in the report, stored
+    once: the count feed is summed a single time for all that reads the totals."""
+    facts = dated_counts(counts).select("product_id", "inventory_date", "inventory_count")
+    return sequence_rows(grouped_counts(facts, products, categories), [name_key("group_name"), F.col("inventory_date")], "report_row")
+
+
+def labelled_totals(totals: DataFrame, limit: int | None = None) -> DataFrame:
+    """Category totals labelled by month; with ``limit``, of ranked ones the first rows."""
+    if limit is not None:
+        totals = totals.filter(F.col("report_row") <= limit)
     return totals.select(F.col("group_name").alias("category_name"),
                          month_label("inventory_date").alias("month_label"),
                          "category_count")
@@ -118,10 +128,4 @@ def category_inventory(counts: DataFrame, products: DataFrame,
                        categories: DataFrame, limit: int | None = None) -> DataFrame:
     """Total stock by category and count date, labelled by month; with ``limit``,
     the first rows in report order, cut by dense row numbers."""
-    facts = dated_counts(counts).select("product_id", "inventory_date",
-                                        "inventory_count")
-    if limit is None:
-        return category_totals(facts, products, categories)
-    ordered = sequence_rows(grouped_counts(facts, products, categories),
-                            [name_key("group_name"), F.col("inventory_date")], "report_row")
-    return _labelled(ordered.filter(F.col("report_row") <= limit))
+    return labelled_totals(ranked_category_totals(counts, products, categories), limit)

@@ -9,6 +9,7 @@ SELECT * FROM (
   UNION ALL SELECT 'src_employees', 'employee_id', count(*) FILTER (WHERE employee_id IS NULL) FROM src_employees
   UNION ALL SELECT 'src_employees', 'first_name', count(*) FILTER (WHERE first_name IS NULL) FROM src_employees
   UNION ALL SELECT 'src_employees', 'last_name', count(*) FILTER (WHERE last_name IS NULL) FROM src_employees
+  UNION ALL SELECT 'inventory_counts', 'record_id', count(*) FILTER (WHERE record_id IS NULL) FROM inventory_counts
   UNION ALL SELECT 'inventory_counts', 'inventory_date', count(*) FILTER (WHERE CASE WHEN regexp_full_match(inventory_date, '[0-9]{8}') THEN CAST(try_strptime(inventory_date, '%Y%m%d') AS DATE) END IS NULL) FROM inventory_counts
   UNION ALL SELECT 'inventory_counts', 'employee_id', count(*) FILTER (WHERE employee_id IS NULL) FROM inventory_counts
   UNION ALL SELECT 'inventory_counts', 'product_id', count(*) FILTER (WHERE product_id IS NULL) FROM inventory_counts

@@ -15,7 +15,7 @@ WITH counts AS (
   UNION ALL SELECT 'employees', 'primary_key', (SELECT count(*) FROM (SELECT employee_id FROM src_employees GROUP BY 1 HAVING count(*) > 1 OR employee_id IS NULL))
   UNION ALL SELECT 'employees', 'max_length', count(*) FILTER (WHERE length(first_name) > 100) + count(*) FILTER (WHERE length(last_name) > 100) FROM src_employees
   UNION ALL SELECT 'employees', 'manager_reference', count(*) FILTER (WHERE reports_to IS NOT NULL AND reports_to NOT IN (SELECT employee_id FROM src_employees)) FROM src_employees
-  UNION ALL SELECT 'inventories', 'not_null', count(*) FILTER (WHERE CASE WHEN regexp_full_match(inventory_date, '[0-9]{8}') THEN CAST(try_strptime(inventory_date, '%Y%m%d') AS DATE) END IS NULL) + count(*) FILTER (WHERE employee_id IS NULL) + count(*) FILTER (WHERE product_id IS NULL) + count(*) FILTER (WHERE reorder_level IS NULL) + count(*) FILTER (WHERE inventory_count IS NULL) FROM inventory_counts
+  UNION ALL SELECT 'inventories', 'not_null', count(*) FILTER (WHERE record_id IS NULL) + count(*) FILTER (WHERE CASE WHEN regexp_full_match(inventory_date, '[0-9]{8}') THEN CAST(try_strptime(inventory_date, '%Y%m%d') AS DATE) END IS NULL) + count(*) FILTER (WHERE employee_id IS NULL) + count(*) FILTER (WHERE product_id IS NULL) + count(*) FILTER (WHERE reorder_level IS NULL) + count(*) FILTER (WHERE inventory_count IS NULL) FROM inventory_counts
   UNION ALL SELECT 'inventories', 'primary_key', (SELECT count(*) FROM (SELECT record_id FROM inventory_counts GROUP BY 1 HAVING count(*) > 1 OR record_id IS NULL))
   UNION ALL SELECT 'inventories', 'nonnegative', count(*) FILTER (WHERE inventory_count < 0) FROM inventory_counts
   UNION ALL SELECT 'inventories', 'foreign_key', count(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM src_products)) + count(*) FILTER (WHERE employee_id IS NOT NULL AND employee_id NOT IN (SELECT employee_id FROM src_employees)) FROM inventory_counts

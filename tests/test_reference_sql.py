@@ -11,7 +11,7 @@ import pytest
 from stocktake import jobs
 from stocktake.plans import sql as reference_sql
 
-TABLES = ["src_categories", "src_products", "src_employees", "inventory_counts"]
+TABLES = ["src_categories", "src_products", "src_employees", "inventory_counts", "src_price_changes"]
 
 
 def _norm(v):
