@@ -126,6 +126,17 @@ def calibrate(model: LanguageModel, rows: list[tuple[np.ndarray, np.ndarray, int
     model.temperature = float(trial[int(np.argmin(loss))])
 
 
+def language_sample(rows: DataFrame, each: int) -> DataFrame:
+    """(text, lang): the ``each`` different texts of every language with the lowest hashes."""
+    # The lowest hashes of a language are among the lowest of its buckets, so no task sorts a whole language.
+    keyed = rows.withColumn("key", F.xxhash64("text"))
+    lowest = keyed.select("lang", "key").distinct()
+    for group in (["lang", F.pmod("key", F.lit(SAMPLE_BUCKETS))], ["lang"]):
+        lowest = lowest.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("key"))).filter(F.col("rank") <= each).drop("rank")
+    last = lowest.groupBy("lang").agg(F.max("key").alias("last"))
+    return keyed.join(F.broadcast(last), "lang").filter("key <= last").dropDuplicates(["lang", "key"]).select("text", "lang")
+
+
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                          sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
     """Learn from the rows that have a text and a language; None if none has.
@@ -165,22 +176,26 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                                               pa.array([c for _, c in found], pa.list_(pa.int64())), batch.column(1)],
                                              names=["places", "counts", "lang"])
 
-    # The lowest hashes of a language are among the lowest of its buckets, so no task sorts a whole language.
-    each = max(1, sample_docs // len(languages))
-    keyed = rows.withColumn("key", F.xxhash64("text"))
-    lowest = keyed.select("lang", "key").distinct()
-    for group in (["lang", F.pmod("key", F.lit(SAMPLE_BUCKETS))], ["lang"]):
-        lowest = lowest.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("key"))).filter(F.col("rank") <= each).drop("rank")
-    last = lowest.groupBy("lang").agg(F.max("key").alias("last"))
-    sample = keyed.join(F.broadcast(last), "lang").filter("key <= last").dropDuplicates(["lang", "key"]).select("text", "lang")
-    taken = sample.mapInArrow(features, "places array<long>, counts array<long>, lang string").toArrow()
+    def fit(batches):
+        examples = []
+        for batch in batches:
+            bounds = batch.column(0).offsets.to_numpy()
+            places, counts = (batch.column(c).values.to_numpy() for c in (0, 1))
+            examples += [(places[a:b], counts[a:b], number[lang]) for a, b, lang in zip(bounds, bounds[1:], batch.column(2).to_pylist(), strict=False) if b > a]
+        examples.sort(key=lambda x: (x[2], len(x[0]), x[0].tobytes()))
+        unseen, learnt = examples[::5], [x for k, x in enumerate(examples) if k % 5]
+        follow_leader(model, learnt or unseen)
+        if unseen:
+            calibrate(model, unseen)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.temperature])], names=["weights", "temperature"])
+
+    # The sample is bounded, so one task can learn from it, and the driver gets the weights alone.
     number = {lang: k for k, lang in enumerate(languages)}
-    examples = sorted(((np.array(r["places"], np.int64), np.array(r["counts"], np.int64), number[r["lang"]])
-                       for r in taken.to_pylist() if r["places"]), key=lambda x: (x[2], len(x[0]), x[0].tobytes()))
-    unseen, learnt = examples[::5], [x for k, x in enumerate(examples) if k % 5]
-    follow_leader(model, learnt or unseen)
-    if unseen:
-        calibrate(model, unseen)
+    sample = language_sample(rows, max(1, sample_docs // len(languages)))
+    taken = sample.mapInArrow(features, "places array<long>, counts array<long>, lang string")
+    learnt = taken.repartition(1).mapInArrow(fit, "weights binary, temperature double").first()
+    if learnt:
+        model.weights, model.temperature = np.frombuffer(learnt["weights"]).reshape(model.weights.shape), learnt["temperature"]
     return model
 
 

@@ -1,8 +1,11 @@
-"""Mixing sources to target weights, exact to the word.
+"""Mixing sources to target weights by a low-discrepancy schedule.
 
-Each source is shuffled and read from its start, over again when it runs out,
-until the mix has the source's target of words. How often a word is taken follows
-from its place in the source alone, whatever the size of the corpus.
+The mix is a row of slots. The golden ratio gives each slot a point between 0 and 1,
+and the point falls into one source's share of the targets, so that any stretch of
+the mix holds all sources in about their shares. Each source is shuffled and cut into
+blocks of equal size, as many as its slots need, and its slots take them in turn, over
+again when they run out. The last one ends where the source's target is met, so the
+words taken are exact however small a source is beside the corpus.
 """
 
 from __future__ import annotations
@@ -15,6 +18,9 @@ from stocktake.llm.shared import stored
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SHUFFLE_BUCKETS = 4096
+SLOTS = 1 << 14
+MOST_BLOCKS = 1 << 16
+GOLDEN = (5 ** 0.5 - 1) / 2
 
 
 def word_count(text: Column) -> Column:
@@ -57,27 +63,72 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     return leveled.select("source", "source_size", F.least("_limit", F.col("_level") * F.col("_weight")).alias("target"))
 
 
+def slot_schedule(targets: DataFrame) -> DataFrame:
+    """(known, slot, turn): the source of each slot, and how many of its slots came before.
+
+    ``targets`` has known, source_size and target. Points meet shares in the cells of an
+    even grid, so no point is compared with every source. A source whose share no
+    point hits gets the slot at its place.
+    """
+    before = Window.orderBy("known").rowsBetween(Window.unboundedPreceding, -1)
+    whole = F.sum("target").over(Window.partitionBy())
+    shares = targets.filter("target > 0").select("known", (F.coalesce(F.sum("target").over(before), F.lit(0.0)) / whole).alias("low"),
+                                                 (F.sum("target").over(Window.orderBy("known")) / whole).alias("high"))
+    cells = shares.withColumn("cell", F.explode(F.expr(f"sequence(cast(floor(low * {SLOTS}) as int), cast(floor(high * {SLOTS}) as int))")))
+    points = targets.sparkSession.range(SLOTS).select(F.col("id").alias("slot"), (F.col("id") * F.lit(GOLDEN) % 1).alias("point"))
+    hit = points.withColumn("cell", F.floor(F.col("point") * SLOTS).cast("int")).join(cells, "cell").filter("point >= low and point < high").select("known", "slot")
+    missed = shares.join(hit, "known", "left_anti").select("known", F.floor(F.col("low") * SLOTS).alias("slot"))
+    return hit.unionByName(missed).withColumn("turn", F.row_number().over(Window.partitionBy("known").orderBy("slot")) - 1)
+
+
+def scheduled_blocks(targets: DataFrame) -> DataFrame:
+    """(known, blocks, block, begins, ends, times, cut, first_slot) per block that is taken.
+
+    A block holds the words from ``begins`` to before ``ends`` of its shuffled source. It
+    is taken whole ``times`` times, and once more up to before ``cut``, if that is set.
+    """
+    slots = stored(slot_schedule(targets), "mix-slots")
+    sized = (targets.join(slots.groupBy("known").agg(F.count(F.lit(1)).alias("slots")), "known").withColumn("words", F.expr("cast(round(target) as bigint)"))
+             .filter("words > 0")
+             .withColumn("blocks", F.expr(f"greatest(1, least(source_size, {MOST_BLOCKS}, cast(round(slots * source_size / target) as bigint)))"))
+             .withColumn("takes", F.expr("words div source_size * blocks + if(words % source_size > 0, (words % source_size * blocks - 1) div source_size + 1, 0)")))
+    takes = (sized.withColumn("take", F.explode(F.expr("sequence(0, takes - 1)"))).withColumn("turn", F.expr("cast(least(take, slots - 1) as int)"))
+             .join(slots, ["known", "turn"]).withColumn("block", F.expr("take % blocks"))
+             .withColumns({"begins": F.expr("block * source_size div blocks"), "ends": F.expr("(block + 1) * source_size div blocks"),
+                           "left": F.expr("words - take div blocks * source_size")}))
+    return takes.groupBy("known", "blocks", "block", "begins", "ends").agg(
+        F.count_if(F.col("left") >= F.col("ends")).alias("times"), F.max(F.when(F.col("left") < F.col("ends"), F.col("left"))).alias("cut"),
+        F.min("slot").alias("first_slot"))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """One row per row of ``docs``: id, size, source_size, target, taken.
+    """One row per row of ``docs``: id, size, source_size, target, taken, first_slot.
 
     ``size`` counts the words of the whole text (null: 0) and ``taken`` those
     that the mix takes from it, repeats included, never over ``max_repeats``
-    times the size. They add up to each source's target, rounded; the last reading
-    of a source may end inside a document. Null sources form one source; null ids
-    and repeated rows are documents of their own. The order within a source follows
-    a hash of id and text, so reruns agree.
+    times the size. They add up to each source's target, rounded; a source's last block
+    may end inside a document. ``first_slot`` is the slot in which the document first
+    appears, null if it never does. Null sources form one source; null ids and repeated
+    rows are documents of their own. The order within a source follows a hash of id and
+    text, so reruns agree.
     """
+    known = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
                        F.xxhash64(F.col(id_col), F.col(text_col)).alias("shuffle"))
     sized = stored(rows.withColumn("row", F.monotonically_increasing_id())
-                   .withColumn("bucket", F.pmod("shuffle", F.lit(SHUFFLE_BUCKETS)))
-                   .withColumn("known", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))), "sized-documents")
-    targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats), "source-targets")
-    # Every word is taken in each full reading of its source, and those before the place where the last one ends once more.
-    words, whole = "cast(round(target) as bigint)", "greatest(source_size, 1)"
-    readings = targets.select(F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("known"), "source_size", "target",
-                              F.expr(f"{words} div {whole}").alias("full"), F.expr(f"{words} % {whole}").alias("rest"))
-    placed = _running(sized, ["known"], "bucket", ["shuffle", "id", "row"], "size", "start").join(readings, "known")
-    return placed.select(F.col("id").alias(id_col), "size", "source_size", "target",
-                         F.expr("full * size + greatest(0, least(size, rest - start))").cast("long").alias("taken"))
+                   .withColumn("bucket", F.pmod("shuffle", F.lit(SHUFFLE_BUCKETS))).withColumn("known", known), "sized-documents")
+    targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats).withColumn("known", known), "source-targets")
+    blocks = stored(scheduled_blocks(targets), "mix-blocks")
+
+    numbers = targets.select("known", "source_size", "target").join(blocks.groupBy("known").agg(F.first("blocks").alias("blocks")), "known", "left")
+    placed = _running(sized, ["known"], "bucket", ["shuffle", "id", "row"], "size", "start").join(numbers, "known")
+    of_word = "(({} + 1) * blocks - 1) div greatest(source_size, 1)"
+    met = F.when((F.col("size") > 0) & F.col("blocks").isNotNull(), F.expr(f"sequence({of_word.format('start')}, {of_word.format('(start + size - 1)')})"))
+    spread = placed.withColumn("block", F.explode_outer(met)).join(blocks.drop("blocks"), ["known", "block"], "left")
+    shared = "greatest(0, least(start + size, {}) - greatest(start, begins))"
+    words = F.expr(f"times * {shared.format('ends')} + if(cut is null, 0, {shared.format('cut')})")
+    slot = F.when(words > 0, F.col("first_slot"))
+    mixed = spread.withColumns({"words": words, "slot": slot}).groupBy("row", "id", "size", "source_size", "target").agg(
+        F.coalesce(F.sum("words"), F.lit(0)).cast("long").alias("taken"), F.min("slot").alias("first_slot"))
+    return mixed.select(F.col("id").alias(id_col), "size", "source_size", "target", "taken", "first_slot")

@@ -255,13 +255,14 @@ def test_language_model_on_unseen_texts(spark):
 
 
 def test_language_model_learns_from_a_fixed_number_of_different_texts(spark, monkeypatch):
-    seen = []
-    monkeypatch.setattr(language_id, "follow_leader", lambda model, rows: seen.extend(rows))
-    monkeypatch.setattr(language_id, "calibrate", lambda model, rows: seen.extend(rows))
+    asked = []
+    sample = language_id.language_sample
+    monkeypatch.setattr(language_id, "language_sample", lambda rows, each: asked.append(sample(rows, each)) or asked[-1])
     texts = [chr(97 + i % 26) * (1 + i // 26) for i in range(100)] * 3
     language_id.train_language_model(table(spark, texts, lang=["aa" if len(t) < 3 else "bb" for t in texts]), sample_docs=20)
-    assert sorted(label for *_, label in seen) == [0] * 10 + [1] * 10
-    assert len({(p.tobytes(), c.tobytes()) for p, c, _ in seen}) == 20
+    seen = asked[0].collect()
+    assert sorted(r.lang for r in seen) == ["aa"] * 10 + ["bb"] * 10
+    assert len({r.text for r in seen}) == 20
 
 
 def test_site_lines_are_dropped_on_their_site_only(spark):
@@ -324,6 +325,33 @@ def test_mix_meets_its_targets(spark):
 
 
 
+def test_mix_follows_its_schedule(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SLOTS", 64)
+    random.seed(9)
+    docs = spark.createDataFrame([(i, "w " * random.choice([0, 1, 7, 60]), random.choice("aaaaab") if i else "tiny") for i in range(150)] + [(200, "w", "tiny")],
+                                 "doc_id long, text string, source string")
+    mixed = {r.doc_id: r for r in source_mix.mix_sources(docs).collect()}
+    order = docs.withColumn("h", F.xxhash64("doc_id", "text")).orderBy("source", F.pmod("h", F.lit(source_mix.SHUFFLE_BUCKETS)), "h").collect()
+    read = {s: [r.doc_id for r in order if r.source == s for _ in r.text.split()] for s in ("a", "b", "tiny")}
+    target = {r.source: mixed[r.doc_id].target for r in order}
+    share, slots = np.cumsum([target[s] for s in read]) / sum(target.values()), {s: [] for s in read}
+    for slot in range(64):
+        slots[[*read][int(np.searchsorted(share, slot * source_mix.GOLDEN % 1, side="right"))]].append(slot)
+    taken, first = dict.fromkeys(mixed, 0), {}
+    for (source, words), low in zip(read.items(), [0, *share], strict=False):
+        turns = slots[source] or [int(low * 64)]
+        left, blocks = round(target[source]), max(1, min(len(words), round(len(turns) * len(words) / target[source])))
+        take = 0
+        while left:
+            begin, end = (take % blocks + k for k in (0, 1))
+            part = words[begin * len(words) // blocks:end * len(words) // blocks][:left]
+            for doc in part:
+                taken[doc] += 1
+                first[doc] = min(first.get(doc, 64), turns[min(take, len(turns) - 1)])
+            left, take = left - len(part), take + 1
+    assert {d: (r.taken, r.first_slot) for d, r in mixed.items()} == {d: (n, first.get(d)) for d, n in taken.items()}
+
+
 def test_small_sources_of_a_large_corpus_meet_their_targets(spark):
     docs = spark.range(120).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 3, "small").when(F.col("id") < 6, "some").otherwise("big").alias("source"),
@@ -337,3 +365,37 @@ def test_one_of_each_text_stays_whatever_the_ids(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (7, "g h i j k l"), (7, "m n o p q r"), (8, "m n o p q r")]
     left = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted(r.text for r in left) == ["a b c d e f", "g h i j k l", "m n o p q r"]
+
+
+def clashing(df):
+    """``df`` with columns that a careless stage might use itself."""
+    for name in ("_id", "_copy", "_copies", "_times", "_language", "_confidence", "row", "size", "taken"):
+        df = df.withColumn(name, F.lit(name))
+    return df
+
+
+@pytest.mark.parametrize("doc_id", ["id", "cast(null as long)", "id % 3"])
+def test_mixed_documents_follow_the_weights_whatever_the_ids(spark, doc_id):
+    docs = clashing(spark.range(400).select(F.expr(doc_id).alias("doc_id"), F.concat(F.lit("w x y t"), "id").alias("text"), F.expr("if(id < 200, 'a', 'b')").alias("source")))
+    mixed = corpus_pipeline.weighted_mix(spark, docs, "")
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= {tuple(r) for r in docs.collect()}
+    count = dict(map(tuple, mixed.groupBy("source").count().collect()))
+    assert abs(count["a"] - 286) <= 2 and abs(count["b"] - 114) <= 2
+
+
+def test_documents_of_a_known_language_without_their_site_s_lines(spark):
+    texts = [f"ka lo ka mi lo ka {i}\nAll rights" if i % 2 else f"strung ach ung str {i}\nAll rights" for i in range(60)]
+    docs = clashing(table(spark, [*texts, "12 34", None, ""], lang=[["bb", "aa"][i % 2] for i in range(60)] + [None] * 3, source=["site"] * 63))
+    told = corpus_pipeline.known_language(spark, docs, "")
+    assert told.columns == docs.columns and sorted(r.text for r in told.collect()) == sorted(texts)
+    assert corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").count() == 60
+    cleaned = corpus_pipeline.without_boilerplate(spark, told, "")
+    assert cleaned.columns == docs.columns and sorted(r.text for r in cleaned.collect()) == sorted(t.split("\n")[0] for t in texts)
+
+
+def test_pipeline_ends_in_token_ids(spark, scratch, tokenizer_file):
+    texts = [f"ka lo ka mi lo ka {i} ka{i} mi{i} lo{i}" for i in range(30)]
+    table(spark, texts, lang=["aa"] * 30, source=["site"] * 30).write.parquet(f"{scratch}/documents.parquet")
+    rows = corpus_pipeline.run(spark, scratch).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(30))
+    assert all(np.frombuffer(r.ids, "<u4").tolist() == expected_ids(tokenizer_file, texts[r.doc_id]) and r.n_tokens == len(r.ids) // 4 for r in rows)
