@@ -29,8 +29,9 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     model = train_language_model(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    told = predict_language(docs, model, label="_language", score="_confidence", keep_text=True)
-    return told.filter((F.col("_language") != UNKNOWN) & (F.col("_confidence") >= LEAST_CONFIDENCE)).select(*docs.columns)
+    language, confidence = private_name("language"), private_name("confidence")
+    told = predict_language(docs, model, label=language, score=confidence, keep_text=True)
+    return told.filter((F.col(language) != UNKNOWN) & (F.col(confidence) >= LEAST_CONFIDENCE)).select(*docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,13 +51,16 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as often as the source mix takes them. A document of which it
-    takes a part is in or out by a hash of its id; one without words is out."""
-    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("_times"))
-    chance = F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) / (1 << 20)
-    copies = taken.select("_id", (F.floor("_times") + F.when(chance < F.col("_times") % 1, 1).otherwise(0)).cast("int").alias("_copies"))
-    mixed = docs.join(copies.filter("_copies > 0"), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    """Documents as often as the source mix takes them. One of which it takes a part
+    is in or out by a hash; one without words is out. Each row counts for itself, so ids
+    may be missing or repeated."""
+    row, copies = private_name("row"), private_name("copies")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    times = F.col("taken") / F.col("size")
+    chance = F.pmod(F.xxhash64(row), F.lit(1 << 20)) / (1 << 20)
+    taken = mix_sources(numbered, row).filter("taken > 0").select(row, (F.floor(times) + F.when(chance < times % 1, 1).otherwise(0)).cast("int").alias(copies))
+    mixed = numbered.join(taken.filter(F.col(copies) > 0), row)
+    return mixed.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
