@@ -172,8 +172,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
         grams = Grams()
         for batch in small_batches(batches):
             found = list(grams.counts(batch.column(0).to_pylist()))
-            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.list_(pa.int64())),
-                                              pa.array([c for _, c in found], pa.list_(pa.int64())), batch.column(1)],
+            yield pa.RecordBatch.from_arrays([pa.array([p.astype(np.int16) for p, _ in found], pa.list_(pa.int16())),
+                                              pa.array([c.astype(np.int32) for _, c in found], pa.list_(pa.int32())), batch.column(1)],
                                              names=["places", "counts", "lang"])
 
     def fit(batches):
@@ -192,7 +192,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     # The sample is bounded, so one task can learn from it, and the driver gets the weights alone.
     number = {lang: k for k, lang in enumerate(languages)}
     sample = language_sample(rows, max(1, sample_docs // len(languages)))
-    taken = sample.mapInArrow(features, "places array<long>, counts array<long>, lang string")
+    taken = sample.mapInArrow(features, "places array<short>, counts array<int>, lang string")
     learnt = taken.repartition(1).mapInArrow(fit, "weights binary, temperature double").first()
     if learnt:
         model.weights, model.temperature = np.frombuffer(learnt["weights"]).reshape(model.weights.shape), learnt["temperature"]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocktake.llm.shared import kept_in_worker, small_batches
+from stocktake.llm.shared import small_batches
 from stocktake.llm.word_ids import MEMO_WORD_CHARS, TextEncoder, WordMerger, id_bytes, laid_out, quiet_tokenizer, text_slices, text_words
 from stocktake.session import fresh_dir
 
@@ -172,7 +172,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     name, shared = ship_lexicon(spark, lexicon), spark.sparkContext.broadcast(definition)
 
     def encode(batches):
-        encoder = kept_in_worker(name, lambda: TextEncoder(shared.value, Transducer.mapped(SparkFiles.get(name)), MEMO_WORDS))
+        encoder = TextEncoder(shared.value, Transducer.mapped(SparkFiles.get(name)), MEMO_WORDS)
         for batch in batches:
             at = 0
             for ids, sizes in encoder.encode(batch.column(1)):
