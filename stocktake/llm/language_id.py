@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktake.llm.shared import small_batches
+from stocktake.llm.shared import returning_memory, small_batches
 
 FEATURES = 1 << 15
 SAMPLE_DOCS = 3000
@@ -147,6 +147,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
 
+    @returning_memory
     def frequencies(batches):
         grams, total, texts = Grams(), np.zeros(FEATURES, dtype=np.int64), 0
         for batch in small_batches(batches):
@@ -168,6 +169,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     idf[places] = np.log((1 + seen[-1]) / (1 + np.array([seen[p] for p in places.tolist()]))) + 1
     model = LanguageModel(languages, idf, np.zeros((FEATURES, len(languages))))
 
+    @returning_memory
     def features(batches):
         grams = Grams()
         for batch in small_batches(batches):
@@ -176,6 +178,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                                               pa.array([c.astype(np.int32) for _, c in found], pa.list_(pa.int32())), batch.column(1)],
                                              names=["places", "counts", "lang"])
 
+    @returning_memory
     def fit(batches):
         examples = []
         for batch in batches:
@@ -209,6 +212,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text_col: str
     shared = spark.sparkContext.broadcast(vars(model) if model else None)
     columns = [c for c in docs.columns if c not in (text_col, label, score)]
 
+    @returning_memory
     def predict(batches):
         model, grams = LanguageModel(**shared.value) if shared.value else None, Grams()
         for batch in small_batches(batches):

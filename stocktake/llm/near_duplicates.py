@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.llm.components import components
-from stocktake.llm.shared import stored
+from stocktake.llm.shared import returning_memory, stored
 from stocktake.llm.shingles import WordHasher, shingle_sets
 
 BANDS, BAND_ROWS = 32, 4
@@ -46,6 +46,7 @@ def _sign(width: int):
             np.minimum(least, np.multiply.outer(factors, shingles[k:k + 2048]).min(axis=1), out=least)
         return (least >> np.uint64(32)).astype("<u4")
 
+    @returning_memory
     def sign(batches):
         hasher = WordHasher()
         for batch in batches:
@@ -95,6 +96,7 @@ def _signs(column: pa.Array) -> np.ndarray:
 
 def _likely(pairs: DataFrame, signed: DataFrame, least: list[int]) -> DataFrame:
     """The pairs (a, b) that survive the sequential comparison of signatures."""
+    @returning_memory
     def prune(batches):
         for batch in batches:
             if batch.num_rows:
@@ -108,6 +110,7 @@ def _likely(pairs: DataFrame, signed: DataFrame, least: list[int]) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
+    @returning_memory
     def confirm(batches):
         hasher = WordHasher()
         for batch in batches:

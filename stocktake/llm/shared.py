@@ -3,6 +3,7 @@ of a size that suits Python."""
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 import uuid
@@ -53,3 +54,20 @@ def kept_in_worker(key: str, make: Callable[[], Any]) -> Any:
         kept["value"] = make()
         kept["key"] = key
     return kept["value"]
+
+
+def returning_memory(task: Callable) -> Callable:
+    """``task`` for ``mapInArrow``, after which its worker hands freed memory back.
+
+    Workers wait for later tasks beside those of other stages; what they hold on to
+    would be missing there.
+    """
+    def run(batches):
+        try:
+            yield from task(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+                trim(0)
+
+    return run

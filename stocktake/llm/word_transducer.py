@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocktake.llm.shared import small_batches
+from stocktake.llm.shared import returning_memory, small_batches
 from stocktake.llm.word_ids import MEMO_WORD_CHARS, TextEncoder, WordMerger, id_bytes, laid_out, quiet_tokenizer, text_slices, text_words
 from stocktake.session import fresh_dir
 
@@ -40,6 +40,7 @@ def frequent_words(texts: DataFrame, text_col: str, words: int = LEXICON_WORDS)
     takes the count of the first one beyond from all (the Misra-Gries summary),
     so no word that makes up more than 1 in ``COUNTERS`` of a task is lost.
     """
+    @returning_memory
     def count(batches):
         counts: Counter[str] = Counter()
         for batch in small_batches(batches):
@@ -171,6 +172,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     lexicon = Transducer.compile(words, *WordMerger(definition).merge(words))
     name, shared = ship_lexicon(spark, lexicon), spark.sparkContext.broadcast(definition)
 
+    @returning_memory
     def encode(batches):
         encoder = TextEncoder(shared.value, Transducer.mapped(SparkFiles.get(name)), MEMO_WORDS)
         for batch in batches:
@@ -196,6 +198,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", na
     shared = encoded.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     columns = [c for c in encoded.columns if c != name]
 
+    @returning_memory
     def decode(batches):
         tokens = _token_texts(shared.value)
         tokenizer = quiet_tokenizer(shared.value) if tokens is None else None
