@@ -8,12 +8,13 @@ target -- and is otherwise rejected whole, leaving the target unchanged.
 Accepted records get inventory ids after the largest existing one, ordered
 by batch, date, employee, product and record.
 
-Batches are processed in waves of consecutive batch ids, one distributed
-pass per wave, rather than one Spark job per batch. Batches inside a wave
-are independent except through record_ids shared across batches, which are
-resolved in batch order. Each wave:
+The feed is read once: every record is checked against the rules and stored in
+batch order, and records that several batches hold are also stored apart. Batches
+are then decided in waves of consecutive batch ids, which read only their own
+records. Batches depend on each other only through the records they share, which
+the earliest accepted batch keeps. Each wave:
 
-1. decides every batch of the wave against the committed target,
+1. decides its batches in order,
 2. writes the accepted records into the target as one partition folder
    per wave, replacing only that folder (so a wave redone after a stop
    writes an identical folder and never appends twice),
@@ -26,6 +27,8 @@ On restart, committed waves are skipped and keys continue from the ledger.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,7 @@ from pyspark.sql import types as T
 from stocktake.functions.dates import compact_to_date
 from stocktake.operators.ordering import sequence_rows
 from stocktake.plans.quality import flag_parsed_records
+from stocktake.session import fresh_dir
 
 TARGET_SCHEMA = T.StructType([
     T.StructField("inventory_id", T.LongType()),
@@ -110,81 +114,114 @@ def decide_batches(clean: dict[int, bool], edges: list[tuple[int, int]]) -> set[
     return accepted
 
 
-def apply_wave(counts: DataFrame, products: DataFrame, employees: DataFrame,
-               target: str, ledger: str, batch_ids: list[int],
-               commit: bool = True) -> None:
-    """Decide, write and commit one wave of batches."""
-    spark = counts.sparkSession
-    lo, hi = min(batch_ids), max(batch_ids)
-    prior = read_ledger(spark, ledger)
-    offset = prior.agg(F.max("max_inventory_id")).first()[0] or 0
+class CheckedFeed(NamedTuple):
+    """Stored results of checking the feed, both in batch order.
+
+    ``records``: one row per batch and record, ``broken`` if it breaks a rule.
+    ``shared``: batch_id, record_id and ``broken`` of those that several batches hold.
+    """
+
+    records: DataFrame
+    shared: DataFrame
+
+
+def check_feed(counts: DataFrame, products: DataFrame, employees: DataFrame,
+               target: str, after: int | None = None) -> CheckedFeed:
+    """Check the records of every batch above ``after``, the last committed one.
 
-    # One shuffle on record_id serves both the per-batch de-duplication and
-    # the search for record ids shared by batches (a partitioning on
-    # record_id satisfies both groupings).
-    records = (counts.filter(F.col("batch_id").between(lo, hi))
+    Records that the target holds from committed batches break a rule. Rows that a
+    stopped wave left there belong to later batches and do not count.
+    """
+    spark = counts.sparkSession
+    waiting = F.col("batch_id").isNotNull() if after is None else F.col("batch_id") > after
+    # One shuffle on record_id serves the de-duplication within batches and the
+    # search for records that several batches hold.
+    records = (counts.filter(waiting)
                .withColumn("valid_date", compact_to_date("inventory_date"))
                .drop("inventory_date")
                .repartition("record_id")
-               .dropDuplicates(["batch_id", "record_id"]))
-    # Batches holding the same record id: bounded by the wave's batches.
-    records = records.withColumn(
-        "_batches", F.collect_set("batch_id").over(Window.partitionBy("record_id")))
-    # Only committed batches count as existing: all of them precede this
-    # wave. Folders a stopped attempt of this same wave left behind are
-    # ignored here and replaced below.
-    existing = (read_target(spark, target).filter(F.col("batch_id") < lo)
-                .select("record_id", F.lit(True).alias("_in_target")))
-    flagged = flag_parsed_records(records, products, employees).join(
-        existing, "record_id", "left")
-    bad = (F.size("failed_rules") > 0) | F.col("_in_target").isNotNull()
-    flagged = flagged.withColumn("_bad", bad).checkpoint(eager=True)
-
-    # Everything brought to the driver below has at most one row per batch
-    # of the wave, or per pair of its batches.
-    clean = {r["batch_id"]: r["n_bad"] == 0 for r in flagged.groupBy("batch_id").agg(
-        F.count_if("_bad").alias("n_bad")).collect()}
-    edges = [(r[0], r[1]) for r in flagged.filter(F.size("_batches") > 1).select(
-        "batch_id", F.explode("_batches").alias("other")).filter(
-        F.col("other") < F.col("batch_id")).distinct().collect()]
-    accepted_ids = sorted(decide_batches(clean, edges))
-    accepted_lit = F.array(*[F.lit(b).cast("bigint") for b in accepted_ids]) \
-        if accepted_ids else F.array().cast("array<bigint>")
-    taken = F.exists("_batches", lambda x: (x < F.col("batch_id"))
-                     & F.array_contains(accepted_lit, x))
-    decided_rows = flagged.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("batch_rows"),
-        F.count_if(F.col("_bad") | taken).alias("violating_rows")).collect()
-    accepted_set = set(accepted_ids)
-    decisions = {r["batch_id"]: (r["batch_id"] in accepted_set, r["violating_rows"])
-                 for r in decided_rows}
-
-    rows = flagged.filter(F.col("batch_id").isin(accepted_ids)).select(
-        "record_id", F.col("valid_date").alias("inventory_date"), "employee_id",
-        "product_id", "reorder_level", "inventory_count", "batch_id")
-    keyed = sequence_rows(rows, APPEND_ORDER, "_rank").withColumn(
-        "inventory_id", F.col("_rank") + F.lit(offset)).drop("_rank")
-    keyed = keyed.select(*TARGET_SCHEMA.names)
-    n_new = sum(r["batch_rows"] for r in decided_rows if r["batch_id"] in accepted_set)
-    (keyed.withColumn("wave", F.lit(lo)).write.mode("overwrite")
+               .dropDuplicates(["batch_id", "record_id"])
+               .withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("record_id"))))
+    flagged = flag_parsed_records(records, products, employees)
+    broken = F.size("failed_rules") > 0
+    if after is not None:
+        existing = (read_target(spark, target).filter(F.col("batch_id") <= after)
+                    .select("record_id", F.lit(True).alias("existing")))
+        flagged = flagged.join(existing, "record_id", "left")
+        broken = broken | F.col("existing").isNotNull()
+    path = fresh_dir(spark, "checked-batches")
+    (flagged.select("batch_id", "record_id", F.col("valid_date").alias("inventory_date"), "employee_id",
+                    "product_id", "reorder_level", "inventory_count", broken.alias("broken"), "holders")
+     .repartitionByRange("batch_id", "record_id").sortWithinPartitions("batch_id")
+     .write.parquet(f"{path}/records"))
+    stored = spark.read.parquet(f"{path}/records")
+    (stored.filter("holders > 1").select("batch_id", "record_id", "broken")
+     .write.parquet(f"{path}/shared"))
+    return CheckedFeed(stored, spark.read.schema("batch_id long, record_id long, broken boolean")
+                       .parquet(f"{path}/shared"))
+
+
+def _batch_list(spark: SparkSession, ids: list[int]) -> DataFrame:
+    """Batch ids of one wave as a table small enough for every task."""
+    return F.broadcast(spark.createDataFrame([(b,) for b in ids], "batch_id long"))
+
+
+def apply_wave(feed: CheckedFeed, target: str, ledger: str, batch_ids: list[int],
+               commit: bool = True) -> None:
+    """Decide, write and commit one wave of batches.
+
+    What reaches the driver has at most one row per batch of the wave, or per
+    pair of its batches.
+    """
+    spark = feed.records.sparkSession
+    lo, hi = min(batch_ids), max(batch_ids)
+    in_wave = F.col("batch_id").between(lo, hi)
+    prior = read_ledger(spark, ledger)
+    offset = prior.agg(F.max("max_inventory_id")).first()[0] or 0
+    records = feed.records.filter(in_wave)
+    sizes = {r[0]: (r[1], r[2]) for r in records.groupBy("batch_id").agg(
+        F.count(F.lit(1)), F.count_if("broken")).collect()}
+
+    # Accepted batches share no records, so at most one earlier batch keeps each.
+    kept = (feed.shared.filter(F.col("batch_id") < lo)
+            .join(prior.filter("accepted"), "batch_id", "left_semi")
+            .select("record_id", F.lit(True).alias("kept")))
+    shared = (feed.shared.filter(in_wave & ~F.col("broken")).join(kept, "record_id", "left")
+              .select("batch_id", "record_id", F.col("kept").isNotNull().alias("kept")).checkpoint())
+    repeats = {r[0]: r[1] for r in shared.filter("kept").groupBy("batch_id").count().collect()}
+    clean = {b: not broken and b not in repeats for b, (_, broken) in sizes.items()}
+    rivals = shared.filter("not kept").join(
+        _batch_list(spark, [b for b, ok in clean.items() if ok]), "batch_id")
+    pairs = rivals.alias("x").join(rivals.alias("y"), "record_id").filter("y.batch_id < x.batch_id")
+    accepted = decide_batches(clean, [tuple(r) for r in pairs.select("x.batch_id", "y.batch_id").distinct().collect()])
+
+    chosen = _batch_list(spark, sorted(accepted))
+    winners = shared.join(chosen, "batch_id").select("record_id", F.col("batch_id").alias("winner"))
+    for r in (shared.filter("not kept").join(winners, "record_id").filter("winner < batch_id")
+              .groupBy("batch_id").count().collect()):
+        repeats[r[0]] = repeats.get(r[0], 0) + r[1]
+
+    keyed = sequence_rows(records.join(chosen, "batch_id", "left_semi"), APPEND_ORDER, "_rank").withColumn(
+        "inventory_id", F.col("_rank") + F.lit(offset))
+    (keyed.select(*TARGET_SCHEMA.names).withColumn("wave", F.lit(lo)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("wave").parquet(target))
     if not commit:
         return
-    sizes = {r["batch_id"]: r["batch_rows"] for r in decided_rows}
-    entries = [(b, sizes[b], ok, v, offset + n_new)
-               for b, (ok, v) in sorted(decisions.items())]
+    largest = offset + sum(sizes[b][0] for b in accepted)
+    entries = [(b, n, b in accepted, broken + repeats.get(b, 0), largest)
+               for b, (n, broken) in sorted(sizes.items())]
     (spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("overwrite")
      .parquet(f"{ledger}/wave-{lo:020d}-{hi:020d}"))
 
 
-def next_wave(counts: DataFrame, after: int | None, batches_per_wave: int) -> list[int]:
+def next_wave(records: DataFrame, after: int | None, batches_per_wave: int) -> list[int]:
     """The next ``batches_per_wave`` batch ids above ``after``, ascending.
 
     A top-k over the distinct batch ids: no more than the wave size ever
     reaches the driver, however many batches the feed holds.
     """
-    ids = counts.select("batch_id")
+    ids = records.select("batch_id")
     if after is not None:
         ids = ids.filter(F.col("batch_id") > after)
     return [r[0] for r in ids.distinct().orderBy("batch_id")
@@ -201,14 +238,14 @@ def apply_batches(counts: DataFrame, products: DataFrame, employees: DataFrame,
     short. ``max_waves`` stops early, as a crash would, leaving a
     resumable state.
     """
-    spark = counts.sparkSession
-    last = read_ledger(spark, ledger).agg(F.max("batch_id")).first()[0]
+    last = read_ledger(counts.sparkSession, ledger).agg(F.max("batch_id")).first()[0]
+    feed = check_feed(counts, products, employees, target, last)
     applied = 0
     while max_waves is None or applied < max_waves:
-        wave = next_wave(counts, last, batches_per_wave)
+        wave = next_wave(feed.records, last, batches_per_wave)
         if not wave:
             break
-        apply_wave(counts, products, employees, target, ledger, wave)
+        apply_wave(feed, target, ledger, wave)
         last = wave[-1]
         applied += 1
     return applied

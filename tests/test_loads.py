@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from stocktake import jobs
 from stocktake.sources.sinks import table_exists
 from tests.helpers import (GOLDEN_CATEGORIES, GOLDEN_EMPLOYEES, GOLDEN_PRODUCTS,
@@ -90,8 +92,8 @@ def test_wave_redone_after_crash_before_commit(spark, scratch):
                            read_employees(spark, root))
     target = scratch + "/c"
     # data written, ledger entry missing: as if stopped between the two
-    batches.apply_wave(counts, prods, emps, target + "/inventories",
-                       target + "/ledger", [1, 2], commit=False)
+    feed = batches.check_feed(counts, prods, emps, target + "/inventories")
+    batches.apply_wave(feed, target + "/inventories", target + "/ledger", [1, 2], commit=False)
     resumed = sorted(tuple(r) for r in jobs.resume_count_batches(
         spark, root, target=target, batches_per_wave=2).collect())
     whole = sorted(tuple(r) for r in jobs.resume_count_batches(
@@ -116,6 +118,40 @@ def test_record_id_reused_by_a_later_batch(spark, scratch):
     assert got == {1: (1, True, 0), 2: (2, False, 1), 3: (1, False, 1), 4: (1, True, 0)}
 
 
+def _shared_records(spark, scratch):
+    """Made-up feed in which six batches repeat each other's records."""
+    held = {1: [1, 2], 2: [2, 3], 3: [3, 4], 4: [4, 5, 1], 5: [6, -7], 6: [6, 7], 7: [7, 3, 8]}
+    counts = [count_row(abs(r), b, "20170101", 5, 1, 1 if r > 0 else -1) for b, rs in held.items() for r in rs]
+    return write_sources(spark, scratch + "/shared", [], [(1, "P1", None, Decimal("1"), 1, 5)],
+                         [(5, "A", "B", None)], counts)
+
+
+@pytest.mark.parametrize("per_wave", [1, 3, 10])
+def test_shared_records_stay_with_the_first_accepted_batch(spark, scratch, per_wave):
+    root = _shared_records(spark, scratch)
+    got = {r.batch_id: (r.batch_rows, r.accepted, r.violating_rows) for r in jobs.validated_append(
+        spark, root, target=scratch + "/t", batches_per_wave=per_wave).collect()}
+    assert got == {1: (2, True, 0), 2: (2, False, 1), 3: (2, True, 0), 4: (3, False, 2),
+                   5: (2, False, 1), 6: (2, True, 0), 7: (3, False, 2)}
+
+
+def test_feed_is_read_once_however_many_waves(spark, scratch, monkeypatch):
+    from stocktake.plans import batches
+    root, checks = _shared_records(spark, scratch), []
+    check = batches.check_feed
+    monkeypatch.setattr(batches, "check_feed", lambda *args: checks.append(args) or check(*args))
+    wave = batches.apply_wave
+    seen = []
+
+    def watched(feed, *args, **options):
+        seen.extend(feed.records.inputFiles())
+        wave(feed, *args, **options)
+
+    monkeypatch.setattr(batches, "apply_wave", watched)
+    jobs.validated_append(spark, root, target=scratch + "/t", batches_per_wave=2)
+    assert len(checks) == 1 and seen and not any("inventory_counts" in path for path in seen)
+
+
 def test_validate_load_gates_the_full_load(spark, scratch):
     clean = write_sources(spark, scratch + "/clean", GOLDEN_CATEGORIES, GOLDEN_PRODUCTS,
                           GOLDEN_EMPLOYEES, [count_row(1, 1, "20170101", 5, 1, 3)])
