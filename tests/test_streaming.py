@@ -72,6 +72,26 @@ def test_indicator_stream_updates_after_late_record(spark, scratch):
     assert got == {1: (0, 1), 4: (10, -1), 3: (5, 1), 2: (0, 1), 6: (20, -1)}
 
 
+def test_indicator_batch_reads_only_months_it_can_change(spark, scratch):
+    products = spark.createDataFrame([(1, "Apple"), (2, "Pear")], "product_id long, product_name string")
+    facts, out = scratch + "/facts", scratch + "/kpi"
+
+    def arrive(epoch, *rows):
+        batch = spark.createDataFrame([count_row(r, 1, day, 5, p, n) for r, day, p, n in rows], schemas.INVENTORY_COUNTS)
+        streams.indicator_batch(batch, epoch, products, facts, out)
+
+    arrive(0, (1, "20170105", 1, 10), (2, "20170120", 1, 12), (3, "20170107", 2, 7), (4, "20170301", 1, 5))
+    # Counts of January are taken away; its last record of each product must be enough.
+    counts = spark.read.parquet(facts + "/counts").filter("month > 201701").collect()
+    kept = scratch + "/kept"
+    spark.createDataFrame(counts, streams.FACTS).write.partitionBy("month").parquet(kept + "/counts")
+    spark.read.parquet(facts + "/month-ends").write.partitionBy("month").parquet(kept + "/month-ends")
+    facts = kept
+    arrive(1, (5, "20170210", 1, 9), (6, "20170411", 2, 7))
+    got = {r.record_id: (r.previous_month_count, r.count_kpi) for r in streams.read_indicators(spark, out).collect()}
+    assert got == {1: (0, 1), 2: (10, 1), 3: (0, 1), 5: (12, -1), 4: (9, -1), 6: (7, 0)}
+
+
 def test_category_stream_matches_batch(spark, scratch):
     root = _setup(spark, scratch)
     streamed = Counter(tuple(r) for r in jobs.stream_category_inventory(
