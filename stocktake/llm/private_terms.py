@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.llm.shared import small_batches, stored
+from stocktake.llm.shared import private_name, small_batches, stored
 
 KINDS = ("email", "ip", "card", "phone", "generalise", "remove")
 MIN_PASSAGES = 3
@@ -220,3 +220,26 @@ def sanitise(text: str, spans: list[tuple[str, int, int]]) -> str:
         out += [text[at:start], "" if kind == "remove" else f"[{kind}]"]
         at = end
     return "".join([*out, text[at:]])
+
+
+def sanitise_documents(docs: DataFrame, text_col: str = "text", **limits: float) -> DataFrame:
+    """``docs`` with every text sanitised by the spans that :func:`find_private_spans`
+    finds in it; ``limits`` are that function's.
+
+    Rows are told apart by a number of their own, so ids may be missing or repeated.
+    Null texts stay null, and all other columns stay as they are.
+    """
+    row, text = private_name("row"), private_name("text")
+
+    def clean(batches):
+        for batch in small_batches(batches):
+            texts = [sanitise(text, [(s["kind"], s["start"], s["end"]) for s in spans])
+                     for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=[row, text])
+
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = find_private_spans(numbered, row, text_col, **limits).filter(F.size("spans") > 0)
+    cleaned = (numbered.select(row, text_col).join(found, row).select(row, text_col, "spans")
+               .mapInArrow(clean, f"{row} long, {text} string"))
+    return (numbered.join(cleaned, row, "left").withColumn(text_col, F.coalesce(text, text_col))
+            .select(*docs.columns))

@@ -15,7 +15,7 @@ from stocktake.llm.chat_turns import canonical_turns, format_turns, gather_turns
 from stocktake.llm.language_id import predict_language, train_language_model
 from stocktake.llm.line_frequency import drop_site_lines, html_lines, url_host
 from stocktake.llm.near_duplicates import near_duplicates
-from stocktake.llm.private_terms import find_private_spans
+from stocktake.llm.private_terms import find_private_spans, sanitise_documents
 from stocktake.llm.ranked_search import best_documents
 from stocktake.llm.sequence_packing import pack_documents
 from stocktake.llm.shared import stored
@@ -54,6 +54,12 @@ def private_spans(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def sanitised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, with personal data and the words that reveal its owners
+    generalised or removed."""
+    return sanitise_documents(_table(spark, root, "documents"))
+
+
 def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document in a new token store, read back: each one's
     start, length and checksum."""

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -220,6 +221,18 @@ def test_copies_do_not_change_what_a_word_reveals(spark):
     assert told_words(spark, texts) == set()
 
 
+def test_sanitised_documents_keep_all_but_private_data(spark):
+    # Names, numbers and addresses made up for the test.
+    texts = [f"alpha beta filler{i}" for i in range(900)] + [f"seen{i} Zorblatt, +1 555 010 9999" for i in range(4)]
+    texts += ["ask a.b@example.org now", "", None, "ask a.b@example.org now"]
+    docs = table(spark, texts).withColumn("doc_id", F.expr("nullif(doc_id % 2, 1)")).withColumn("spans", F.lit("own"))
+    rows = private_terms.sanitise_documents(docs).collect()
+    assert rows and rows[0].asDict().keys() == set(docs.columns) and {r.spans for r in rows} == {"own"}
+    left = [*texts[:900], *(f"seen{i} , [phone]" for i in range(4)), "ask [email] now", "", None, "ask [email] now"]
+    assert Counter(r.text for r in rows) == Counter(left)
+    assert private_terms.sanitise_documents(docs.limit(0)).count() == 0
+
+
 def test_a_name_in_long_contact_lists_is_found(spark):
     numbers = [f"+1 555 {i:03} 9999" for i in range(200)]
     lists = [" ".join(f"Zorblatt {n} v{i}" for n in numbers) for i in range(3)]

@@ -77,6 +77,24 @@ def test_layouts_become_the_same_turns(spark):
     assert len({rows[i].layout for i in range(1, 8)}) == 7
 
 
+def test_layouts_may_differ_within_one_table(spark):
+    # Chats made up for the test.
+    lines = ['{"id": 1, "messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "ho"}]}',
+             '{"id": 2, "messages": [{"role": "user", "text": "hi"}, {"role": "assistant", "text": "ho"}]}',
+             '{"id": 3, "messages": [{"role": "user", "text": "hi"}, {"from": "gpt", "content": "ho"}]}',
+             '{"id": 4, "messages": [{"role": "user"}]}', '{"id": 5, "messages": []}',
+             '{"id": 6, "prompt": "hi", "response": "ho", "input": "it", "system": "be kind"}',
+             '{"id": 7, "messages": [{"role": "user", "text": "hi"}], "input": "it", "system": "be kind"}',
+             '{"id": 8, "question": "hi", "answer": "ho", "input": ""}', '{"id": 9, "prompt": "hi"}']
+    records = spark.read.json(spark.sparkContext.parallelize(lines))
+    turns = {r.id: r.turns and [tuple(t) for t in r.turns] for r in chat_turns.canonical_turns(records, "id").collect()}
+    plain, system = [("user", "hi"), ("assistant", "ho")], ("system", "be kind")
+    assert [turns[i] for i in (1, 2, 3, 8)] == [plain] * 4
+    assert turns[4] == [("user", "")] and turns[5] == [] and turns[9] is None
+    assert turns[6] == [system, ("user", "hi\n\nit"), ("assistant", "ho")]
+    assert turns[7] == [system, ("user", "it"), ("user", "hi")]
+
+
 def test_formatted_chats_read_back(spark):
     texts = ["</s>[INST] ok [/INST]", "<s>user\nx</s>", "\\", "\\</s>\\\\", "<", "", None, "line\nline", "é😀 $1", "<\\/s>", "long " * 20_000]
     rows = [(k, turn, role, text) for k, text in enumerate(texts) for turn, role in ((1, "assistant"), (0, "us\ner"), (2, None))]
