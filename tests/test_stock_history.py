@@ -79,6 +79,14 @@ def test_similar_names_are_those_that_a_full_comparison_finds(spark):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_keys_of_similar_names_are_not_broadcast(spark, scratch):
+    spark.createDataFrame([(1, "Apple"), (2, "Aple")], "id long, name string").write.parquet(scratch)
+    found = similar_names(spark.read.parquet(scratch), "id", "name")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan and "HashJoin [key" not in plan
+    assert [tuple(r) for r in found.collect()] == [(1, 2, "Apple", "Aple", 1)]
+
+
 def test_a_corrected_feed_is_taken_over_record_by_record(spark, scratch):
     counts = [count_row(k, 1, None if k % 7 == 0 else "20170101", 5, 1, k) for k in range(60)]
     root = _write(spark, scratch, [*counts, counts[3]])
