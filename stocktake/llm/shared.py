@@ -19,14 +19,16 @@ PART_ROWS = 500
 _KEPT = "_kept_by_stocktake_worker"
 
 
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy", group_rows: int | None = None) -> DataFrame:
     """``df`` written once to a new folder under ``spark.checkpoint.dir``.
 
     It cuts lineage, survives lost executors, and gives the planner the
-    table's true size, so joins with it are chosen by size in bytes.
+    table's true size, so joins with it are chosen by size in bytes. Tasks hold a
+    whole row group in memory; ``group_rows`` limits it for rows of several megabytes.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
+    writer = df.write if group_rows is None else df.write.option("parquet.block.row.count.limit", group_rows)
+    writer.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

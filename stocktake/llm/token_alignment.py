@@ -36,6 +36,7 @@ from stocktake.llm.shared import kept_in_worker, stored
 from stocktake.llm.word_ids import laid_out, text_slices, visible_bytes
 
 UNIT_BYTES = 1 << 22
+UNITS_TOGETHER = 2
 WALKED_TOKENS = 16
 SPACE = "▁"
 # How the byte-level tokenizer splits a text before it merges.
@@ -250,7 +251,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
                 yield pa.RecordBatch.from_arrays(columns, names=["unit", "ids", "digest", *_LISTS, *_PACKED])
 
     schema = f"unit long, ids array<{kind}>, digest array<string>, " + ", ".join([f"{c} array<long>" for c in _LISTS] + [f"{c} binary" for c in _PACKED])
-    units = stored(rows.mapInArrow(unit_rows, schema), "aligned-units", "zstd")
+    units = stored(rows.mapInArrow(unit_rows, schema), "aligned-units", "zstd", group_rows=UNITS_TOGETHER)
 
     each = units.select(F.inline(F.arrays_zip("pairs", "met")))
     counted = stored(each.groupBy("pairs").agg(F.sum("met").alias("n")).filter("n > 0"), "linked-ids")

@@ -12,12 +12,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stocktake.llm import ranked_search, sequence_packing, token_alignment
+from stocktake.llm.shared import stored
 from stocktake.llm.word_ids import visible_bytes
 
 ODD_TEXTS = [None, "", " ", "one", " \n\t two  three ", "▁", "a ▁b", "x" * 30_000, "<|endoftext|></s> <0x41>", "don't  stop\r\nnow ", "日本語 😀 ok", "\x00 \x85 é",
@@ -122,6 +124,17 @@ def test_alignment_equals_its_definition(spark):
     assert token_alignment.align_tokens(table(spark, texts).limit(0), *files).count() == 0
 
 
+def test_tasks_hold_few_units_of_aligned_texts(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(token_alignment, "UNIT_BYTES", 1)
+    monkeypatch.setattr(token_alignment, "stored", lambda *a, **b: kept.append(stored(*a, **b)) or kept[-1])
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    token_alignment.align_tokens(table(spark, ["one two", "three"] * 10).coalesce(1), *files)
+    found = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in kept[0].inputFiles()]
+    assert sum(m.num_rows for m in found) == 20
+    assert all(m.row_group(k).num_rows <= 2 for m in found for k in range(m.num_row_groups))
+
+
 def test_long_lists_are_walked_like_short_ones():
     rand = np.random.default_rng(4)
     ends = [np.append(np.sort(rand.choice(np.arange(1, 5000), 900, replace=False)), 5000) for _ in range(2)]
