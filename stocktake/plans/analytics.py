@@ -203,20 +203,21 @@ def suspect_counts(records: DataFrame) -> DataFrame:
 
     Quartiles are exact: the values at positions n/4 and 3n/4, rounded up, of the
     sorted counts. They come from running totals over each product's distinct
-    counts, so equal counts are added up before any row moves.
+    counts, so equal counts are added up before any row moves. Records then meet the
+    counts that are outside, not their product, whose records may be a large share.
     """
     values = records.groupBy("product_id", "inventory_count").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("product_id").orderBy("inventory_count")
-    ranked = values.withColumn("upto", F.sum("n").over(order)).withColumn("total", F.sum("n").over(Window.partitionBy("product_id")))
+    product = Window.partitionBy("product_id")
+    ranked = values.withColumn("upto", F.sum("n").over(product.orderBy("inventory_count"))).withColumn("total", F.sum("n").over(product))
 
     def quartile(k: int) -> Column:
-        return F.min(F.when(4 * F.col("upto") >= k * F.col("total"), F.col("inventory_count"))).cast("bigint")
+        return F.min(F.when(4 * F.col("upto") >= k * F.col("total"), F.col("inventory_count"))).over(product).cast("bigint")
 
-    limits = ranked.groupBy("product_id").agg(quartile(1).alias("q1"), quartile(3).alias("q3")).select(
-        "product_id", F.expr("q1 - 3 * (q3 - q1)").alias("low_limit"), F.expr("q3 + 3 * (q3 - q1)").alias("high_limit"))
-    return (records.join(limits, "product_id")
-            .filter("inventory_count < low_limit or inventory_count > high_limit")
-            .select("record_id", "product_id", "inventory_date", "inventory_count", "low_limit", "high_limit"))
+    limits = ranked.select("product_id", "inventory_count", quartile(1).alias("q1"), quartile(3).alias("q3")).select(
+        "product_id", "inventory_count", F.expr("q1 - 3 * (q3 - q1)").alias("low_limit"), F.expr("q3 + 3 * (q3 - q1)").alias("high_limit"))
+    outside = limits.filter("inventory_count < low_limit or inventory_count > high_limit")
+    return records.join(outside, ["product_id", "inventory_count"]).select(
+        "record_id", "product_id", "inventory_date", "inventory_count", "low_limit", "high_limit")
 
 
 def stock_reconciliation(counts: DataFrame, products: DataFrame) -> DataFrame:

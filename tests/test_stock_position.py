@@ -4,6 +4,7 @@ All rows are made up.
 """
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from stocktake import jobs, schemas
@@ -51,6 +52,12 @@ def test_suspect_counts_lie_outside_exact_quartiles(spark, scratch):
     assert [(r.record_id, r.low_limit, r.high_limit) for r in jobs.suspect_counts(spark, _write(spark, scratch + "/2", wild)).collect()] == [(99, -2, 26)]
 
 
+def test_suspect_records_do_not_meet_by_product_alone(spark, scratch):
+    df = jobs.suspect_counts(spark, _write(spark, scratch, [count_row(1, 1, "20170101", 1, 1, 5)]))
+    joins = re.findall(r"Join Inner, .*", df._jdf.queryExecution().optimizedPlan().toString())
+    assert re.search(r"inventory_count#\d+ = inventory_count#\d+", joins[0])
+
+
 def test_reconciliation_compares_books_with_the_latest_count(spark, scratch):
     counts = [count_row(1, 1, "20170131", 5, 1, 9), count_row(2, 1, "20170131", 5, 1, 3), count_row(2, 1, "20170131", 5, 1, 3),
               count_row(3, 1, "2017-02-01", 5, 1, 7), count_row(4, 1, "20170105", 5, 2, 6), count_row(5, 1, "20170106", 5, 2, None)]
