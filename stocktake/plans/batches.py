@@ -142,7 +142,7 @@ def check_feed(counts: DataFrame, products: DataFrame, employees: DataFrame,
                .repartition("record_id")
                .dropDuplicates(["batch_id", "record_id"])
                .withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("record_id"))))
-    flagged = flag_parsed_records(records, products, employees)
+    flagged = flag_parsed_records(records, products, employees, counts)
     broken = F.size("failed_rules") > 0
     if after is not None:
         existing = (read_target(spark, target).filter(F.col("batch_id") <= after)

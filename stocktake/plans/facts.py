@@ -8,6 +8,7 @@ from pyspark.sql import Window
 
 from stocktake.functions.dates import compact_to_date
 from stocktake.functions.names import name_key
+from stocktake.operators.joins import busy_keys, spread_join
 
 
 def dated_counts(counts: DataFrame) -> DataFrame:
@@ -19,15 +20,24 @@ def dated_counts(counts: DataFrame) -> DataFrame:
             .filter(F.col("inventory_date").isNotNull()))
 
 
-def distinct_records(counts: DataFrame) -> DataFrame:
+# Records that one task drops copies from.
+TASK_RECORDS = 500_000
+
+
+def distinct_records(counts: DataFrame, feed: DataFrame) -> DataFrame:
     """Drop re-sent copies: rows that share a record_id are identical.
 
-    Shuffles on record_id only, which no key dominates, with map-side
-    de-duplication first. When every column is fixed-width (dates already
-    parsed, as in :func:`distinct_dated_counts`) Spark can use its hash
-    aggregate; string columns force a sort-based one.
+    Shuffles on record_id only, which no key dominates, into partitions of
+    about ``TASK_RECORDS`` records of ``feed``, the stored feed that
+    ``counts`` comes from. Copies are few, so looking for them before the
+    shuffle would only hold a whole file split in memory. When every column
+    is fixed-width (dates already parsed, as in
+    :func:`distinct_dated_counts`) Spark can use its hash aggregate; string
+    columns force a sort-based one.
     """
-    return counts.dropDuplicates(["record_id"])
+    usual = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(usual, -(-feed.count() // TASK_RECORDS))
+    return counts.repartition(parts, "record_id").dropDuplicates(["record_id"])
 
 
 def distinct_dated_counts(counts: DataFrame) -> DataFrame:
@@ -36,7 +46,7 @@ def distinct_dated_counts(counts: DataFrame) -> DataFrame:
     The date is parsed before de-duplicating (copies share it), so the
     de-duplication aggregates fixed-width columns only.
     """
-    return distinct_records(dated_counts(counts))
+    return distinct_records(dated_counts(counts), counts)
 
 
 def product_name_ranks(products: DataFrame) -> DataFrame:
@@ -64,9 +74,9 @@ def product_facts(counts: DataFrame, products: DataFrame,
     Columns: record_id, product_id, product_name, category_id,
     inventory_date, inventory_count, reorder_level, employee_id, and with
     ``name_rank`` the product's rank in name order.
-    Records of unknown products are left out. The join is left to Spark:
-    broadcast when statistics show the product side is small, otherwise a
-    shuffle join whose hot product keys AQE splits.
+    Records of unknown products are left out. Spark broadcasts the product
+    side when statistics show it is small; otherwise the records of busy
+    products are dealt over several tasks.
     """
     dated = dated_counts(counts).select(
         "record_id", "product_id", "inventory_date", "inventory_count",
@@ -74,7 +84,7 @@ def product_facts(counts: DataFrame, products: DataFrame,
     prods = products.select("product_id", "product_name", "category_id")
     if name_rank:
         prods = prods.join(product_name_ranks(products), "product_id", "inner")
-    return dated.join(prods, "product_id", "inner")
+    return spread_join(dated, prods, "product_id", "inner", busy_keys(counts, "product_id"))
 
 
 def category_groups(categories: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.dates import compact_to_date
 from stocktake.operators import rules
+from stocktake.operators.joins import busy_keys, spread_join
 from stocktake.plans.facts import distinct_records
 from stocktake.schemas import MAX_NAME_LENGTH
 
@@ -216,7 +217,7 @@ def validate_load(src: Sources, limit: int = MAX_NAME_LENGTH) -> DataFrame:
         keyed(rules.repeated_names(src.categories, "", "category_name"), "categories", "unique_name"),
         keyed(rules.repeated_names(src.products, "", "product_name"), "products", "unique_name"),
     ]
-    totals = _union([cats, products, employees, inventories, *key_rules])
+    totals = _union([cats, products, employees, inventories, orphans, *key_rules])
     spark = src.counts.sparkSession
     expected = spark.createDataFrame(
         [(t, r, i) for i, (t, r) in enumerate(
@@ -240,26 +241,28 @@ def flag_records(counts: DataFrame, products: DataFrame,
 
     Adds ``valid_date`` and ``failed_rules`` (ascending rule names, empty
     when the record can be loaded). Product and employee keys are looked up
-    with left joins on the source keys, which are unique; Spark broadcasts
-    a small side and otherwise AQE splits hot keys such as a product that
-    holds a large share of all records.
+    with left joins on the source keys; Spark broadcasts a small side, and
+    otherwise keys that hold a large share of all records are dealt over
+    several tasks.
     """
     parsed = (counts.withColumn("valid_date", compact_to_date("inventory_date"))
               .drop("inventory_date"))
-    return flag_parsed_records(distinct_records(parsed), products, employees)
+    return flag_parsed_records(distinct_records(parsed, counts), products, employees, counts)
 
 
 def flag_parsed_records(records: DataFrame, products: DataFrame,
-                        employees: DataFrame) -> DataFrame:
+                        employees: DataFrame, feed: DataFrame | None = None) -> DataFrame:
     """As :func:`flag_records` for records already de-duplicated and parsed.
 
     Parent keys are made distinct first (on the small side), so a repeated
-    source key can never multiply count records.
+    source key can never multiply count records. ``feed``, the stored feed that
+    the records come from, tells which products and employees have many.
     """
     known_products = _known(products, "product_id", "product_id", "_known_product")
     known_employees = _known(employees, "employee_id", "employee_id", "_known_employee")
-    flagged = (records.join(known_products, "product_id", "left")
-               .join(known_employees, "employee_id", "left"))
+    busy = {key: busy_keys(feed, key) if feed is not None else {} for key in ("product_id", "employee_id")}
+    flagged = spread_join(records, known_products, "product_id", "left", busy["product_id"])
+    flagged = spread_join(flagged, known_employees, "employee_id", "left", busy["employee_id"])
     count = F.col("inventory_count")
     emp = F.col("employee_id")
     checks = {
