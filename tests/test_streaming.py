@@ -57,6 +57,17 @@ def test_ingest_stream_restarts_without_duplicates(spark, scratch):
     assert held == [5, 6]
 
 
+def test_large_feed_is_taken_in_several_batches(spark, scratch):
+    root = _setup(spark, scratch)
+    _drip(spark, scratch + "/feed", _arrivals())
+    stream = streams.count_stream(spark, scratch + "/feed/*", max_bytes_per_trigger=1)
+    streams.ingest_stream(stream, read_products(spark, root), read_employees(spark, root), scratch + "/inv",
+                          scratch + "/q", scratch + "/_ckpt").awaitTermination()
+    got = spark.read.parquet(scratch + "/inv")
+    assert sorted(r.record_id for r in got.collect()) == [1, 2, 3, 4]
+    assert got.select("epoch").distinct().count() == 2
+
+
 def test_indicator_stream_updates_after_late_record(spark, scratch):
     root = _setup(spark, scratch)
     feed, out = scratch + "/feed", scratch + "/out"
