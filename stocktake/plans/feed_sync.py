@@ -23,7 +23,9 @@ _LIST = "bucket int, run int, records long, print_a long, print_b long"
 
 
 def _bucketed(records: DataFrame, key: str, buckets: int) -> DataFrame:
-    return records.dropDuplicates([key]).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    """Records with their bucket, copies dropped; one shuffle brings each bucket together."""
+    bucketed = records.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    return bucketed.repartition("bucket").dropDuplicates(["bucket", key])
 
 
 def _prints(bucketed: DataFrame) -> DataFrame:
@@ -39,17 +41,23 @@ def _runs(spark: SparkSession, path: str) -> list[str]:
     return committed_waves(spark, f"{path}/buckets")
 
 
-def _write(records: DataFrame, kept: DataFrame | None, path: str, run: int) -> None:
-    """Store bucketed records under ``run``, then the list with them and ``kept``."""
-    records.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/records/run={run}")
-    listed = _prints(records).withColumn("run", F.lit(run))
+def _write(records: DataFrame, path: str, run: int) -> DataFrame:
+    """Store bucketed records under ``run``; returns them as stored."""
+    stored = f"{path}/records/run={run}"
+    records.write.mode("overwrite").partitionBy("bucket").parquet(stored)
+    return records.sparkSession.read.schema(records.schema).parquet(stored)
+
+
+def _list(stored: DataFrame, kept: DataFrame | None, path: str, run: int) -> None:
+    """Write the list of buckets: those stored under ``run``, and ``kept``."""
+    listed = _prints(stored).withColumn("run", F.lit(run))
     listed = listed if kept is None else listed.unionByName(kept)
     listed.coalesce(1).write.mode("overwrite").parquet(f"{path}/buckets/run-{run:09d}")
 
 
 def store_feed(records: DataFrame, path: str, key: str = "record_id", buckets: int = BUCKETS) -> None:
     """Store a feed in the new folder ``path``; rows that share a key are copies."""
-    _write(_bucketed(records, key, buckets), None, path, 0)
+    _list(_write(_bucketed(records, key, buckets), path, 0), None, path, 0)
 
 
 def _bucket_list(spark: SparkSession, path: str) -> DataFrame:
@@ -82,12 +90,13 @@ def sync_feed(delivery: DataFrame, path: str, key: str = "record_id", buckets: i
     listed, same = _bucket_list(spark, path), ("records", "print_a", "print_b")
     found = listed.alias("old").join(_prints(new).alias("new"), "bucket", "full").filter(_differs(list(same)))
     touched = [r[0] for r in found.select("bucket").collect()]
-    new, old = new.filter(F.col("bucket").isin(touched)), read_feed(spark, path, touched)
+    old = read_feed(spark, path, touched)
+    new = _write(new.filter(F.col("bucket").isin(touched)), path, run)
     change = (F.when(F.col(f"old.{key}").isNull(), "added").when(F.col(f"new.{key}").isNull(), "removed")
               .when(_differs(old.columns), "changed"))
     compared = old.alias("old").join(new.alias("new"), F.col(f"old.{key}") == F.col(f"new.{key}"), "full")
     changes = compared.select(F.coalesce(f"old.{key}", f"new.{key}").alias(key), change.alias("change")).filter("change is not null")
     changes.write.mode("overwrite").parquet(changes_path)
     if touched:
-        _write(new, listed.filter(~F.col("bucket").isin(touched)), path, run)
+        _list(new, listed.filter(~F.col("bucket").isin(touched)), path, run)
     return spark.read.schema(changes.schema).parquet(changes_path)

@@ -35,3 +35,9 @@ def test_copies_are_dropped_in_tasks_of_limited_size(spark, monkeypatch):
     sizes = [r["count"] for r in unique.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 900
     assert max(sizes) < 100
+
+
+def test_a_feed_is_fingerprinted_with_one_shuffle(spark, capsys):
+    feed = spark.range(100).select(F.col("id").alias("record_id"))
+    feed_sync._prints(feed_sync._bucketed(feed, "record_id", 16)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
