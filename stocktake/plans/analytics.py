@@ -82,16 +82,17 @@ def employee_count_activity(counts: DataFrame, employees: DataFrame) -> DataFram
     After copies are dropped, records are counted per employee, month and
     product first -- a shuffle on all three keys that spreads a busy
     employee over many tasks -- and those rows are then summed (records)
-    and counted (products) per employee and month.
+    and counted (products) per employee and month. Unknown employees are left
+    out last, when a busy one has a single row for each month.
     """
-    facts = distinct_dated(counts).join(
-        employees.select("employee_id"), "employee_id", "left_semi")
-    per_product = facts.groupBy(
+    per_product = distinct_dated(counts).groupBy(
         "employee_id", month_start("inventory_date").alias("month_start"),
         "product_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_product.groupBy("employee_id", "month_start").agg(
+    activity = per_product.groupBy("employee_id", "month_start").agg(
         F.sum("n").cast("bigint").alias("records"),
         F.count(F.lit(1)).cast("bigint").alias("products"))
+    # Not a semi join, which Spark would move below the aggregates.
+    return activity.join(employees.select("employee_id").distinct(), "employee_id")
 
 
 def late_counts(counts: DataFrame) -> DataFrame:
