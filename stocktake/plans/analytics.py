@@ -118,15 +118,16 @@ def approx_products_counted(counts: DataFrame, products: DataFrame,
                             categories: DataFrame) -> DataFrame:
     """Estimated distinct products per category and month (HyperLogLog++).
 
-    Sketches merge across tasks, so the estimate needs no shuffle of
-    product keys. With a relative standard deviation of 1%, a 5% error is
-    five standard deviations away.
+    A product's records are reduced to one row for each month before they meet
+    its category, so a busy product fills no task; repeats don't change a sketch.
+    With a relative standard deviation of 1%, a 5% error is five standard
+    deviations away.
     """
-    facts = dated_counts(counts).join(
+    months = dated_counts(counts).select("product_id", month_start("inventory_date").alias("month_start")).distinct()
+    facts = months.join(
         products.select("product_id", "category_id"), "product_id", "inner").join(
         categories.select("category_id"), "category_id", "left_semi")
-    return facts.groupBy("category_id",
-                         month_start("inventory_date").alias("month_start")).agg(
+    return facts.groupBy("category_id", "month_start").agg(
         F.approx_count_distinct("product_id", DISTINCT_ESTIMATE_RSD)
         .cast("double").alias("products_estimate"))
 

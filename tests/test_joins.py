@@ -55,7 +55,7 @@ def _above_count_scans(df, capsys):
     return found
 
 
-@pytest.mark.parametrize("job", ["employee_count_activity", "validate_load"])
+@pytest.mark.parametrize("job", ["approx_products_counted", "employee_count_activity", "validate_load"])
 def test_busy_keys_are_added_up_before_they_are_looked_up(spark, small_dir, capsys, job):
     src = jobs.sources(spark, small_dir)
     plans = {"approx_products_counted": lambda: jobs.approx_products_counted(spark, small_dir),
