@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stocktake.functions.dates import month_label, month_name
 from stocktake.functions.money import format_dollars
 from stocktake.functions.names import name_key
+from stocktake.operators.joins import busy_keys, spread_join
 from stocktake.operators.ordering import sequence_rows
 from stocktake.plans.facts import categorised, dated_counts, product_facts
 
@@ -87,17 +88,18 @@ def category_inventory_detail(counts: DataFrame, products: DataFrame,
                         "inventory_count", "product_id")
 
 
-def grouped_counts(facts: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def grouped_counts(facts: DataFrame, products: DataFrame, categories: DataFrame,
+                   busy: dict[int | None, int] | None = None) -> DataFrame:
     """(group_name, inventory_date, category_count): counts summed by category
     name group and exact date.
 
     ``facts`` carries product_id, inventory_date and inventory_count. Products
     get their group first, so the facts are joined once and grouped once, with
     partial sums before the shuffle. Sums are 64-bit; NULL counts are ignored and
-    an all-NULL group sums to NULL.
+    an all-NULL group sums to NULL. Records of ``busy`` products are dealt by date.
     """
     groups = categorised(products.select("product_id", "category_id"), categories).select("product_id", "group_name")
-    return (facts.join(groups, "product_id", "inner").groupBy("group_name", "inventory_date")
+    return (spread_join(facts, groups, "product_id", "inner", busy or {}, "inventory_date").groupBy("group_name", "inventory_date")
             .agg(F.sum("inventory_count").cast("bigint").alias("category_count")))
 
 
@@ -112,7 +114,7 @@ def ranked_category_totals(counts: DataFrame, products: DataFrame, categories: D
     """Total stock by category and count date with its row number in the report, stored
     once: the count feed is summed a single time for all that reads the totals."""
     facts = dated_counts(counts).select("product_id", "inventory_date", "inventory_count")
-    return sequence_rows(grouped_counts(facts, products, categories), [name_key("group_name"), F.col("inventory_date")], "report_row")
+    return sequence_rows(grouped_counts(facts, products, categories, busy_keys(counts, "product_id")), [name_key("group_name"), F.col("inventory_date")], "report_row")
 
 
 def labelled_totals(totals: DataFrame, limit: int | None = None) -> DataFrame:

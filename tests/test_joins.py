@@ -65,6 +65,13 @@ def test_busy_keys_are_added_up_before_they_are_looked_up(spark, small_dir, caps
     assert found and set(found) == {"Aggregate"}
 
 
+def test_category_totals_are_the_same_with_busy_products(spark, small_dir, monkeypatch):
+    plain = sorted(map(str, jobs.category_inventory(spark, small_dir).collect()))
+    monkeypatch.setattr(joins, "PART_ROWS", 50)
+    assert joins.busy_keys(jobs.read_counts(spark, small_dir), "product_id")
+    assert sorted(map(str, jobs.category_inventory(spark, small_dir).collect())) == plain
+
+
 def test_a_feed_is_fingerprinted_with_one_shuffle(spark, capsys):
     feed = spark.range(100).select(F.col("id").alias("record_id"))
     feed_sync._prints(feed_sync._bucketed(feed, "record_id", 16)).explain()
