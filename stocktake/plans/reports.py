@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stocktake.functions.dates import month_label, month_name
 from stocktake.functions.money import format_dollars
 from stocktake.functions.names import name_key
-from stocktake.operators.joins import busy_keys, spread_join
+from stocktake.operators.joins import busy_keys, spread_join, task_parts
 from stocktake.operators.ordering import sequence_rows
 from stocktake.plans.facts import categorised, dated_counts, product_facts
 
@@ -59,20 +59,21 @@ def product_inventory_date_parts(counts: DataFrame, products: DataFrame) -> Data
 
 
 def product_inventory(counts: DataFrame, products: DataFrame,
-                      limit: int | None = None) -> DataFrame:
+                      limit: int | None = None, ranks: DataFrame | None = None) -> DataFrame:
     """Monthly stock by product: name, 'January, 2017' label and count.
 
     With ``limit``, only the first ``limit`` rows in report order are kept;
     the cut is made by dense report row numbers, so no single task ever
     gathers the kept rows.
     """
-    facts = product_facts(counts, products, name_rank=True).select(
+    facts = product_facts(counts, products, name_rank=True, ranks=ranks).select(
         "product_name", "name_rank", "inventory_date", "record_id",
         "inventory_count")
     if limit is None:
         ordered = facts.orderBy(*report_order())
     else:
-        ordered = (sequence_rows(facts, report_order(), "report_row")
+        ordered = (sequence_rows(facts, report_order(), "report_row",
+                                 task_parts(counts.sparkSession, counts.count()))
                    .filter(F.col("report_row") <= limit))
     return ordered.select("product_name",
                           month_label("inventory_date").alias("month_label"),
