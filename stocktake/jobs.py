@@ -24,6 +24,7 @@ from stocktake.functions.dates import (
 from stocktake.functions.money import money_text
 from stocktake.functions.sql import register_sql_functions
 from stocktake.operators.hierarchy import chain_tops, subtree_sums
+from stocktake.operators.joins import task_parts
 from stocktake.operators.ordering import sequence_rows
 from stocktake.plans import (
     analytics, batches, catalog, forecast, indicators, loads, prices, quality, reports, stock_history,
@@ -561,6 +562,11 @@ def _accepted(src: quality.Sources) -> DataFrame:
         "record_id", "product_id", F.col("valid_date").alias("inventory_date"), "inventory_count")
 
 
+def _record_parts(src: quality.Sources) -> int | None:
+    """Partitions in which no task holds too many count records; None: the session's own."""
+    return task_parts(src.counts.sparkSession, src.counts.count())
+
+
 def suspect_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts far outside their product's usual range, for a recount."""
     return analytics.suspect_counts(_accepted(sources(spark, root)))
@@ -573,7 +579,8 @@ def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
     """Every period in which a product was out of stock, from the first zero count to the count that found it back."""
-    return analytics.stockout_periods(_accepted(sources(spark, root)))
+    src = sources(spark, root)
+    return analytics.stockout_periods(_accepted(src), _record_parts(src))
 
 
 def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -602,13 +609,14 @@ def similar_product_names(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_level_shifts(spark: SparkSession, root: str) -> DataFrame:
     """The date on which each product's usual stock level shifted most."""
-    return stock_history.stock_level_shifts(_accepted(sources(spark, root)))
+    src = sources(spark, root)
+    return stock_history.stock_level_shifts(_accepted(src), _record_parts(src))
 
 
 def peak_stockouts(spark: SparkSession, root: str) -> DataFrame:
     """When the most products of each category were out of stock at once, and how many."""
     src = sources(spark, root)
-    return stock_history.peak_stockouts(analytics.stockout_periods(_accepted(src)), src.products, src.categories)
+    return stock_history.peak_stockouts(analytics.stockout_periods(_accepted(src), _record_parts(src)), src.products, src.categories)
 
 
 def stock_value_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.dates import month_label, month_start
+from stocktake.operators.joins import deal
 from stocktake.operators.ordering import previous_value, running_total
 from stocktake.plans.facts import categorised, dated_counts, distinct_dated_counts
 
@@ -235,14 +236,16 @@ def stock_reconciliation(counts: DataFrame, products: DataFrame) -> DataFrame:
                     (F.col("difference").cast("decimal(11,0)") * F.col("unit_price")).cast("decimal(38,4)").alias("difference_value")))
 
 
-def stockout_periods(records: DataFrame) -> DataFrame:
+def stockout_periods(records: DataFrame, parts: int | None = None) -> DataFrame:
     """Periods in which a product was out of stock: from the first date counted
     zero to the next date counted above it, null if none follows.
 
     A date's count is that of its largest record_id. Records are reduced to one
     row per product and date first, so a product's window holds its days at most.
+    Both steps shuffle into ``parts`` partitions, if given.
     """
-    daily = records.groupBy("product_id", "inventory_date").agg(F.max_by("inventory_count", "record_id").alias("units"))
+    counted = deal(records, parts, "product_id", "inventory_date").groupBy("product_id", "inventory_date")
+    daily = deal(counted.agg(F.max_by("inventory_count", "record_id").alias("units")), parts, "product_id")
     order = Window.partitionBy("product_id").orderBy("inventory_date")
     out = F.col("units") == 0
     turns = daily.select("product_id", "inventory_date", out.alias("out"), F.lag(out).over(order).alias("was_out")).filter(

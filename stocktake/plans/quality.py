@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.dates import compact_to_date
 from stocktake.operators import rules
-from stocktake.operators.joins import busy_keys, spread_join
+from stocktake.operators.joins import busy_keys, spread_join, task_parts
 from stocktake.plans.facts import distinct_records
 from stocktake.schemas import MAX_NAME_LENGTH
 
@@ -264,8 +264,9 @@ def flag_parsed_records(records: DataFrame, products: DataFrame,
     known_products = _known(products, "product_id", "product_id", "_known_product")
     known_employees = _known(employees, "employee_id", "employee_id", "_known_employee")
     busy = {key: busy_keys(feed, key) if feed is not None else {} for key in ("product_id", "employee_id")}
-    flagged = spread_join(records, known_products, "product_id", "left", busy["product_id"])
-    flagged = spread_join(flagged, known_employees, "employee_id", "left", busy["employee_id"])
+    parts = task_parts(feed.sparkSession, feed.count()) if feed is not None else None
+    flagged = spread_join(records, known_products, "product_id", "left", busy["product_id"], parts=parts)
+    flagged = spread_join(flagged, known_employees, "employee_id", "left", busy["employee_id"], parts=parts)
     count = F.col("inventory_count")
     emp = F.col("employee_id")
     checks = {

@@ -11,22 +11,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.dates import month_start
+from stocktake.operators.joins import deal
 from stocktake.plans.analytics import arrival_key, month_end_stock
 from stocktake.plans.facts import dated_counts
 from stocktake.plans.prices import with_day_price
 
 
-def stock_level_shifts(records: DataFrame) -> DataFrame:
+def stock_level_shifts(records: DataFrame, parts: int | None = None) -> DataFrame:
     """The date that splits each product's counts into the two most different levels.
 
     A split into a and b records with sums s and t has the gain
     (s * b - t * a)^2 / (a * b * (a + b)); sums and counts are added up exactly before
     they are divided. The earliest of equal dates counts. Products with one date have
-    no row; the share is null where all counts are equal.
+    no row; the share is null where all counts are equal. Records and days shuffle into
+    ``parts`` partitions, if given.
     """
     count = F.col("inventory_count").cast("decimal(38,0)")
-    days = records.groupBy("product_id", "inventory_date").agg(
+    days = deal(records, parts, "product_id", "inventory_date").groupBy("product_id", "inventory_date").agg(
         F.count(F.lit(1)).cast("decimal(18,0)").alias("n"), F.sum(F.col("inventory_count").cast("long")).cast("decimal(19,0)").alias("s"), F.sum(count * count).alias("q"))
+    days = deal(days, parts, "product_id")
     before = Window.partitionBy("product_id").orderBy("inventory_date").rowsBetween(Window.unboundedPreceding, -1)
     split = days.select("product_id", "inventory_date", *[F.sum(c).over(before).alias(f"{c}_a") for c in ("n", "s")],
                         *[F.sum(c).over(Window.partitionBy("product_id")).alias(c) for c in ("n", "s", "q")]).filter("n_a is not null")
