@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocktake.functions.dates import compact_to_date
+from stocktake.operators.joins import deal, task_parts
 from stocktake.operators.ordering import sequence_rows
 from stocktake.plans.quality import flag_parsed_records
 from stocktake.session import fresh_dir
@@ -136,10 +137,11 @@ def check_feed(counts: DataFrame, products: DataFrame, employees: DataFrame,
     waiting = F.col("batch_id").isNotNull() if after is None else F.col("batch_id") > after
     # One shuffle on record_id serves the de-duplication within batches and the
     # search for records that several batches hold.
-    records = (counts.filter(waiting)
-               .withColumn("valid_date", compact_to_date("inventory_date"))
-               .drop("inventory_date")
-               .repartition("record_id")
+    parts = task_parts(spark, counts.count())
+    waiting_records = (counts.filter(waiting)
+                       .withColumn("valid_date", compact_to_date("inventory_date"))
+                       .drop("inventory_date", "received_at"))
+    records = (deal(waiting_records.repartition("record_id"), parts, "record_id")
                .dropDuplicates(["batch_id", "record_id"])
                .withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("record_id"))))
     flagged = flag_parsed_records(records, products, employees, counts)
@@ -152,7 +154,7 @@ def check_feed(counts: DataFrame, products: DataFrame, employees: DataFrame,
     path = fresh_dir(spark, "checked-batches")
     (flagged.select("batch_id", "record_id", F.col("valid_date").alias("inventory_date"), "employee_id",
                     "product_id", "reorder_level", "inventory_count", broken.alias("broken"), "holders")
-     .repartitionByRange("batch_id", "record_id").sortWithinPartitions("batch_id")
+     .repartitionByRange(*([parts] if parts else []), "batch_id", "record_id").sortWithinPartitions("batch_id")
      .write.parquet(f"{path}/records"))
     stored = spark.read.parquet(f"{path}/records")
     (stored.filter("holders > 1").select("batch_id", "record_id", "broken")
@@ -201,7 +203,8 @@ def apply_wave(feed: CheckedFeed, target: str, ledger: str, batch_ids: list[int]
               .groupBy("batch_id").count().collect()):
         repeats[r[0]] = repeats.get(r[0], 0) + r[1]
 
-    keyed = sequence_rows(records.join(chosen, "batch_id", "left_semi"), APPEND_ORDER, "_rank").withColumn(
+    keyed = sequence_rows(records.join(chosen, "batch_id", "left_semi"), APPEND_ORDER, "_rank",
+                          task_parts(spark, sum(sizes[b][0] for b in accepted))).withColumn(
         "inventory_id", F.col("_rank") + F.lit(offset))
     (keyed.select(*TARGET_SCHEMA.names).withColumn("wave", F.lit(lo)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
