@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stocktake import schemas
 from stocktake.operators import rules
+from stocktake.operators.joins import task_parts
 from stocktake.operators.ordering import sequence_rows
 from stocktake.plans import quality
 from stocktake.plans.snapshots import snapshot_rows
@@ -219,13 +220,14 @@ def ingest_counts(counts: DataFrame, products: DataFrame, employees: DataFrame,
     dense inventory ids by date, employee, product and record. Both tables
     are replaced on every run, so a rerun gives identical outputs.
     """
-    # Checkpointed once: the table and the quarantine both read it.
-    flagged = quality.flag_records(counts, products, employees).checkpoint(eager=True)
+    # Checkpointed once: the table and the quarantine both read it, but not when records arrived.
+    flagged = quality.flag_records(counts, products, employees).drop("received_at").checkpoint(eager=True)
     accepted = (flagged.filter(F.size("failed_rules") == 0)
                 .withColumn("inventory_date", F.col("valid_date")))
     keyed = sequence_rows(accepted.select(
         "record_id", "inventory_date", "employee_id", "product_id",
-        "reorder_level", "inventory_count"), INGEST_ORDER, "inventory_id")
+        "reorder_level", "inventory_count"), INGEST_ORDER, "inventory_id",
+        task_parts(counts.sparkSession, counts.count()))
     rows = conform(keyed, schemas.INVENTORIES)
     held = quality.quarantine(flagged)
     result = LoadResult("inventories", rows, {}, path=target)
