@@ -12,6 +12,7 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.operators.joins import deal, task_parts
 from stocktake.operators.ordering import sequence_rows
 
 STRIPS = 16
@@ -25,16 +26,17 @@ def write_for_lookups(rows: DataFrame, path: str) -> None:
     large share of all rows fills several files like any others.
     """
     n = rows.count()
+    parts = task_parts(rows.sparkSession, n)
     strips = max(STRIPS, isqrt(n // FILE_ROWS))
 
     def part(position: str) -> F.Column:
         return F.expr(f"({position} - 1) * {strips} div {max(n, 1)}")
 
-    by_product = sequence_rows(rows, ["product_id", "inventory_date", "inventory_id"], "_position")
+    by_product = sequence_rows(rows, ["product_id", "inventory_date", "inventory_id"], "_position", parts)
     striped = by_product.withColumn("_strip", part("_position")).drop("_position")
-    by_date = sequence_rows(striped, ["_strip", "inventory_date", "product_id", "inventory_id"], "_position")
+    by_date = sequence_rows(striped, ["_strip", "inventory_date", "product_id", "inventory_id"], "_position", parts)
     files = by_date.withColumn("file_no", F.expr(f"(_position - 1) * {strips * strips} div {max(n, 1)}")).drop("_position", "_strip")
-    files.repartition("file_no").sortWithinPartitions("file_no", "product_id", "inventory_date").write.partitionBy("file_no").parquet(path)
+    deal(files.repartition("file_no"), parts, "file_no").sortWithinPartitions("file_no", "product_id", "inventory_date").write.partitionBy("file_no").parquet(path)
 
 
 def file_ranges(files: DataFrame) -> DataFrame:
