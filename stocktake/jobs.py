@@ -503,13 +503,14 @@ def publish_catalog(spark: SparkSession, root: str, target: str | None = None) -
     emp = loads.load_employees(src.employees)
     inv = loads.ingest_counts(src.counts, src.products, src.employees,
                               f"{out}/inventories")
-    kpis = indicators.inventory_indicators(src.counts, src.products).checkpoint(eager=True)
+    ranks = name_ranks(src.products)
+    kpis = indicators.inventory_indicators(src.counts, src.products, ranks=ranks).checkpoint(eager=True)
     views = {
         "vCategories": cat.rows.drop("source_key"),
         "vProducts": prod.rows.drop("source_key"),
         "vEmployees": emp.rows.drop("source_key"),
         "vInventories": spark.read.parquet(inv.path),
-        "vProductInventories": reports.product_inventory(src.counts, src.products),
+        "vProductInventories": reports.product_inventory(src.counts, src.products, ranks=ranks),
         "vCategoryByInventories": reports.category_inventory(src.counts, src.products, src.categories),
         "vProductInventoriesWithPreviousMonthCounts": kpis.drop("count_kpi"),
         catalog.KPI_VIEW: kpis,
