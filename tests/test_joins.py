@@ -76,3 +76,31 @@ def test_a_feed_is_fingerprinted_with_one_shuffle(spark, capsys):
     feed = spark.range(100).select(F.col("id").alias("record_id"))
     feed_sync._prints(feed_sync._bucketed(feed, "record_id", 16)).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_a_join_of_many_rows_takes_more_tasks_than_the_session_sets(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 50)
+    rows = spark.range(1000).select(F.col("id").alias("record_id"), (F.col("id") % 500).alias("product_id"))
+    reference = spark.range(500).select(F.col("id").alias("product_id"), F.lit("a").alias("name")).hint("merge")
+    assert joins.task_parts(spark, 100) is None
+    joined = joins.spread_join(rows, reference, "product_id", "left", {}, parts=joins.task_parts(spark, 1000))
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000
+    assert max(sizes) < 100
+
+
+@pytest.mark.parametrize("job", ["stockout_periods", "inventory_by_kpi_per_product", "ingest_inventory_counts",
+                                 "resume_count_batches", "stream_inventory_kpi"])
+def test_jobs_over_many_records_use_more_tasks_for_the_same_rows(spark, small_dir, monkeypatch, job):
+    run = getattr(jobs, job)
+    plain = sorted(map(str, run(spark, small_dir).collect()))
+    monkeypatch.setattr(joins, "TASK_ROWS", 400)
+    monkeypatch.setattr(joins, "PART_ROWS", 300)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = run(spark, small_dir)
+        tasks = result.select(F.spark_partition_id()).distinct().count() if "ingest" not in job and "resume" not in job else len(result.inputFiles())
+        assert sorted(map(str, result.collect())) == plain
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
