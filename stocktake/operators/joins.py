@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key with more rows than this is dealt over several parts.
-PART_ROWS = 1_000_000
 # Rows that one task sorts, joins or groups.
 TASK_ROWS = 500_000
+# A key with more rows than this is dealt over several parts. Parts are far smaller than
+# a task, as several of them may meet in one.
+PART_ROWS = 100_000
 _PART = "_part"
 
 

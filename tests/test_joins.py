@@ -28,6 +28,19 @@ def test_rows_of_a_busy_key_are_dealt_over_tasks(spark, monkeypatch, how):
     assert len(tasks) > 1
 
 
+def test_parts_of_busy_keys_that_meet_in_a_task_do_not_fill_it(spark, monkeypatch):
+    scale = joins.TASK_ROWS // 1000
+    monkeypatch.setattr(joins, "PART_ROWS", joins.PART_ROWS // scale)
+    monkeypatch.setattr(joins, "TASK_ROWS", 1000)
+    key = F.when(F.col("id") < 10000, F.col("id") % 2).otherwise(F.col("id"))
+    rows = spark.range(20000).select(F.col("id").alias("record_id"), key.alias("product_id"))
+    reference = spark.range(20000).select(F.col("id").alias("product_id"), F.lit("a").alias("name")).hint("merge")
+    joined = joins.spread_join(rows, reference, "product_id", "left", joins.busy_keys(rows, "product_id"), parts=joins.task_parts(spark, 20000))
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20000
+    assert max(sizes) < 2 * joins.TASK_ROWS
+
+
 def test_copies_are_dropped_in_tasks_of_limited_size(spark, monkeypatch):
     monkeypatch.setattr(facts, "TASK_RECORDS", 50)
     feed = spark.range(1000).select((F.col("id") % 900).alias("record_id"))
